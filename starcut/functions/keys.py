@@ -47,15 +47,19 @@ def unpermute_params(seed: int, modulus: int, purpose: str) -> tuple[int, int]:
 
 
 def isbn13(nine: Column) -> Column:
-    """``978`` + nine zero-padded digits + the ISBN-13 check digit (weights 1, 3, 1, 3, ...)."""
-    body = F.concat(F.lit(ISBN_PREFIX), F.lpad(nine.cast("string"), 9, "0"))
+    """``978`` + nine zero-padded digits + the ISBN-13 check digit (weights 1, 3, 1, 3, ...).
+
+    ``nine`` should be a plain column (project it first): its digits are
+    taken arithmetically, twelve references to one value.
+    """
+    body = F.lit(978 * NINE_DIGITS) + nine.cast("long")
     weighted = None
     for i in range(12):
-        digit = F.substring(body, i + 1, 1).cast("int")
+        digit = F.pmod((body / F.lit(10 ** (11 - i))).cast("long"), F.lit(10))
         term = digit * F.lit(1 if i % 2 == 0 else 3)
         weighted = term if weighted is None else weighted + term
     check = F.pmod(F.lit(10) - F.pmod(weighted, F.lit(10)), F.lit(10))
-    return F.concat(body, check.cast("string"))
+    return F.concat(body.cast("string"), check.cast("string"))
 
 
 def base36(n: Column, width: int) -> Column:

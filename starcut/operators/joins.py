@@ -18,20 +18,33 @@ DEFAULT_HOT_SHARE = 0.001
 
 
 def hot_keys(df: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE) -> list:
-    """Keys holding more than ``hot_share`` of the rows (at most ``1 / hot_share`` keys).
+    """Keys holding more than ``hot_share`` of the rows (at most ``1 / hot_share`` keys)."""
+    return hot_keys_of(df, [key], hot_share)[key]
 
-    One job: the count per key is aggregated map-side before the shuffle (a
-    hot key costs one partial row per task), the top keys are taken per
-    partition, and the total is a scalar subquery.
+
+def hot_keys_of(df: DataFrame, keys: list[str], hot_share: float = DEFAULT_HOT_SHARE) -> dict[str, list]:
+    """Hot keys of several key columns in one job.
+
+    The count per (column, key) is aggregated map-side before the shuffle, so
+    a hot key costs one partial row per task; the total is a scalar subquery,
+    and at most ``1 / hot_share`` keys per column can pass the threshold, so
+    the collected list is bounded.
     """
-    limit = int(1 / hot_share) + 1
     total = df.agg(F.count(F.lit(1))).scalar()
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(k).alias("_col"), F.col(k).cast("string").alias("_key")) for k in keys
+    ])).alias("_p")
+    limit = len(keys) * (int(1 / hot_share) + 1)
     rows = (
-        df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-        .orderBy(F.col("_n").desc()).limit(limit)
-        .select(key, "_n", total.alias("_total")).collect()
+        df.select(pairs).select("_p._col", "_p._key").where(F.col("_key").isNotNull())
+        .groupBy("_col", "_key").agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > F.greatest(F.floor(total * F.lit(hot_share)), F.lit(1)))
+        .limit(limit).collect()
     )
-    return [r[0] for r in rows if r["_n"] > max(int(r["_total"] * hot_share), 1)]
+    out: dict[str, list] = {k: [] for k in keys}
+    for r in rows:
+        out[r["_col"]].append(r["_key"])
+    return out
 
 
 def join_hot_keys_apart(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "inner",

@@ -39,9 +39,13 @@ def dense_hash_rank(keys: DataFrame, key: str, seed: int, purpose: str,
     return numbered.join(F.broadcast(offsets), "_b").select(key, (F.col("_off") + F.col("_rn") - 1).alias("rank"))
 
 
-def new_key_from_rank(rank, seed: int, purpose: str = "surrogate"):
-    """``978`` + a seeded permutation of the rank in nine digits + check digit."""
-    return isbn13(permute(rank, seed, NINE_DIGITS, purpose))
+def with_new_key(df: DataFrame, rank_col: str, seed: int, purpose: str = "surrogate",
+                 out: str = "new_key") -> DataFrame:
+    """Add ``out``: ``978`` + a seeded permutation of the rank in nine digits +
+    check digit.  The permutation is projected first so it is computed once."""
+    cols = [c for c in df.columns if c != rank_col]
+    nine = df.select(*cols, permute(F.col(rank_col), seed, NINE_DIGITS, purpose).alias("_nine"))
+    return nine.select(*cols, isbn13(F.col("_nine")).alias(out))
 
 
 def surrogate_keys(df: DataFrame, key: str, seed: int, purpose: str = "surrogate") -> DataFrame:
@@ -51,12 +55,11 @@ def surrogate_keys(df: DataFrame, key: str, seed: int, purpose: str = "surrogate
     the crosswalk apart from masked output: with it, masking is reversible.
     """
     keys = df.select(F.col(key).alias("old_key")).where(F.col("old_key").isNotNull()).distinct()
-    ranked = dense_hash_rank(keys, "old_key", seed, purpose)
-    return ranked.select("old_key", new_key_from_rank(F.col("rank"), seed, purpose).alias("new_key"))
+    return with_new_key(dense_hash_rank(keys, "old_key", seed, purpose), "rank", seed, purpose)
 
 
 def rank_of_new_key(new_key, seed: int, purpose: str = "surrogate"):
-    """Recover the rank behind a new key made by :func:`new_key_from_rank`."""
+    """Recover the rank behind a new key made by :func:`with_new_key`."""
     inv, b = unpermute_params(seed, NINE_DIGITS, purpose)
     nine = F.substring(new_key, 4, 9).cast("long")
     return F.pmod((nine - F.lit(b)).cast("decimal(38,0)") * F.lit(inv), F.lit(NINE_DIGITS)).cast("long")
@@ -78,8 +81,7 @@ def extend_crosswalk(existing: DataFrame, df: DataFrame, key: str, seed: int,
     # The highest rank in use, as a scalar subquery (one value, no join).
     top = existing.agg(F.max(rank_of_new_key(F.col("new_key"), seed, purpose))).scalar()
     base = F.coalesce(top + F.lit(1), F.lit(0))
-    ranked = dense_hash_rank(fresh, "old_key", seed, purpose)
-    added = ranked.select("old_key", new_key_from_rank(base + F.col("rank"), seed, purpose).alias("new_key"),
-                          F.lit(True).alias("is_new"))
+    ranked = dense_hash_rank(fresh, "old_key", seed, purpose).select("old_key", (base + F.col("rank")).alias("rank"))
+    added = with_new_key(ranked, "rank", seed, purpose).withColumn("is_new", F.lit(True))
     kept = existing.select("old_key", "new_key", F.lit(False).alias("is_new"))
     return kept.unionByName(added)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starcut.operators import validation as V
 from starcut.operators.keys import surrogate_keys as make_crosswalk
+from starcut.operators.joins import hot_keys_of
 from starcut.operators.layout import load_layout
 from starcut.operators.lines import split_fields
 from starcut.operators.profiling import approx_cardinality, duplicate_keys, key_status, top_keys
@@ -17,7 +18,7 @@ from starcut.operators.subset import remap_foreign_keys as remap
 from starcut.operators.subset import subset_dimension as semi_subset
 from starcut.plans import DEFAULT_SEED
 from starcut.plans.member_files import checked_member_lines, member_file_load
-from starcut.session import scratch_path
+from starcut.session import materialize, scratch_path
 from starcut.sources.files import read_header_csv, write_csv
 from starcut.sources.tables import read_table
 
@@ -62,8 +63,11 @@ def surrogate_keys(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -
 
 def remap_foreign_keys(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Claims under new member and provider keys; claims without a match are dropped."""
-    members = make_crosswalk(member_file_load(spark, folder), "memberid", seed, purpose="memberid")
-    provs = make_crosswalk(providers(spark, folder), "providerid", seed, purpose="providerid")
+    # Crosswalks are written once (apart from the remapped claims) and read by both join branches.
+    members = materialize(make_crosswalk(member_file_load(spark, folder), "memberid", seed, purpose="memberid"),
+                          "crosswalk_memberid")
+    provs = materialize(make_crosswalk(providers(spark, folder), "providerid", seed, purpose="providerid"),
+                        "crosswalk_providerid")
     return remap(claims(spark, folder).select(*CLAIM_COLUMNS), [("memberid", members), ("providerid", provs)])
 
 
@@ -86,8 +90,10 @@ def orphan_claims(spark: SparkSession, folder: str) -> DataFrame:
     )
     provider_keys = (providers(spark, folder).select(F.col("providerid").alias("_key"))
                      .where(F.col("_key").isNotNull()).distinct().withColumn("_status", F.lit("found")))
-    out = key_status(claims(spark, folder).select(*CLAIM_COLUMNS), "memberid", member_keys, "member_status", "missing")
-    out = key_status(out, "providerid", provider_keys, "provider_status", "missing")
+    fact = claims(spark, folder).select(*CLAIM_COLUMNS)
+    hot = hot_keys_of(fact, ["memberid", "providerid"])
+    out = key_status(fact, "memberid", member_keys, "member_status", "missing", hot=hot["memberid"])
+    out = key_status(out, "providerid", provider_keys, "provider_status", "missing", hot=hot["providerid"])
     return out.where((F.col("member_status") != "valid") | (F.col("provider_status") != "found"))
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcut.operators import validation as V
-from starcut.operators.joins import hot_keys, join_hot_keys_apart
+from starcut.operators.joins import hot_keys_of, join_hot_keys_apart
 from starcut.operators.keys import surrogate_keys
 from starcut.operators.layout import Layout, load_layout
 from starcut.operators.lines import drop_header_lines
@@ -84,16 +84,19 @@ def build_masked_subset(member_lines: DataFrame, layout: Layout, claims: DataFra
     provider_keys = distinct_keys(providers, "providerid", "old_key")
     resolved_members = valid_keys.join(distinct_keys(draws, "memberid", "old_key"), "old_key", "left_semi")
     resolved_providers = provider_keys.join(distinct_keys(draws, "providerid", "old_key"), "old_key", "left_semi")
-    member_xwalk = surrogate_keys(resolved_members, "old_key", seed, purpose="memberid")
-    provider_xwalk = surrogate_keys(resolved_providers, "old_key", seed, purpose="providerid")
+    # The crosswalks are small and read by several branches: write them once, apart from the output.
+    member_xwalk = materialize(surrogate_keys(resolved_members, "old_key", seed, purpose="memberid"), "crosswalk_memberid")
+    provider_xwalk = materialize(surrogate_keys(resolved_providers, "old_key", seed, purpose="providerid"),
+                                 "crosswalk_providerid")
 
     mx = member_xwalk.select(F.col("old_key").alias("_old_m"), F.col("new_key").alias("_new_m"))
     px = provider_xwalk.select(F.col("old_key").alias("_old_p"), F.col("new_key").alias("_new_p"))
-    kept = join_hot_keys_apart(draws, mx, "memberid", "_old_m", hot=hot_keys(draws, "memberid", hot_share))
-    kept = join_hot_keys_apart(kept, px, "providerid", "_old_p", hot=hot_keys(draws, "providerid", hot_share))
+    hot = hot_keys_of(draws, ["memberid", "providerid"], hot_share)
+    kept = join_hot_keys_apart(draws, mx, "memberid", "_old_m", hot=hot["memberid"])
+    kept = join_hot_keys_apart(kept, px, "providerid", "_old_p", hot=hot["providerid"])
     # Every output and the report read the kept draws: write them once (a few
     # percent of the claims) to the shared checkpoint folder.
-    kept = materialize(kept)
+    kept = materialize(kept, "subset_kept_draws")
     out_claims = kept.select("record_id", F.col("_new_m").alias("memberid"), F.col("_new_p").alias("providerid"),
                              "claimid", "pos")
 
