@@ -37,11 +37,21 @@ def read_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> D
     )
 
 
+# The reader turns an unquoted empty field into NULL whatever nullValue is; with
+# nullValue set to a character text never holds, a quoted "" stays an empty string.
+_NO_NULL_TOKEN = "\u0000"
+
+
 def read_header_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """CSV with a header, every column a nullable string (no inference),
-    surrounding spaces kept because they can be the reason for a reject."""
+    surrounding spaces kept because they can be the reason for a reject.
+
+    An unquoted empty field is NULL and a quoted ``""`` the empty string, which
+    is how :func:`write_csv` writes them.
+    """
     return (spark.read.option("header", True).option("sep", sep).option("inferSchema", False)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", _NO_NULL_TOKEN).csv(path))
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
