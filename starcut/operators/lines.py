@@ -24,20 +24,27 @@ def split_fields(value: Column, delimiter: str = ",") -> Column:
     return F.split(value, java_literal_pattern(delimiter), -1)
 
 
+# Header rows (one per file) are broadcast up to this many files; beyond it the anti join shuffles.
+MAX_BROADCAST_HEADERS = 100_000
+
+
 def drop_header_lines(lines: DataFrame, file_col: str = "file_name", line_col: str = "line_no",
                       value_col: str = "value") -> DataFrame:
     """Drop every line equal to line 1 of its file, wherever it occurs.
 
     Concatenated files repeat their header mid-file, so all copies go.  The
+    header side has one row per file; when the number of files is under a
+    checked bound it is broadcast and the lines never shuffle.  Otherwise the
     anti join is keyed on (file, value), which spreads a huge file over many
-    tasks; the header side has one row per file, and adaptive execution turns
-    the join into a broadcast when that side is small at run time.
+    tasks.
     """
     headers = (
         lines.where(F.col(line_col) == 1)
         .select(F.col(file_col).alias("_hdr_file"), F.col(value_col).alias("_hdr_value"))
         .dropDuplicates()
     )
+    if headers.limit(MAX_BROADCAST_HEADERS + 1).count() <= MAX_BROADCAST_HEADERS:
+        headers = F.broadcast(headers)
     cond = (F.col(file_col) == F.col("_hdr_file")) & (F.col(value_col) == F.col("_hdr_value"))
     return lines.join(headers, cond, "left_anti")
 

@@ -17,8 +17,6 @@ are outputs of their own, to be stored apart from the masked tables.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,19 +44,86 @@ REPORT_STAGES = ("members_in", "members_rejected", "providers_in", "claims_in",
                  "claims_out", "members_out", "providers_out")
 
 
-@dataclass
 class MaskedSubset:
-    claims: DataFrame
-    members: DataFrame
-    providers: DataFrame
-    member_crosswalk: DataFrame
-    provider_crosswalk: DataFrame
-    member_rejects: DataFrame
-    report: DataFrame
-    # Inputs kept for integrity checks.
-    source_claims: DataFrame
-    source_member_keys: DataFrame
-    source_provider_keys: DataFrame
+    """One planned run of the masked subset.
+
+    The sample draws and the kept draws are written once to the shared
+    checkpoint folder; the claim output is planned at once, the member and
+    provider outputs and the report when first asked for.
+    """
+
+    def __init__(self, flagged: DataFrame, layout: Layout, claims: DataFrame, providers: DataFrame,
+                 words: WordLists, seed: int, percent: float, as_of: Column | None, hot_share: float):
+        self._flagged, self._layout, self._words = flagged, layout, words
+        self._seed, self._as_of = seed, as_of
+        self.source_claims = claims.select(*CLAIM_COLUMNS)
+        self._providers = providers
+        valid = V.valid_rows(flagged, layout)
+        self._valid = valid
+        # Every later step reads the draws: write them once (a few percent of the claims).
+        self._draws = materialize(sample_with_replacement(self.source_claims, percent / 100.0, seed), "subset_draws")
+
+        self.source_member_keys = distinct_keys(valid, "memberid", "old_key")
+        self.source_provider_keys = distinct_keys(providers, "providerid", "old_key")
+        resolved_members = self.source_member_keys.join(distinct_keys(self._draws, "memberid", "old_key"),
+                                                        "old_key", "left_semi")
+        resolved_providers = self.source_provider_keys.join(distinct_keys(self._draws, "providerid", "old_key"),
+                                                            "old_key", "left_semi")
+        # The crosswalks are small and read by several branches: write them once, apart from the output.
+        self.member_crosswalk = materialize(surrogate_keys(resolved_members, "old_key", seed, purpose="memberid"),
+                                            "crosswalk_memberid")
+        self.provider_crosswalk = materialize(surrogate_keys(resolved_providers, "old_key", seed,
+                                                             purpose="providerid"), "crosswalk_providerid")
+        self._mx = self.member_crosswalk.select(F.col("old_key").alias("_old_m"), F.col("new_key").alias("_new_m"))
+        self._px = self.provider_crosswalk.select(F.col("old_key").alias("_old_p"), F.col("new_key").alias("_new_p"))
+
+        hot = hot_keys_of(self._draws, ["memberid", "providerid"], hot_share)
+        kept = join_hot_keys_apart(self._draws, self._mx, "memberid", "_old_m", hot=hot["memberid"])
+        kept = join_hot_keys_apart(kept, self._px, "providerid", "_old_p", hot=hot["providerid"])
+        self._kept = materialize(kept, "subset_kept_draws")
+        self.claims = self._kept.select("record_id", F.col("_new_m").alias("memberid"),
+                                        F.col("_new_p").alias("providerid"), "claimid", "pos")
+        self._members: DataFrame | None = None
+        self._providers_out: DataFrame | None = None
+        self._report: DataFrame | None = None
+
+    @property
+    def members(self) -> DataFrame:
+        """Valid members with a kept claim, masked, under their new keys."""
+        if self._members is None:
+            kept_members = self._kept.select("_old_m", "_new_m").distinct()
+            rows = _one_row_per_key(
+                self._valid.join(kept_members, F.col("memberid") == F.col("_old_m"), "left_semi"),
+                "memberid", ("record_id", "gender"))
+            masked = _mask(rows.join(kept_members, F.col("memberid") == F.col("_old_m")), MEMBER_MASKS, "_old_m",
+                           self._seed, self._words, self._as_of)
+            self._members = masked.select(*[F.col("_new_m").alias("memberid") if c == "memberid" else F.col(c)
+                                            for c in MEMBER_OUTPUT])
+        return self._members
+
+    @property
+    def providers(self) -> DataFrame:
+        """Providers named by a draw, masked, under their new keys."""
+        if self._providers_out is None:
+            rows = _one_row_per_key(
+                self._providers.join(self._px, F.col("providerid") == F.col("_old_p"), "left_semi"),
+                "providerid", ("record_id",))
+            masked = _mask(rows.join(self._px, F.col("providerid") == F.col("_old_p")), PROVIDER_MASKS, "_old_p",
+                           self._seed, self._words, self._as_of)
+            self._providers_out = masked.select(*[F.col("_new_p").alias("providerid") if c == "providerid"
+                                                  else F.col(c) for c in PROVIDER_OUTPUT])
+        return self._providers_out
+
+    @property
+    def member_rejects(self) -> DataFrame:
+        return V.rejected_rows(self._flagged)
+
+    @property
+    def report(self) -> DataFrame:
+        if self._report is None:
+            self._report = subset_report(self._flagged, self._providers, self.source_claims, self._draws,
+                                         self.claims, self.members, self.providers)
+        return self._report
 
 
 def _one_row_per_key(df: DataFrame, key: str, cols: tuple[str, ...]) -> DataFrame:
@@ -76,52 +141,7 @@ def build_masked_subset(member_lines: DataFrame, layout: Layout, claims: DataFra
                         as_of: Column | None = None, hot_share: float = 0.001) -> MaskedSubset:
     """Plan the masked subset over DataFrames (see the module doc)."""
     flagged = V.validate_lines(drop_header_lines(member_lines), layout)
-    valid = V.valid_rows(flagged, layout)
-    claims = claims.select(*CLAIM_COLUMNS)
-    draws = sample_with_replacement(claims, percent / 100.0, seed)
-
-    valid_keys = distinct_keys(valid, "memberid", "old_key")
-    provider_keys = distinct_keys(providers, "providerid", "old_key")
-    resolved_members = valid_keys.join(distinct_keys(draws, "memberid", "old_key"), "old_key", "left_semi")
-    resolved_providers = provider_keys.join(distinct_keys(draws, "providerid", "old_key"), "old_key", "left_semi")
-    # The crosswalks are small and read by several branches: write them once, apart from the output.
-    member_xwalk = materialize(surrogate_keys(resolved_members, "old_key", seed, purpose="memberid"), "crosswalk_memberid")
-    provider_xwalk = materialize(surrogate_keys(resolved_providers, "old_key", seed, purpose="providerid"),
-                                 "crosswalk_providerid")
-
-    mx = member_xwalk.select(F.col("old_key").alias("_old_m"), F.col("new_key").alias("_new_m"))
-    px = provider_xwalk.select(F.col("old_key").alias("_old_p"), F.col("new_key").alias("_new_p"))
-    hot = hot_keys_of(draws, ["memberid", "providerid"], hot_share)
-    kept = join_hot_keys_apart(draws, mx, "memberid", "_old_m", hot=hot["memberid"])
-    kept = join_hot_keys_apart(kept, px, "providerid", "_old_p", hot=hot["providerid"])
-    # Every output and the report read the kept draws: write them once (a few
-    # percent of the claims) to the shared checkpoint folder.
-    kept = materialize(kept, "subset_kept_draws")
-    out_claims = kept.select("record_id", F.col("_new_m").alias("memberid"), F.col("_new_p").alias("providerid"),
-                             "claimid", "pos")
-
-    kept_members = kept.select("_old_m", "_new_m").distinct()
-    member_rows = _one_row_per_key(valid.join(kept_members, F.col("memberid") == F.col("_old_m"), "left_semi"),
-                                   "memberid", ("record_id", "gender"))
-    members = member_rows.join(kept_members, F.col("memberid") == F.col("_old_m"))
-    members = _mask(members, MEMBER_MASKS, "_old_m", seed, words, as_of)
-    out_members = members.select(*[F.col("_new_m").alias("memberid") if c == "memberid" else F.col(c)
-                                   for c in MEMBER_OUTPUT])
-
-    provider_rows = _one_row_per_key(
-        providers.join(px, F.col("providerid") == F.col("_old_p"), "left_semi"), "providerid", ("record_id",))
-    provs = provider_rows.join(px, F.col("providerid") == F.col("_old_p"))
-    provs = _mask(provs, PROVIDER_MASKS, "_old_p", seed, words, as_of)
-    out_providers = provs.select(*[F.col("_new_p").alias("providerid") if c == "providerid" else F.col(c)
-                                   for c in PROVIDER_OUTPUT])
-
-    report = subset_report(flagged, providers, claims, draws, out_claims, out_members, out_providers)
-    return MaskedSubset(
-        claims=out_claims, members=out_members, providers=out_providers,
-        member_crosswalk=member_xwalk, provider_crosswalk=provider_xwalk,
-        member_rejects=V.rejected_rows(flagged), report=report, source_claims=claims,
-        source_member_keys=valid_keys, source_provider_keys=provider_keys,
-    )
+    return MaskedSubset(flagged, layout, claims, providers, words, seed, percent, as_of, hot_share)
 
 
 def _stage_rows(df: DataFrame, stages: dict[str, Column]) -> DataFrame:
@@ -199,7 +219,7 @@ def masked_subset_from_tables(spark: SparkSession, folder: str, seed: int = DEFA
     """Plan the masked subset over the tables of a folder."""
     layout = load_layout(read_table(spark, folder, "layout_lines"), "member")
     return build_masked_subset(
-        read_table(spark, folder, "member_lines").dropDuplicates(["file_name", "line_no"]), layout,
+        read_table(spark, folder, "member_lines"), layout,
         read_table(spark, folder, "claim_records"), read_table(spark, folder, "provider_records"),
         WordLists(read_table(spark, folder, "word_lists")), seed=seed, percent=percent)
 

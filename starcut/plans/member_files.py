@@ -30,8 +30,11 @@ def member_layout(spark: SparkSession, folder: str, name: str = MEMBER_LAYOUT) -
 
 
 def member_data_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Member lines without their headers (every copy of a file's first line)."""
-    return drop_headers(read_table(spark, folder, "member_lines").dropDuplicates(list(KEEP)))
+    """Member lines without their headers (every copy of a file's first line).
+
+    The table holds each (file_name, line_no) once, so no deduplication is needed.
+    """
+    return drop_headers(read_table(spark, folder, "member_lines"))
 
 
 def checked_member_lines(spark: SparkSession, folder: str, layout_name: str = MEMBER_LAYOUT,
