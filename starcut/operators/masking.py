@@ -335,3 +335,57 @@ def mask_from_dictionary(df: DataFrame, column: str, key: str, seed: int, words:
     """Replace ``column`` with a uniform pick among the positions of a word list."""
     picked = pick_word(df, words, list_name, _h(seed, f"dictionary.{list_name}", key), f"_fake_{column}")
     return picked.select(*[F.col(f"_fake_{column}").alias(c) if c == column else F.col(c) for c in df.columns])
+
+
+def _sql_text(s: str) -> str:
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def register_mask_sql_function(spark, words: WordLists, seed: int, name: str = "fake_value") -> None:
+    """Register ``name(kind STRING, key STRING)`` for SQL: the same fake value
+    :func:`fake_value` gives for that kind and key, as a SQL-bodied temporary
+    function (native expressions, no Python in the executor).  Kinds are
+    matched without case; an unknown kind fails the query.
+    """
+    def h(purpose: str) -> str:
+        return (f"(xxhash64(CAST({int(seed)} AS BIGINT), {_sql_text(purpose)}, key, key IS NULL)"
+                f" & 9223372036854775807)")
+
+    def p(purpose: str, n: int) -> str:
+        return f"pmod({h(purpose)}, {int(n)})"
+
+    def digits(purpose: str, width: int) -> str:
+        return f"lpad(CAST({p(purpose, 10 ** width)} AS STRING), {width}, '0')"
+
+    def word(list_name: str, purpose: str) -> str:
+        small = words.inline(list_name)
+        if small is None or any(_WORD_SEP in w for w in small):
+            raise ValueError(f"word list {list_name!r} cannot be inlined into a SQL function")
+        arr = f"split({_sql_text(_WORD_SEP.join(small))}, {_sql_text(_WORD_SEP)}, -1)"
+        return f"element_at({arr}, CAST(pmod({h(purpose)}, {len(small)}) + 1 AS INT))"
+
+    area = f"CAST({p('phone.area', 800)} + 200 AS STRING)"
+    exch = f"CAST({p('phone.exchange', 800)} + 200 AS STRING)"
+    line = digits("phone.line", 4)
+    ext = f"substring({digits('phone.ext', 5)}, 1, CAST({p('phone.ext.len', 5)} + 1 AS INT))"
+    form = p("phone.form", 4)
+    base = (f"CASE WHEN {form} % 2 = 0 THEN concat_ws('-', {area}, {exch}, {line}) "
+            f"ELSE concat('(', {area}, ') ', {exch}, '-', {line}) END")
+    phone = f"CASE WHEN {form} >= 2 THEN concat({base}, ' x', {ext}) ELSE {base} END"
+    five = digits("zip", 5)
+    zip_ = f"CASE WHEN {p('zip.form', 4)} = 0 THEN concat({five}, '-', {digits('zip.plus4', 4)}) ELSE {five} END"
+    lo, hi = "add_months(current_date(), -780)", "add_months(current_date(), -216)"
+    dob = (f"date_format(date_add({lo}, CAST(pmod({h('dob')}, CAST(datediff({hi}, {lo}) + 1 AS BIGINT)) AS INT)), "
+           f"'yyyy-MM-dd')")
+    address = (f"concat_ws(' ', CAST({p('address.number', 99999)} + 1 AS STRING), "
+               f"{word(STREET_NAMES, 'address.street')}, {word(STREET_SUFFIXES, 'address.suffix')})")
+    cases = {
+        "firstname": word(FIRST_NAMES, "firstname"), "lastname": word(LAST_NAMES, "lastname"),
+        "city": word(CITIES, "city"), "state": word(STATES, "state"), "address": address, "zip": zip_,
+        "phone": phone, "dob": dob, "hicn": digits("hicn", 9),
+    }
+    body = " ".join(f"WHEN {_sql_text(k)} THEN {v}" for k, v in cases.items())
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(kind STRING, key STRING) RETURNS STRING RETURN "
+        f"CASE lower(kind) {body} ELSE raise_error(concat('unknown mask kind ', kind)) END"
+    )

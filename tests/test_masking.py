@@ -115,3 +115,18 @@ def test_every_name_can_be_drawn(spark, words):
     df = spark.range(60000).select(F.col("id").cast("string").alias("k"))
     drawn = {r[0] for r in M.add_fake_columns(df, {"ln": "lastname"}, "k", 1, words).select("ln").collect()}
     assert drawn == set(words.inline("last_names"))
+
+
+def test_sql_function_gives_the_same_values(spark, folder, words):
+    M.register_mask_sql_function(spark, words, seed=5)
+    store = spark.read.parquet(f"{folder}/member_store.parquet")
+    store.createOrReplaceTempView("store_for_sql_masking")
+    kinds = ["firstname", "lastname", "address", "city", "state", "zip", "phone", "dob", "hicn"]
+    sql = ", ".join(f"fake_value('{k.upper() if k == 'city' else k}', memberid) AS {k}" for k in kinds)
+    via_sql = {r["memberid"]: r for r in spark.sql(f"SELECT memberid, {sql} FROM store_for_sql_masking").collect()}
+    policy = {k: k for k in kinds}
+    df = M.add_fake_columns(store.select("memberid"), policy, "memberid", 5, words)
+    via_df = {r["memberid"]: r for r in df.select("memberid", *kinds).collect()}
+    assert via_sql == via_df
+    with pytest.raises(Exception, match="unknown mask kind"):
+        spark.sql("SELECT fake_value('nickname', memberid) FROM store_for_sql_masking").collect()
