@@ -47,7 +47,7 @@ REPORT_STAGES = ("members_in", "members_rejected", "providers_in", "claims_in",
 class MaskedSubset:
     """One planned run of the masked subset.
 
-    The sample draws and the kept draws are written once to the shared
+    The sample draws and the two crosswalks are written once to the shared
     checkpoint folder; the claim output is planned at once, the member and
     provider outputs and the report when first asked for.
     """
@@ -80,7 +80,8 @@ class MaskedSubset:
         hot = hot_keys_of(self._draws, ["memberid", "providerid"], hot_share)
         kept = join_hot_keys_apart(self._draws, self._mx, "memberid", "_old_m", hot=hot["memberid"])
         kept = join_hot_keys_apart(kept, self._px, "providerid", "_old_p", hot=hot["providerid"])
-        self._kept = materialize(kept, "subset_kept_draws")
+        # The kept draws join the written sample to the written crosswalks: cheap to recompute.
+        self._kept = kept
         self.claims = self._kept.select("record_id", F.col("_new_m").alias("memberid"),
                                         F.col("_new_p").alias("providerid"), "claimid", "pos")
         self._members: DataFrame | None = None

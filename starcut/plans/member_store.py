@@ -18,7 +18,7 @@ from starcut.operators.profiling import compare_records, latest_per_key
 from starcut.plans import DEFAULT_SEED
 from starcut.plans.member_files import member_data_lines, member_file_load
 from starcut.session import HadoopFS
-from starcut.sources.keyed import VERSION_COL, merge_newest, newest_per_key
+from starcut.sources.keyed import VERSION_COL, KeyedParquetTable, merge_newest, newest_per_key
 from starcut.sources.tables import read_table
 
 RECORD_COLUMNS = MEMBER_RECORD_FIELDS  # memberid .. phone
@@ -184,6 +184,27 @@ def bulk_keyed_load(store: DataFrame, lines: DataFrame, load_time: Column | None
     return merged.drop(VERSION_COL), counts
 
 
+def bulk_load_keyed_table(table: KeyedParquetTable, lines: DataFrame, load_time: dt.datetime | None = None) -> dict:
+    """Load member lines (headers already dropped) positionally into a keyed table.
+
+    Each line with exactly 13 fields replaces the stored row of its memberid
+    (the last by file and line among a member's lines); ``written_at`` is the
+    load time, which also leads the version, so a rerun rewrites the same
+    values.  Returns the numbers of lines taken and skipped.
+    """
+    ts = F.lit(load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
+    fields = positional_fields(lines).withColumn("written_at", ts)
+    version = F.struct(ts.alias("ts"), F.col("file_name").alias("file"), F.col("line_no").alias("line"))
+    table.upsert(fields.withColumn("_v", version), F.col("_v"))
+    counts = lines.agg(F.count(F.lit(1)).alias("all")).select(
+        fields.agg(F.count(F.lit(1))).scalar().alias("taken"), "all").first()
+    return {"taken": counts["taken"], "skipped": counts["all"] - counts["taken"]}
+
+
+# Version of a bulk-loaded member row: load time, then file and line.
+BULK_VERSION_TYPE = "struct<ts:timestamp,file:string,line:bigint>"
+
+
 def member_bulk_keyed_load(spark: SparkSession, folder: str) -> DataFrame:
     """The keyed member table after loading the member files positionally into it."""
     merged, _ = bulk_keyed_load(member_store(spark, folder), member_data_lines(spark, folder))

@@ -60,3 +60,28 @@ def test_crosswalk_versions(spark, scratch_dir):
     assert v1 != v2
     assert sorted(read_crosswalk(spark, root).collect()) == [("a", "1"), ("b", "2")]
     assert spark.read.parquet(f"{root}/{v1}").count() == 1
+
+
+def test_bulk_load_into_keyed_table_and_rerun(spark, data_dir, scratch_dir):
+    import datetime as dt
+
+    from starcut.plans.member_files import member_data_lines
+    from starcut.plans.member_store import BULK_VERSION_TYPE, bulk_load_keyed_table, member_bulk_keyed_load
+    folder = f"{data_dir}/sf0.001"
+    table = KeyedParquetTable(spark, f"{scratch_dir}/members", "memberid", num_buckets=8)
+    table.create(spark.read.parquet(f"{folder}/member_store.parquet"), BULK_VERSION_TYPE)
+    lines = member_data_lines(spark, folder)
+    t1 = dt.datetime(2026, 4, 1, 12, 0, 0)
+    counts = bulk_load_keyed_table(table, lines, t1)
+    assert counts["taken"] + counts["skipped"] == lines.count() and counts["taken"] > 0
+    first = {r["memberid"]: r for r in table.read().collect()}
+    expected = {r["memberid"]: r for r in member_bulk_keyed_load(spark, folder).collect()}
+    assert set(first) == set(expected)
+
+    def strip(r):
+        return tuple(v for k, v in r.asDict().items() if k != "written_at")
+
+    assert {k: strip(v) for k, v in first.items()} == {k: strip(v) for k, v in expected.items()}
+    bulk_load_keyed_table(table, lines, t1 + dt.timedelta(hours=1))
+    second = {r["memberid"]: r for r in table.read().collect()}
+    assert {k: strip(v) for k, v in second.items()} == {k: strip(v) for k, v in first.items()}

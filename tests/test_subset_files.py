@@ -30,7 +30,10 @@ def test_run_from_files(spark, data_dir, scratch_dir):
                                spark.read.parquet(f"{folder}/word_lists.parquet"), out, seed=42, percent=5)
     assert counts["claims_sampled"] == counts["claims_dropped"] + counts["claims_out"]
     assert counts["members_in"] == sum(len(v) for v in members.values()) - len(members)
-    read = lambda p: spark.read.option("header", True).csv(p)
+
+    def read(path):
+        return spark.read.option("header", True).csv(path)
+
     claims, mem, prov = read(f"{out}/claims"), read(f"{out}/members"), read(f"{out}/providers")
     assert claims.count() == counts["claims_out"] and mem.count() == counts["members_out"]
     assert prov.count() == counts["providers_out"]
