@@ -138,29 +138,33 @@ def crosswalk_update(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED)
                             purpose="memberid")
 
 
+def _committed_versions(fs: HadoopFS, root: str) -> list[int]:
+    """Version numbers under ``root`` whose write committed (Spark's ``_SUCCESS`` marker)."""
+    names = [n for n in fs.list_names(root) if n.startswith("v") and n[1:].isdigit()]
+    return sorted(int(n[1:]) for n in names if fs.exists(f"{root}/{n}/_SUCCESS"))
+
+
 def publish_crosswalk(spark: SparkSession, crosswalk: DataFrame, root: str) -> str:
-    """Write a crosswalk as a new version folder under ``root`` and publish it.
+    """Write a crosswalk as a new version folder ``v<n>`` under ``root``.
 
-    The data goes to ``v<n>``; a ``_LATEST`` pointer file is written under a
-    temporary name and renamed into place last, so readers always find a
-    complete version and no version being read is overwritten.
+    A version becomes visible when its write commits (Spark writes the
+    ``_SUCCESS`` marker last), so readers see a complete old or new version;
+    an existing version folder is never written to, and two writers racing for
+    the same number make one of them fail rather than mix their rows.
     """
     fs = HadoopFS(spark, root)
-    versions = [int(n[1:]) for n in fs.list_names(root) if n.startswith("v") and n[1:].isdigit()]
-    version = f"v{max(versions, default=0) + 1:010d}"
+    existing = [int(n[1:]) for n in fs.list_names(root) if n.startswith("v") and n[1:].isdigit()]
+    version = f"v{max(existing, default=0) + 1:010d}"
     crosswalk.write.mode("errorifexists").parquet(f"{root}/{version}")
-    tmp = f"{root}/._LATEST-{version}"
-    fs.write_text(tmp, version)
-    if fs.exists(f"{root}/_LATEST"):
-        fs.delete(f"{root}/_LATEST", False)
-    fs.rename(tmp, f"{root}/_LATEST")
     return version
 
 
 def read_crosswalk(spark: SparkSession, root: str) -> DataFrame:
-    """The published version of a crosswalk."""
-    version = HadoopFS(spark, root).read_text(f"{root}/_LATEST").strip()
-    return spark.read.parquet(f"{root}/{version}")
+    """The newest committed version of a crosswalk."""
+    versions = _committed_versions(HadoopFS(spark, root), root)
+    if not versions:
+        raise FileNotFoundError(f"no committed crosswalk under {root}")
+    return spark.read.parquet(f"{root}/v{versions[-1]:010d}")
 
 
 def bulk_keyed_load(store: DataFrame, lines: DataFrame, load_time: Column | None = None) -> tuple[DataFrame, DataFrame]:
