@@ -65,3 +65,21 @@ def test_claims_resolve_and_are_uniform(spark, words, scratch_dir):
     assert all(abs(c - n / 5) <= 6 * math.sqrt(n / 5) for c in pos.values())
     write_csv(spark.createDataFrame(claims), f"{scratch_dir}/claims")
     assert read_header_csv(spark, f"{scratch_dir}/claims").count() == n
+
+
+def test_generated_tables_run_through_the_subset_without_rejects_or_orphans(spark, data_dir, words):
+    from pyspark.sql import functions as F
+
+    from starcut.plans.masked_subset import build_masked_subset
+    members = G.generate_members(spark, 400, 5, words)
+    providers = G.generate_providers(spark, 40, 5, words)
+    claims = G.generate_claims(spark, 8000, 5, members, providers)
+    header = spark.createDataFrame([("gen.csv", 1, ",".join(members.columns))], "file_name string, line_no long, value string")
+    lines = header.unionByName(members.select(F.lit("gen.csv").alias("file_name"),
+                                              (F.col("record_id").cast("long") + 1).alias("line_no"),
+                                              F.concat_ws(",", *members.columns).alias("value")))
+    layout = load_layout(spark.read.parquet(f"{data_dir}/sf0.01/layout_lines.parquet"), "member")
+    run = build_masked_subset(lines, layout, claims, providers, words, seed=1, percent=20)
+    report = {r["stage"]: r["rows"] for r in run.report.collect()}
+    assert report["members_in"] == 400 and report["members_rejected"] == 0
+    assert report["claims_dropped"] == 0 and report["claims_out"] == report["claims_sampled"] > 0
