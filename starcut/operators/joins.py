@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_HOT_SHARE = 0.001
+# A dimension with at most this many rows (counted, e.g. while it was written) is broadcast whole.
+MAX_BROADCAST_ROWS = 200_000
 
 
 def hot_keys(df: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE) -> list:
@@ -48,18 +50,23 @@ def hot_keys_of(df: DataFrame, keys: list[str], hot_share: float = DEFAULT_HOT_S
 
 
 def join_hot_keys_apart(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "inner",
-                        hot_share: float = DEFAULT_HOT_SHARE, hot: list | None = None) -> DataFrame:
+                        hot_share: float = DEFAULT_HOT_SHARE, hot: list | None = None,
+                        dim_rows: int | None = None) -> DataFrame:
     """Join ``fact`` to ``dim`` (one row per key) on ``fact_key == dim_key``.
 
-    Rows of hot fact keys are joined to a broadcast of the matching dimension
-    rows, which is at most one row per hot key; the rest shuffle as usual.
-    Supported joins: inner, left, left_semi, left_anti.
+    When ``dim_rows`` proves the dimension small, it is broadcast whole and
+    the fact never shuffles.  Otherwise rows of hot fact keys are joined to a
+    broadcast of the matching dimension rows, which is at most one row per hot
+    key, and the rest shuffle as usual.  Supported joins: inner, left,
+    left_semi, left_anti.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
+    cond = F.col(fact_key) == F.col(dim_key) if fact_key != dim_key else fact_key
+    if dim_rows is not None and dim_rows <= MAX_BROADCAST_ROWS:
+        return fact.join(F.broadcast(dim), cond, how)
     if hot is None:
         hot = hot_keys(fact, fact_key, hot_share)
-    cond = F.col(fact_key) == F.col(dim_key) if fact_key != dim_key else fact_key
     if not hot:
         return fact.join(dim, cond, how)
     is_hot = F.coalesce(F.col(fact_key).isin(hot), F.lit(False))

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcut.operators.joins import hot_keys_of, join_hot_keys_apart
+from starcut.operators.joins import MAX_BROADCAST_ROWS, hot_keys_of, join_hot_keys_apart
 
 
 def distinct_keys(fact: DataFrame, key: str, alias: str | None = None) -> DataFrame:
@@ -35,19 +35,25 @@ def subset_dimension(dim: DataFrame, fact: DataFrame, dim_key: str, fact_key: st
 
 
 def remap_foreign_keys(fact: DataFrame, mappings: Sequence[tuple[str, DataFrame]], how: str = "inner",
-                       hot_share: float = 0.001, hot: dict[str, list] | None = None) -> DataFrame:
+                       hot_share: float = 0.001, hot: dict[str, list] | None = None,
+                       dim_rows: dict[str, int] | None = None) -> DataFrame:
     """Rewrite foreign keys through crosswalks ``(old_key, new_key)``.
 
     ``mappings`` pairs a fact column with its crosswalk.  With ``how='inner'``
     facts whose key is NULL or unknown are dropped; with ``how='left'`` they
-    keep a NULL new key.  Column order is unchanged.
+    keep a NULL new key.  Column order is unchanged.  ``dim_rows`` gives
+    crosswalk sizes already counted; a small crosswalk is broadcast whole, the
+    others are joined with their hot keys apart.
     """
+    dim_rows = dim_rows or {}
+    big = [c for c, _ in mappings if dim_rows.get(c, MAX_BROADCAST_ROWS + 1) > MAX_BROADCAST_ROWS]
     if hot is None:
-        hot = hot_keys_of(fact, [c for c, _ in mappings], hot_share)
+        hot = hot_keys_of(fact, big, hot_share) if big else {}
     out = fact
     for col, xwalk in mappings:
         xw = xwalk.select(F.col("old_key").alias(f"_old_{col}"), F.col("new_key").alias(f"_new_{col}"))
-        out = join_hot_keys_apart(out, xw, col, f"_old_{col}", how=how, hot=hot[col])
+        out = join_hot_keys_apart(out, xw, col, f"_old_{col}", how=how, hot=hot.get(col),
+                                  dim_rows=dim_rows.get(col))
     return out.select(*[F.col(f"_new_{c}").alias(c) if c in dict(mappings) else F.col(c) for c in fact.columns])
 
 

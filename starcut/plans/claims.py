@@ -18,7 +18,7 @@ from starcut.operators.subset import remap_foreign_keys as remap
 from starcut.operators.subset import subset_dimension as semi_subset
 from starcut.plans import DEFAULT_SEED
 from starcut.plans.member_files import checked_member_lines, member_file_load
-from starcut.session import materialize, scratch_path
+from starcut.session import materialize_counted, scratch_path
 from starcut.sources.files import read_header_csv, write_csv
 from starcut.sources.tables import read_table
 
@@ -63,12 +63,13 @@ def surrogate_keys(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -
 
 def remap_foreign_keys(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Claims under new member and provider keys; claims without a match are dropped."""
-    # Crosswalks are written once (apart from the remapped claims) and read by both join branches.
-    members = materialize(make_crosswalk(member_file_load(spark, folder), "memberid", seed, purpose="memberid"),
-                          "crosswalk_memberid")
-    provs = materialize(make_crosswalk(providers(spark, folder), "providerid", seed, purpose="providerid"),
-                        "crosswalk_providerid")
-    return remap(claims(spark, folder).select(*CLAIM_COLUMNS), [("memberid", members), ("providerid", provs)])
+    # Crosswalks are written once (apart from the remapped claims), counted while written.
+    members, m_rows = materialize_counted(
+        make_crosswalk(member_file_load(spark, folder), "memberid", seed, purpose="memberid"), "crosswalk_memberid")
+    provs, p_rows = materialize_counted(
+        make_crosswalk(providers(spark, folder), "providerid", seed, purpose="providerid"), "crosswalk_providerid")
+    return remap(claims(spark, folder).select(*CLAIM_COLUMNS), [("memberid", members), ("providerid", provs)],
+                 dim_rows={"memberid": m_rows, "providerid": p_rows})
 
 
 def subset_dimension(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcut.operators import validation as V
-from starcut.operators.joins import hot_keys_of, join_hot_keys_apart
+from starcut.operators.joins import MAX_BROADCAST_ROWS, hot_keys_of, join_hot_keys_apart
 from starcut.operators.keys import surrogate_keys
 from starcut.operators.layout import Layout, load_layout
 from starcut.operators.lines import drop_header_lines
@@ -29,7 +29,7 @@ from starcut.operators.masking import WordLists, add_fake_columns
 from starcut.operators.sampling import sample_with_replacement
 from starcut.operators.subset import distinct_keys
 from starcut.plans import DEFAULT_SEED
-from starcut.session import materialize
+from starcut.session import materialize, materialize_counted
 from starcut.sources.files import read_header_csv, read_lines, write_csv, write_rejects
 from starcut.sources.tables import read_table
 
@@ -70,16 +70,21 @@ class MaskedSubset:
         resolved_providers = self.source_provider_keys.join(distinct_keys(self._draws, "providerid", "old_key"),
                                                             "old_key", "left_semi")
         # The crosswalks are small and read by several branches: write them once, apart from the output.
-        self.member_crosswalk = materialize(surrogate_keys(resolved_members, "old_key", seed, purpose="memberid"),
-                                            "crosswalk_memberid")
-        self.provider_crosswalk = materialize(surrogate_keys(resolved_providers, "old_key", seed,
-                                                             purpose="providerid"), "crosswalk_providerid")
+        self.member_crosswalk, m_rows = materialize_counted(
+            surrogate_keys(resolved_members, "old_key", seed, purpose="memberid"), "crosswalk_memberid")
+        self.provider_crosswalk, p_rows = materialize_counted(
+            surrogate_keys(resolved_providers, "old_key", seed, purpose="providerid"), "crosswalk_providerid")
         self._mx = self.member_crosswalk.select(F.col("old_key").alias("_old_m"), F.col("new_key").alias("_new_m"))
         self._px = self.provider_crosswalk.select(F.col("old_key").alias("_old_p"), F.col("new_key").alias("_new_p"))
 
-        hot = hot_keys_of(self._draws, ["memberid", "providerid"], hot_share)
-        kept = join_hot_keys_apart(self._draws, self._mx, "memberid", "_old_m", hot=hot["memberid"])
-        kept = join_hot_keys_apart(kept, self._px, "providerid", "_old_p", hot=hot["providerid"])
+        # A crosswalk counted small is broadcast whole; a large one is joined with hot keys apart.
+        rows = {"memberid": m_rows, "providerid": p_rows}
+        big = [k for k, n in rows.items() if n > MAX_BROADCAST_ROWS]
+        hot = hot_keys_of(self._draws, big, hot_share) if big else {}
+        kept = join_hot_keys_apart(self._draws, self._mx, "memberid", "_old_m", hot=hot.get("memberid"),
+                                   dim_rows=m_rows)
+        kept = join_hot_keys_apart(kept, self._px, "providerid", "_old_p", hot=hot.get("providerid"),
+                                   dim_rows=p_rows)
         # The kept draws join the written sample to the written crosswalks: cheap to recompute.
         self._kept = kept
         self.claims = self._kept.select("record_id", F.col("_new_m").alias("memberid"),

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -54,6 +55,16 @@ def materialize(df: DataFrame, purpose: str = "materialized") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def materialize_counted(df: DataFrame, purpose: str = "materialized") -> tuple[DataFrame, int]:
+    """:func:`materialize`, also returning the row count, observed during the
+    write (no extra job)."""
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    obs = Observation(f"{purpose}_rows")
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return spark.read.parquet(path), int(obs.get["rows"])
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/starcut/{purpose}/{uuid.uuid4().hex}"

@@ -100,3 +100,13 @@ def test_subset_dimension_semi_join(spark):
     dim = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), ("c", 4)], "memberid string, x int")
     fact = spark.createDataFrame([("a",), ("a",), ("c ",), (None,)], "memberid string")
     assert sorted(r["x"] for r in subset_dimension(dim, fact, "memberid").collect()) == [1, 2]
+
+
+def test_hot_key_path_gives_the_same_subset(spark, data_dir, run, monkeypatch):
+    """With broadcasts of whole crosswalks turned off, the hot-key split gives the same rows."""
+    import starcut.operators.joins as joins
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(MS, "MAX_BROADCAST_ROWS", 0)
+    split = MS.masked_subset_from_tables(spark, f"{data_dir}/sf0.01", seed=42, percent=5.0)
+    assert Counter(split.claims.collect()) == Counter(run.claims.collect())
+    assert Counter(split.members.collect()) == Counter(run.members.collect())
