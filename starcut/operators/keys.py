@@ -23,11 +23,12 @@ def dense_hash_rank(keys: DataFrame, key: str, seed: int, purpose: str,
                     bucket_bits: int = RANK_BUCKET_BITS) -> DataFrame:
     """Number distinct, non-null keys ``0 .. n-1`` in ``(hash, key)`` order.
 
-    ``keys`` must hold each key once.  Returns ``key`` and ``rank``.  The
-    numbering depends only on the seed and the set of keys.
+    ``keys`` must hold each key once; its other columns are carried along.
+    Adds ``rank``.  The numbering depends only on the seed and the set of keys.
     """
     h = keyed_hash(seed, purpose, F.col(key))
-    hashed = keys.select(key, h.alias("_h")).withColumn("_b", F.shiftright("_h", 63 - bucket_bits))
+    cols = keys.columns
+    hashed = keys.select(*cols, h.alias("_h")).withColumn("_b", F.shiftright("_h", 63 - bucket_bits))
     counts = hashed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
     # At most 2**bucket_bits rows: a running total over them is cheap in one task.
     offsets = counts.select(
@@ -36,7 +37,7 @@ def dense_hash_rank(keys: DataFrame, key: str, seed: int, purpose: str,
                    F.lit(0)).alias("_off"),
     )
     numbered = hashed.withColumn("_rn", F.row_number().over(Window.partitionBy("_b").orderBy("_h", key)))
-    return numbered.join(F.broadcast(offsets), "_b").select(key, (F.col("_off") + F.col("_rn") - 1).alias("rank"))
+    return numbered.join(F.broadcast(offsets), "_b").select(*cols, (F.col("_off") + F.col("_rn") - 1).alias("rank"))
 
 
 def with_new_key(df: DataFrame, rank_col: str, seed: int, purpose: str = "surrogate",

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starcut.operators import validation as V
 from starcut.operators.joins import MAX_BROADCAST_ROWS, hot_keys_of, join_hot_keys_apart
-from starcut.operators.keys import surrogate_keys
+from starcut.operators.keys import dense_hash_rank, with_new_key
 from starcut.operators.layout import Layout, load_layout
 from starcut.operators.lines import drop_header_lines
 from starcut.operators.masking import WordLists, add_fake_columns
@@ -65,15 +65,23 @@ class MaskedSubset:
 
         self.source_member_keys = distinct_keys(valid, "memberid", "old_key")
         self.source_provider_keys = distinct_keys(providers, "providerid", "old_key")
-        resolved_members = self.source_member_keys.join(distinct_keys(self._draws, "memberid", "old_key"),
-                                                        "old_key", "left_semi")
-        resolved_providers = self.source_provider_keys.join(distinct_keys(self._draws, "providerid", "old_key"),
-                                                            "old_key", "left_semi")
-        # The crosswalks are small and read by several branches: write them once, apart from the output.
-        self.member_crosswalk, m_rows = materialize_counted(
-            surrogate_keys(resolved_members, "old_key", seed, purpose="memberid"), "crosswalk_memberid")
-        self.provider_crosswalk, p_rows = materialize_counted(
-            surrogate_keys(resolved_providers, "old_key", seed, purpose="providerid"), "crosswalk_providerid")
+        # One source row per resolved key (any of its rows), carried with its new key so the
+        # outputs need no second pass over the sources.
+        member_rows = _one_row_per_key(
+            valid.join(distinct_keys(self._draws, "memberid", "_dk"), F.col("memberid") == F.col("_dk"), "left_semi"),
+            "memberid", ("record_id", "gender")).withColumnRenamed("memberid", "old_key")
+        provider_rows = _one_row_per_key(
+            providers.join(distinct_keys(self._draws, "providerid", "_dk"), F.col("providerid") == F.col("_dk"),
+                           "left_semi"), "providerid", ("record_id",)).withColumnRenamed("providerid", "old_key")
+        # Written once, apart from the output, and counted while written.
+        self._member_table, m_rows = materialize_counted(
+            with_new_key(dense_hash_rank(member_rows, "old_key", seed, "memberid"), "rank", seed, "memberid"),
+            "crosswalk_memberid")
+        self._provider_table, p_rows = materialize_counted(
+            with_new_key(dense_hash_rank(provider_rows, "old_key", seed, "providerid"), "rank", seed, "providerid"),
+            "crosswalk_providerid")
+        self.member_crosswalk = self._member_table.select("old_key", "new_key")
+        self.provider_crosswalk = self._provider_table.select("old_key", "new_key")
         self._mx = self.member_crosswalk.select(F.col("old_key").alias("_old_m"), F.col("new_key").alias("_new_m"))
         self._px = self.provider_crosswalk.select(F.col("old_key").alias("_old_p"), F.col("new_key").alias("_new_p"))
 
@@ -97,13 +105,10 @@ class MaskedSubset:
     def members(self) -> DataFrame:
         """Valid members with a kept claim, masked, under their new keys."""
         if self._members is None:
-            kept_members = self._kept.select("_old_m", "_new_m").distinct()
-            rows = _one_row_per_key(
-                self._valid.join(kept_members, F.col("memberid") == F.col("_old_m"), "left_semi"),
-                "memberid", ("record_id", "gender"))
-            masked = _mask(rows.join(kept_members, F.col("memberid") == F.col("_old_m")), MEMBER_MASKS, "_old_m",
-                           self._seed, self._words, self._as_of)
-            self._members = masked.select(*[F.col("_new_m").alias("memberid") if c == "memberid" else F.col(c)
+            kept_members = self._kept.select(F.col("_old_m").alias("_k")).distinct()
+            rows = self._member_table.join(kept_members, F.col("old_key") == F.col("_k"), "left_semi")
+            masked = _mask(rows, MEMBER_MASKS, "old_key", self._seed, self._words, self._as_of)
+            self._members = masked.select(*[F.col("new_key").alias("memberid") if c == "memberid" else F.col(c)
                                             for c in MEMBER_OUTPUT])
         return self._members
 
@@ -111,12 +116,8 @@ class MaskedSubset:
     def providers(self) -> DataFrame:
         """Providers named by a draw, masked, under their new keys."""
         if self._providers_out is None:
-            rows = _one_row_per_key(
-                self._providers.join(self._px, F.col("providerid") == F.col("_old_p"), "left_semi"),
-                "providerid", ("record_id",))
-            masked = _mask(rows.join(self._px, F.col("providerid") == F.col("_old_p")), PROVIDER_MASKS, "_old_p",
-                           self._seed, self._words, self._as_of)
-            self._providers_out = masked.select(*[F.col("_new_p").alias("providerid") if c == "providerid"
+            masked = _mask(self._provider_table, PROVIDER_MASKS, "old_key", self._seed, self._words, self._as_of)
+            self._providers_out = masked.select(*[F.col("new_key").alias("providerid") if c == "providerid"
                                                   else F.col(c) for c in PROVIDER_OUTPUT])
         return self._providers_out
 
