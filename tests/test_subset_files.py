@@ -39,6 +39,18 @@ def test_run_from_files(spark, data_dir, scratch_dir):
     assert prov.count() == counts["providers_out"]
     assert claims.join(mem, "memberid", "left_anti").count() == 0
     assert read(f"{out}/rejects").count() == counts["members_rejected"]
+    # The command line runs the same job with the same result.
+    import contextlib
+    import io
+    import json
+
+    from starcut.__main__ import main
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        main(["masked-subset", "--members", f"{scratch_dir}/members", "--layout", f"{scratch_dir}/layout.csv",
+              "--claims", f"{scratch_dir}/claim_records.csv", "--providers", f"{scratch_dir}/provider_records.csv",
+              "--words", f"{folder}/word_lists.parquet", "--output", f"{scratch_dir}/out2", "--seed", "42"])
+    assert json.loads(buf.getvalue().strip().splitlines()[-1]) == counts
     xw = spark.read.parquet(f"{out}/crosswalks/memberid")
     assert xw.join(mem.select("memberid").withColumnRenamed("memberid", "new_key"), "new_key", "left_semi").count() \
         == counts["members_out"]
