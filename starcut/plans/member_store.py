@@ -196,7 +196,7 @@ def bulk_load_keyed_table(table: KeyedParquetTable, lines: DataFrame, load_time:
     load time, which also leads the version, so a rerun rewrites the same
     values.  Returns the numbers of lines taken and skipped.
     """
-    ts = F.lit(load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
+    ts = F.lit(load_time or dt.datetime.now(dt.timezone.utc)).cast("timestamp")
     fields = positional_fields(lines).withColumn("written_at", ts)
     version = F.struct(ts.alias("ts"), F.col("file_name").alias("file"), F.col("line_no").alias("line"))
     table.upsert(fields.withColumn("_v", version), F.col("_v"))
