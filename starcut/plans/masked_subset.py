@@ -17,7 +17,7 @@ are outputs of their own, to be stored apart from the masked tables.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starcut.operators import validation as V
@@ -29,7 +29,7 @@ from starcut.operators.masking import WordLists, add_fake_columns
 from starcut.operators.sampling import sample_with_replacement
 from starcut.operators.subset import distinct_keys
 from starcut.plans import DEFAULT_SEED
-from starcut.session import materialize, materialize_counted
+from starcut.session import materialize_counted
 from starcut.sources.files import read_header_csv, read_lines, write_csv, write_rejects
 from starcut.sources.tables import read_table
 
@@ -58,12 +58,21 @@ class MaskedSubset:
         self._seed, self._as_of = seed, as_of
         self.source_claims = claims.select(*CLAIM_COLUMNS)
         self._providers = providers
-        valid = V.valid_rows(flagged, layout)
-        self._valid = valid
+        # Input row counts are observed while the inputs are read for the writes below,
+        # so the report needs no extra pass over the sources.
+        obs_claims, obs_members, obs_providers = (Observation("subset_claims"), Observation("subset_members"),
+                                                  Observation("subset_providers"))
+        n = F.count(F.lit(1))
+        claims_seen = self.source_claims.observe(obs_claims, n.alias("rows"))
+        flagged_seen = flagged.observe(obs_members, n.alias("rows"), F.count(F.col("invalidData")).alias("rejected"))
+        providers_seen = providers.observe(obs_providers, n.alias("rows"))
+        valid = V.valid_rows(flagged_seen, layout)
+        self._valid = V.valid_rows(flagged, layout)
         # Every later step reads the draws: write them once (a few percent of the claims).
-        self._draws = materialize(sample_with_replacement(self.source_claims, percent / 100.0, seed), "subset_draws")
+        self._draws, sampled = materialize_counted(
+            sample_with_replacement(claims_seen, percent / 100.0, seed), "subset_draws")
 
-        self.source_member_keys = distinct_keys(valid, "memberid", "old_key")
+        self.source_member_keys = distinct_keys(self._valid, "memberid", "old_key")
         self.source_provider_keys = distinct_keys(providers, "providerid", "old_key")
         # One source row per resolved key (any of its rows), carried with its new key so the
         # outputs need no second pass over the sources.
@@ -71,8 +80,8 @@ class MaskedSubset:
             valid.join(distinct_keys(self._draws, "memberid", "_dk"), F.col("memberid") == F.col("_dk"), "left_semi"),
             "memberid", ("record_id", "gender")).withColumnRenamed("memberid", "old_key")
         provider_rows = _one_row_per_key(
-            providers.join(distinct_keys(self._draws, "providerid", "_dk"), F.col("providerid") == F.col("_dk"),
-                           "left_semi"), "providerid", ("record_id",)).withColumnRenamed("providerid", "old_key")
+            providers_seen.join(distinct_keys(self._draws, "providerid", "_dk"), F.col("providerid") == F.col("_dk"),
+                                "left_semi"), "providerid", ("record_id",)).withColumnRenamed("providerid", "old_key")
         # Written once, apart from the output, and counted while written.
         self._member_table, m_rows = materialize_counted(
             with_new_key(dense_hash_rank(member_rows, "old_key", seed, "memberid"), "rank", seed, "memberid"),
@@ -80,6 +89,11 @@ class MaskedSubset:
         self._provider_table, p_rows = materialize_counted(
             with_new_key(dense_hash_rank(provider_rows, "old_key", seed, "providerid"), "rank", seed, "providerid"),
             "crosswalk_providerid")
+        self._input_counts = {
+            "members_in": int(obs_members.get["rows"]), "members_rejected": int(obs_members.get["rejected"]),
+            "providers_in": int(obs_providers.get["rows"]), "claims_in": int(obs_claims.get["rows"]),
+            "claims_sampled": sampled,
+        }
         self.member_crosswalk = self._member_table.select("old_key", "new_key")
         self.provider_crosswalk = self._provider_table.select("old_key", "new_key")
         self._mx = self.member_crosswalk.select(F.col("old_key").alias("_old_m"), F.col("new_key").alias("_new_m"))
@@ -127,9 +141,19 @@ class MaskedSubset:
 
     @property
     def report(self) -> DataFrame:
+        """Row counts per stage: input counts observed during the run, output counts aggregated."""
         if self._report is None:
-            self._report = subset_report(self._flagged, self._providers, self.source_claims, self._draws,
-                                         self.claims, self.members, self.providers)
+            counts = self._input_counts
+            inputs = self.claims.sparkSession.createDataFrame(
+                [(k, counts[k]) for k in ("members_in", "members_rejected", "providers_in", "claims_in",
+                                          "claims_sampled")], "stage string, rows bigint")
+            n = F.count(F.lit(1))
+            self._report = (
+                inputs.unionByName(_stage_rows(self.claims, {"claims_dropped": F.lit(counts["claims_sampled"]) - n,
+                                                             "claims_out": n}))
+                .unionByName(_stage_rows(self.members, {"members_out": n}))
+                .unionByName(_stage_rows(self.providers, {"providers_out": n}))
+            )
         return self._report
 
 
@@ -159,26 +183,6 @@ def _stage_rows(df: DataFrame, stages: dict[str, Column]) -> DataFrame:
     ])).alias("_s")).select("_s.*")
 
 
-def subset_report(flagged: DataFrame, providers: DataFrame, claims: DataFrame, draws: DataFrame,
-                  out_claims: DataFrame, out_members: DataFrame, out_providers: DataFrame) -> DataFrame:
-    """Row counts per stage, as ``stage, rows`` (one small aggregate per input)."""
-    n = F.count(F.lit(1))
-    out_count = out_claims.agg(n).scalar()
-    parts = [
-        _stage_rows(flagged, {"members_in": n, "members_rejected": F.count(F.col("invalidData"))}),
-        _stage_rows(providers, {"providers_in": n}),
-        _stage_rows(claims, {"claims_in": n}),
-        _stage_rows(draws, {"claims_sampled": n, "claims_dropped": n - out_count}),
-        _stage_rows(out_claims, {"claims_out": n}),
-        _stage_rows(out_members, {"members_out": n}),
-        _stage_rows(out_providers, {"providers_out": n}),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def integrity_check(run: MaskedSubset) -> DataFrame:
     """Violation counts of a masked subset: unresolved keys, duplicate keys,
     leaked source keys, members without claims (all expected 0) and providers

@@ -110,3 +110,13 @@ def test_hot_key_path_gives_the_same_subset(spark, data_dir, run, monkeypatch):
     split = MS.masked_subset_from_tables(spark, f"{data_dir}/sf0.01", seed=42, percent=5.0)
     assert Counter(split.claims.collect()) == Counter(run.claims.collect())
     assert Counter(split.members.collect()) == Counter(run.members.collect())
+
+
+def test_report_input_counts_equal_direct_counts(spark, data_dir, run):
+    from starcut.plans.member_files import member_data_lines, member_file_rejects
+    folder = f"{data_dir}/sf0.01"
+    rep = {r["stage"]: r["rows"] for r in run.report.collect()}
+    assert rep["members_in"] == member_data_lines(spark, folder).count()
+    assert rep["members_rejected"] == member_file_rejects(spark, folder).count()
+    assert rep["providers_in"] == C.providers(spark, folder).count()
+    assert rep["claims_in"] == C.claims(spark, folder).count()
