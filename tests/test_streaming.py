@@ -59,3 +59,22 @@ def test_tap_prints_first_rows(spark, data_dir, scratch_dir):
                    f"{scratch_dir}/tap", f"{scratch_dir}/ckpt", show_rows=5, available_now=True,
                    printer=printed.append)
     assert 0 < len(printed) <= 5 and all("----" in p for p in printed)
+
+
+def test_dedup_across_batches_and_restart(spark, data_dir, scratch_dir):
+    folder = f"{data_dir}/sf0.01"
+    # Rows are in arrival order: late messages are at most hours behind, within the dedup delay.
+    table = pq.read_table(f"{folder}/member_messages.parquet")
+    incoming = f"{scratch_dir}/incoming"
+    names = _write_parts(table.slice(0, table.num_rows * 2 // 3), incoming, 2)
+    out, ckpt = f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    J.stream_to_parquet(J.dedup_messages(J.file_messages(spark, incoming, max_files_per_trigger=1)), out, ckpt,
+                        available_now=True)
+    pq.write_table(table.slice(table.num_rows * 2 // 3), f"{incoming}/part9.parquet")
+    J.stream_to_parquet(J.dedup_messages(J.file_messages(spark, incoming, max_files_per_trigger=1)), out, ckpt,
+                        available_now=True)
+    assert len(names) == 2
+    got = rows_of(spark.read.parquet(out).select("topic", "kafka_partition", "kafka_offset", "msg_key", "msg_value",
+                                                 "msg_ts"))
+    _, expected = duckdb_rows(folder, reference_sql("stream_dedup_messages"))
+    assert got == expected
