@@ -103,6 +103,12 @@ def top_members_by_claims(spark: SparkSession, folder: str, k: int = 10) -> Data
     return top_keys(claims(spark, folder), "memberid", k, count_name="claims")
 
 
+def top_providers_by_claims(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Providers with the most claims and their share of all claims: the
+    provider-side hot keys, checked before subsetting."""
+    return top_keys(claims(spark, folder), "providerid", k, count_name="claims")
+
+
 def approx_key_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct member and provider keys of the claims."""
     return approx_cardinality(claims(spark, folder), ["memberid", "providerid"])
