@@ -6,13 +6,16 @@ schema whose joins still work.
 3. The distinct member and provider keys of the draws are resolved against
    the valid members and the providers (pre-aggregated, so a hot member costs
    nothing extra), and each resolved key gets a new ISBN-13-shaped key.
-4. Draws are rewritten through the two crosswalks; hot keys are joined apart.
-   Draws whose keys do not resolve (NULL, unknown, rejected) are dropped.
+4. Draws are rewritten through the two crosswalks: a crosswalk counted small
+   while it was written is broadcast whole, a large one is joined with the hot
+   keys apart.  Draws whose keys do not resolve (NULL, unknown, rejected) are
+   dropped.
 5. Members with a kept claim and providers named by a draw are masked: every
    personal field is a fake value keyed on ``(seed, column, old key)``.
 
 record_id, claimid, pos and gender keep their source values.  The crosswalks
-are outputs of their own, to be stored apart from the masked tables.
+are outputs of their own, to be stored apart from the masked tables.  The
+report's claim count is observed while the claims are read, not re-scanned.
 """
 
 from __future__ import annotations
@@ -40,8 +43,6 @@ PROVIDER_OUTPUT = ("record_id", "providerid", "address1", "city", "state", "zip"
 MEMBER_MASKS = (("firstname", "firstname"), ("lastname", "lastname"), ("dob", "dob"), ("hicn", "hicn"),
                 ("address1", "address"), ("city", "city"), ("state", "state"), ("zip", "zip"), ("phone", "phone"))
 PROVIDER_MASKS = (("address1", "address"), ("city", "city"), ("state", "state"), ("zip", "zip"), ("phone", "phone"))
-REPORT_STAGES = ("members_in", "members_rejected", "providers_in", "claims_in", "claims_sampled", "claims_dropped",
-                 "claims_out", "members_out", "providers_out")
 
 
 class MaskedSubset:
@@ -58,16 +59,12 @@ class MaskedSubset:
         self._seed, self._as_of = seed, as_of
         self.source_claims = claims.select(*CLAIM_COLUMNS)
         self._providers = providers
-        # Input row counts are observed while the inputs are read for the writes below,
-        # so the report needs no extra pass over the sources.
-        obs_claims, obs_members, obs_providers = (Observation("subset_claims"), Observation("subset_members"),
-                                                  Observation("subset_providers"))
-        n = F.count(F.lit(1))
-        claims_seen = self.source_claims.observe(obs_claims, n.alias("rows"))
-        flagged_seen = flagged.observe(obs_members, n.alias("rows"), F.count(F.col("invalidData")).alias("rejected"))
-        providers_seen = providers.observe(obs_providers, n.alias("rows"))
-        valid = V.valid_rows(flagged_seen, layout)
-        self._valid = V.valid_rows(flagged, layout)
+        # The claim count is observed while the claims are read for the draws (every row is
+        # read there), so the report needs no second pass over the largest input.
+        obs_claims = Observation("subset_claims")
+        claims_seen = self.source_claims.observe(obs_claims, F.count(F.lit(1)).alias("rows"))
+        valid = V.valid_rows(flagged, layout)
+        self._valid = valid
         # Every later step reads the draws: write them once (a few percent of the claims).
         self._draws, sampled = materialize_counted(
             sample_with_replacement(claims_seen, percent / 100.0, seed), "subset_draws")
@@ -80,8 +77,8 @@ class MaskedSubset:
             valid.join(distinct_keys(self._draws, "memberid", "_dk"), F.col("memberid") == F.col("_dk"), "left_semi"),
             "memberid", ("record_id", "gender")).withColumnRenamed("memberid", "old_key")
         provider_rows = _one_row_per_key(
-            providers_seen.join(distinct_keys(self._draws, "providerid", "_dk"), F.col("providerid") == F.col("_dk"),
-                                "left_semi"), "providerid", ("record_id",)).withColumnRenamed("providerid", "old_key")
+            providers.join(distinct_keys(self._draws, "providerid", "_dk"), F.col("providerid") == F.col("_dk"),
+                           "left_semi"), "providerid", ("record_id",)).withColumnRenamed("providerid", "old_key")
         # Written once, apart from the output, and counted while written.
         self._member_table, m_rows = materialize_counted(
             with_new_key(dense_hash_rank(member_rows, "old_key", seed, "memberid"), "rank", seed, "memberid"),
@@ -89,11 +86,7 @@ class MaskedSubset:
         self._provider_table, p_rows = materialize_counted(
             with_new_key(dense_hash_rank(provider_rows, "old_key", seed, "providerid"), "rank", seed, "providerid"),
             "crosswalk_providerid")
-        self._input_counts = {
-            "members_in": int(obs_members.get["rows"]), "members_rejected": int(obs_members.get["rejected"]),
-            "providers_in": int(obs_providers.get["rows"]), "claims_in": int(obs_claims.get["rows"]),
-            "claims_sampled": sampled,
-        }
+        self._input_counts = {"claims_in": int(obs_claims.get["rows"]), "claims_sampled": sampled}
         self.member_crosswalk = self._member_table.select("old_key", "new_key")
         self.provider_crosswalk = self._provider_table.select("old_key", "new_key")
         self._mx = self.member_crosswalk.select(F.col("old_key").alias("_old_m"), F.col("new_key").alias("_new_m"))
@@ -141,16 +134,19 @@ class MaskedSubset:
 
     @property
     def report(self) -> DataFrame:
-        """Row counts per stage: input counts observed during the run, output counts aggregated."""
+        """Row counts per stage: the claim counts were observed during the run; member
+        lines and providers are counted with one aggregate each, outputs likewise."""
         if self._report is None:
             counts = self._input_counts
-            inputs = self.claims.sparkSession.createDataFrame(
-                [(k, counts[k]) for k in ("members_in", "members_rejected", "providers_in", "claims_in",
-                                          "claims_sampled")], "stage string, rows bigint")
+            observed = self.claims.sparkSession.createDataFrame(
+                [(k, counts[k]) for k in ("claims_in", "claims_sampled")], "stage string, rows bigint")
             n = F.count(F.lit(1))
             self._report = (
-                inputs.unionByName(_stage_rows(self.claims, {"claims_dropped": F.lit(counts["claims_sampled"]) - n,
-                                                             "claims_out": n}))
+                _stage_rows(self._flagged, {"members_in": n, "members_rejected": F.count(F.col("invalidData"))})
+                .unionByName(_stage_rows(self._providers, {"providers_in": n}))
+                .unionByName(observed)
+                .unionByName(_stage_rows(self.claims, {"claims_dropped": F.lit(counts["claims_sampled"]) - n,
+                                                       "claims_out": n}))
                 .unionByName(_stage_rows(self.members, {"members_out": n}))
                 .unionByName(_stage_rows(self.providers, {"providers_out": n}))
             )

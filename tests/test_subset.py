@@ -120,3 +120,10 @@ def test_report_input_counts_equal_direct_counts(spark, data_dir, run):
     assert rep["members_rejected"] == member_file_rejects(spark, folder).count()
     assert rep["providers_in"] == C.providers(spark, folder).count()
     assert rep["claims_in"] == C.claims(spark, folder).count()
+
+
+def test_empty_sample_gives_empty_outputs(spark, data_dir):
+    empty = MS.masked_subset_from_tables(spark, f"{data_dir}/sf0.001", seed=42, percent=0.0)
+    assert empty.claims.count() == 0 and empty.members.count() == 0 and empty.providers.count() == 0
+    rep = {r["stage"]: r["rows"] for r in empty.report.collect()}
+    assert rep["claims_sampled"] == rep["claims_out"] == rep["claims_dropped"] == 0 and rep["claims_in"] > 0
