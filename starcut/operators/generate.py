@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcut.functions.hashing import keyed_hash, pick
+from starcut.functions.hashing import pick
 from starcut.functions.keys import base36, permute
 from starcut.operators.keys import dense_hash_rank
 from starcut.operators.masking import WordLists, add_fake_columns, fake_phone
+from starcut.session import materialize_counted
 
 MEMBER_ID_SPACE = 36**12
 PROVIDER_ID_SPACE = 10**10
@@ -72,18 +73,11 @@ def generate_providers(spark: SparkSession, n: int, seed: int, words: WordLists,
     )
 
 
-def _indexed_parents(keys: DataFrame, key: str, seed: int, purpose: str):
-    """Distinct non-null parent keys numbered densely, and their count as a scalar subquery."""
+def _indexed_parents(keys: DataFrame, key: str, seed: int, purpose: str) -> tuple[DataFrame, int]:
+    """Distinct non-null parent keys numbered densely, written once to the shared
+    checkpoint folder (the index is joined to every claim) and counted while written."""
     parents = keys.select(F.col(key).alias("_pkey")).where(F.col("_pkey").isNotNull()).distinct()
-    ranked = dense_hash_rank(parents, "_pkey", seed, purpose)
-    count = parents.agg(F.count(F.lit(1)).alias("_n")).scalar()
-    return ranked, count
-
-
-def _uniform(seed: int, purpose: str, count, rid):
-    """A uniform position in ``[0, count)``; an empty parent table fails the job."""
-    checked = F.when(count > 0, count).otherwise(F.raise_error(F.lit("claims need at least one parent row")))
-    return F.pmod(keyed_hash(seed, purpose, rid), checked)
+    return materialize_counted(dense_hash_rank(parents, "_pkey", seed, purpose), f"parents_{purpose}")
 
 
 def generate_claims(spark: SparkSession, n: int, seed: int, members: DataFrame, providers: DataFrame,
@@ -92,16 +86,17 @@ def generate_claims(spark: SparkSession, n: int, seed: int, members: DataFrame,
     """``n`` claims whose member and provider are drawn uniformly and
     independently from the distinct parent keys; claimids distinct.
 
-    The parent counts are scalar subqueries of the same job, so nothing is
-    brought to the driver.
+    The parent indexes are written once and counted while written.
     """
     m_index, m_count = _indexed_parents(members, member_key, seed, "gen.members")
     p_index, p_count = _indexed_parents(providers, provider_key, seed, "gen.providers")
+    if m_count == 0 or p_count == 0:
+        raise ValueError("claims need at least one member and one provider")
     rid = F.col("_rid")
     claims = _records(spark, n, partitions).select(
         "_rid",
-        _uniform(seed, "gen.claim.member", m_count, rid).alias("_mpos"),
-        _uniform(seed, "gen.claim.provider", p_count, rid).alias("_ppos"),
+        pick(seed, "gen.claim.member", m_count, rid).alias("_mpos"),
+        pick(seed, "gen.claim.provider", p_count, rid).alias("_ppos"),
     )
     # Draws are uniform, so these equi-joins on the drawn position carry no hot key.
     claims = claims.join(m_index.select(F.col("rank").alias("_mpos"), F.col("_pkey").alias(member_key)), "_mpos")

@@ -17,6 +17,7 @@ from starcut.operators.masking import WordLists, add_fake_columns
 from starcut.operators.sampling import sample_bernoulli
 from starcut.plans import DEFAULT_SEED
 from starcut.plans.member_files import member_file_load
+from starcut.session import materialize
 from starcut.sources.files import write_csv
 from starcut.sources.tables import read_table
 
@@ -35,7 +36,8 @@ def build_masked_cohort(members: DataFrame, words: WordLists, seed: int = DEFAUL
     born = to_loose_date(F.col("dob"))
     eligible = members.where(F.col("dob").isNotNull() & F.col("hicn").isNotNull()) \
         .withColumn("_born", born).where(F.year("_born") > born_after)
-    kept = sample_bernoulli(eligible, fraction, seed, key=list(key), purpose="cohort")
+    # The sample (one row in a hundred) feeds both the key crosswalk and the output: write it once.
+    kept = materialize(sample_bernoulli(eligible, fraction, seed, key=list(key), purpose="cohort"), "cohort_sample")
     xwalk = surrogate_keys(kept, "memberid", seed, purpose="cohort.memberid").select(
         F.col("old_key").alias("_old"), F.col("new_key").alias("memberid_new"))
     with_key = kept.join(xwalk, F.col("memberid") == F.col("_old"), "left").drop("_old")

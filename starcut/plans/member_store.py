@@ -17,7 +17,7 @@ from starcut.operators.lines import MEMBER_RECORD_FIELDS, positional_fields
 from starcut.operators.profiling import compare_records, latest_per_key
 from starcut.plans import DEFAULT_SEED
 from starcut.plans.member_files import member_data_lines, member_file_load
-from starcut.session import HadoopFS
+from starcut.session import HadoopFS, materialize
 from starcut.sources.keyed import VERSION_COL, KeyedParquetTable, merge_newest, newest_per_key
 from starcut.sources.tables import read_table
 
@@ -133,7 +133,10 @@ def member_store_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def crosswalk_update(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The member crosswalk of the keyed table extended with the new member keys of the claims."""
-    existing = surrogate_keys(member_store(spark, folder), "memberid", seed, purpose="memberid")
+    # The existing crosswalk is read three times (kept rows, anti join, highest rank): write it once,
+    # as a stored crosswalk would be.
+    existing = materialize(surrogate_keys(member_store(spark, folder), "memberid", seed, purpose="memberid"),
+                           "crosswalk_existing")
     return extend_crosswalk(existing, read_table(spark, folder, "claim_records"), "memberid", seed,
                             purpose="memberid")
 
