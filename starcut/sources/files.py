@@ -13,9 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def read_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, line_sep: str | None = "\n") -> DataFrame:
     """One row per line of the text files at ``path``: ``file_name``
-    (base name), ``line_no`` (1-based within the file) and ``value``."""
+    (base name), ``line_no`` (1-based within the file) and ``value``.
+
+    Lines end at ``line_sep`` only (default ``\n``), so a carriage return
+    stays part of its line, as it was sent; ``None`` uses Spark's default
+    (``\r``, ``\r\n`` or ``\n``).
+    """
     reader = spark.read.option("lineSep", line_sep) if line_sep else spark.read
     raw = reader.text(path).select(
         "value",

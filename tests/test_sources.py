@@ -85,3 +85,10 @@ def test_bulk_load_into_keyed_table_and_rerun(spark, data_dir, scratch_dir):
     bulk_load_keyed_table(table, lines, t1 + dt.timedelta(hours=1))
     second = {r["memberid"]: r for r in table.read().collect()}
     assert {k: strip(v) for k, v in second.items()} == {k: strip(v) for k, v in first.items()}
+
+
+def test_read_lines_keeps_carriage_returns(spark, scratch_dir):
+    with open(f"{scratch_dir}/crlf.txt", "w", newline="") as fh:
+        fh.write("a,b\r\nc\rd\n\ne\n")
+    got = [(r["line_no"], r["value"]) for r in read_lines(spark, f"{scratch_dir}/crlf.txt").orderBy("line_no").collect()]
+    assert got == [(1, "a,b\r"), (2, "c\rd"), (3, ""), (4, "e")]

@@ -14,7 +14,7 @@ def test_run_from_files(spark, data_dir, scratch_dir):
     folder = f"{data_dir}/sf0.001"
     members = defaultdict(list)
     for r in pq.read_table(f"{folder}/member_lines.parquet").to_pylist():
-        members[r["file_name"]].append((r["line_no"], r["value"].rstrip("\r")))
+        members[r["file_name"]].append((r["line_no"], r["value"]))
     os.makedirs(f"{scratch_dir}/members")
     for name, lines in members.items():
         with open(f"{scratch_dir}/members/{name}", "w") as fh:
@@ -38,7 +38,11 @@ def test_run_from_files(spark, data_dir, scratch_dir):
     assert claims.count() == counts["claims_out"] and mem.count() == counts["members_out"]
     assert prov.count() == counts["providers_out"]
     assert claims.join(mem, "memberid", "left_anti").count() == 0
-    assert read(f"{out}/rejects").count() == counts["members_rejected"]
+    # Raw reject lines may hold carriage returns inside quoted fields.
+    rejects = spark.read.option("header", True).option("multiLine", True).csv(f"{out}/rejects")
+    assert rejects.count() == counts["members_rejected"]
+    from starcut.plans.member_files import member_file_rejects
+    assert counts["members_rejected"] == member_file_rejects(spark, folder).count()
     # The command line runs the same job with the same result.
     import contextlib
     import io
