@@ -75,11 +75,15 @@ def merge_newest(current: DataFrame, updates: DataFrame, key: str, columns: Sequ
 class KeyedParquetTable:
     """A keyed table on files with atomic, replay-safe upserts (see module doc)."""
 
-    def __init__(self, spark: SparkSession, root: str, key: str, num_buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, key: str, num_buckets: int = DEFAULT_BUCKETS,
+                 files_per_bucket: int = 1):
+        """``num_buckets`` sets how much an upsert rewrites (a bucket is the unit);
+        ``files_per_bucket`` spreads the write of one bucket over that many tasks."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
         self.num_buckets = num_buckets
+        self.files_per_bucket = files_per_bucket
         self.fs = HadoopFS(spark, self.root)
 
     # -- manifests -------------------------------------------------------
@@ -121,7 +125,8 @@ class KeyedParquetTable:
 
     def _write(self, df: DataFrame) -> str:
         name = f"data-{uuid.uuid4().hex}"
-        (df.withColumn(BUCKET_COL, self._bucket()).repartition(BUCKET_COL)
+        spread = F.pmod(F.xxhash64(F.col(self.key), F.lit("file")), F.lit(self.files_per_bucket))
+        (df.withColumn(BUCKET_COL, self._bucket()).repartition(BUCKET_COL, spread)
          .write.mode("errorifexists").partitionBy(BUCKET_COL).parquet(f"{self.root}/{name}"))
         return name
 

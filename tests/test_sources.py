@@ -37,7 +37,7 @@ def test_csv_round_trip_keeps_odd_values(spark, scratch_dir):
 
 
 def test_keyed_table_upsert_and_replay(spark, scratch_dir):
-    table = KeyedParquetTable(spark, f"{scratch_dir}/kt", "k", num_buckets=4)
+    table = KeyedParquetTable(spark, f"{scratch_dir}/kt", "k", num_buckets=4, files_per_bucket=3)
     start = spark.createDataFrame([("a", "1"), ("b", "2"), ("c", "3")], "k string, v string")
     table.create(start, "bigint")
     upd = spark.createDataFrame([("a", "10", 5), ("a", "11", 7), ("d", "4", 1), ("b", "20", 2)],
