@@ -23,23 +23,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+        try:
+            jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+            root = jdir.get() if jdir.isDefined() else None
+        except Exception:  # sessions without a local SparkContext name it in the conf only
+            root = None
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Register the shared folder with the SparkContext so that
-    ``DataFrame.checkpoint()`` writes there (reliable, unlike a local checkpoint)."""
-    root = checkpoint_root(spark)
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if not jdir.isDefined():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def materialize(df: DataFrame, purpose: str = "materialized") -> DataFrame:
     """Write ``df`` as Parquet to a new folder under the shared checkpoint
     folder and read it back, cutting the lineage.
