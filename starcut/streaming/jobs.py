@@ -89,9 +89,13 @@ def tap_messages(stream: DataFrame, path: str, checkpoint: str, show_rows: int =
     lines = stream.select("kafka_partition", "kafka_offset", tap_line().alias("line"))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-        for row in batch.select("line").take(show_rows):
-            printer(row["line"])
+        batch = batch.persist()  # written and printed: read the source once
+        try:
+            batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+            for row in batch.select("line").take(show_rows):
+                printer(row["line"])
+        finally:
+            batch.unpersist()
 
     writer = lines.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return _run(writer, trigger, available_now)
@@ -108,9 +112,13 @@ def append_parsed_members(stream: DataFrame, path: str, checkpoint: str, trigger
     records = parsed.select(*MEMBER_RECORD_FIELDS)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        batch = batch.persist()  # checked for rows, then written: read the source once
+        try:
+            if batch.isEmpty():
+                return
+            batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     writer = records.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return _run(writer, trigger, available_now)
