@@ -137,3 +137,11 @@ def test_positional_keeps_values(spark):
     assert set(rows) == {2, 4}
     assert rows[2]["phone"] == "555-0100\r" and rows[2]["address2"] == ""
     assert rows[4]["record_id"] == " 1" and rows[4]["phone"] == ""
+
+
+def test_check_types_job_strict_mode_fails(spark, data_dir):
+    from starcut.plans.member_files import check_types
+    folder = f"{data_dir}/sf0.001"
+    assert check_types(spark, folder).count() > 0
+    with pytest.raises(Exception, match="type violation: field (record_id|dob)"):
+        check_types(spark, folder, strict=True).collect()
