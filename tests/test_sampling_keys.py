@@ -93,3 +93,14 @@ def test_crosswalk_update_keeps_existing_and_adds_distinct(spark, data_dir):
     assert all(_isbn_ok(r["new_key"]) for r in rows)
     twice = extend_crosswalk(updated.select("old_key", "new_key"), claims, "memberid", 42, purpose="memberid")
     assert twice.where("is_new").count() == 0
+
+
+def test_approx_key_cardinality_within_five_percent(spark, data_dir):
+    from starcut.plans.claims import approx_key_cardinality
+    for scale in ("sf0.01", "odd"):
+        folder = f"{data_dir}/{scale}"
+        claims = spark.read.parquet(f"{folder}/claim_records.parquet")
+        got = {r["key_name"]: r["approx_distinct"] for r in approx_key_cardinality(spark, folder).collect()}
+        for key in ("memberid", "providerid"):
+            exact = claims.where(F.col(key).isNotNull()).select(key).distinct().count()
+            assert abs(got[key] - exact) <= 0.05 * exact, (scale, key, got[key], exact)
