@@ -113,8 +113,9 @@ def test_dictionary_picks_positions_uniformly(spark, words):
 
 def test_every_name_can_be_drawn(spark, words):
     df = spark.range(60000).select(F.col("id").cast("string").alias("k"))
-    drawn = {r[0] for r in M.add_fake_columns(df, {"ln": "lastname"}, "k", 1, words).select("ln").collect()}
-    assert drawn == set(words.inline("last_names"))
+    picked = M.add_fake_columns(df, {"ln": "lastname", "fn": "firstname"}, "k", 1, words).collect()
+    assert {r["ln"] for r in picked} == set(words.inline("last_names"))
+    assert {r["fn"] for r in picked} == set(words.inline("first_names"))
 
 
 def test_sql_function_gives_the_same_values(spark, folder, words):
