@@ -24,6 +24,9 @@ def test_members_pass_the_layout_after_a_csv_round_trip(spark, data_dir, words,
     assert len({r["memberid"] for r in rows}) == 3000
     assert all(re.fullmatch(r"[A-Z0-9]{12}", r["memberid"]) and re.fullmatch(r"[A-Z0-9]{12}", r["hicn"]) for r in rows)
     assert all("," not in v for r in rows for v in r if v)
+    import datetime as dt
+    assert all(dt.date.fromisoformat(r["dob"]).isoformat() == r["dob"] for r in rows)
+    assert {r["gender"] for r in rows} == {"F", "M"}
     write_csv(members, f"{scratch_dir}/members")
     lines = read_lines(spark, f"{scratch_dir}/members/*.csv")
     layout = load_layout(spark.read.parquet(f"{data_dir}/sf0.01/layout_lines.parquet"), "member")
