@@ -131,3 +131,8 @@ def test_sql_function_gives_the_same_values(spark, folder, words):
     assert via_sql == via_df
     with pytest.raises(Exception, match="unknown mask kind"):
         spark.sql("SELECT fake_value('nickname', memberid) FROM store_for_sql_masking").collect()
+
+
+def test_phone_job_digits_only(spark, folder):
+    rows = S.mask_phone(spark, folder, seed=8, digits_only=True).collect()
+    assert rows and all(re.fullmatch(r"\d{10,15}", r["phone"]) for r in rows)
