@@ -21,16 +21,17 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starcut.llm.arrow_text import find_words, hash_ranges, hash_windows, mix, text_blocks, text_bytes
 from starcut.llm.components import connected_components
-from starcut.session import materialize
+from starcut.llm.row_filter import MOST_SENT_IDS, rows_with_ids
+from starcut.session import materialize, materialize_counted
 
 #: Sizes in one band lie at most this factor apart (but at least 100 / percent).
 BAND_GROWTH = 1.5
@@ -38,7 +39,10 @@ BAND_GROWTH = 1.5
 #: of them left by each further shingle in it.
 CROWD, SHARED = 1000.0, 0.1
 
-_PROFILE = ("doc_id long, n_shingles long, node long, p0 long, p1 long, p2 long, p3 long, keys array<long>")
+#: Parity bits of a set, as columns of 64.
+PARITY = tuple(f"p{k}" for k in range(16))
+#: Places on which shingles are counted, to tell long texts apart before their sets are compared.
+COUNTS = 1021
 
 
 @dataclass(frozen=True)
@@ -110,9 +114,10 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 
 def _parity(shingles: np.ndarray) -> np.ndarray:
-    """256 bits: whether an odd number of shingles falls on each.  Two sets
+    """1024 bits: whether an odd number of shingles falls on each.  Two sets
     differ in at least as many shingles as these bits do."""
-    odd = np.bincount((shingles & np.uint64(255)).astype(np.int64), minlength=256).astype(np.uint8) & 1
+    bits = 64 * len(PARITY)
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits).astype(np.uint8) & 1
     return np.packbits(odd).view(np.int64)
 
 
@@ -121,51 +126,58 @@ def _node(shingles: np.ndarray) -> int:
     return int(mix(np.array([shingles.sum(dtype=np.uint64) + np.uint64(len(shingles))])).view(np.int64)[0])
 
 
-def _profile(width: int, percent: int):
-    """Arrow function: each document's set, summed up.  A task lists the keys of
+def _profile(width: int):
+    """Arrow function: each document's set, summed up."""
+
+    def run(batches):
+        for rows, texts in text_blocks(batches):
+            found = [(len(x), _node(x), *_parity(x)) for x in shingle_sets(texts, width)]
+            yield pa.RecordBatch.from_arrays(
+                [rows.column(0), *(pa.array(c, pa.int64()) for c in zip(*found, strict=True))], names=["doc_id", "n_shingles", "node", *PARITY])
+
+    return run
+
+
+def _keys(width: int, percent: int):
+    """Arrow function: a row for each index key of each set.  A task lists the keys of
     equal sets once, so that many copies do not flood the index."""
 
     def run(batches):
         seen: set[int] = set()
-        for rows, texts in text_blocks(batches):
-            size, node, parity, keys, ends = [], [], [], [], [0]
+        for _, texts in text_blocks(batches):
+            nodes, keys = [], [np.zeros(0, np.uint64)]
             for shingles in shingle_sets(texts, width):
-                total = _node(shingles)
-                size.append(len(shingles))
-                node.append(total)
-                parity.append(_parity(shingles))
-                if len(shingles) and total not in seen:
-                    seen.add(total)
-                    keys.append(index_keys(shingles, percent).view(np.int64))
-                    ends.append(ends[-1] + len(keys[-1]))
-                else:
-                    ends.append(ends[-1])
-            parity = np.array(parity).reshape(-1, 4)
-            flat = np.concatenate(keys) if keys else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [rows.column(0), pa.array(size, pa.int64()), pa.array(node, pa.int64()),
-                 *(pa.array(np.ascontiguousarray(parity[:, k])) for k in range(4)),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))],
-                names=["doc_id", "n_shingles", "node", "p0", "p1", "p2", "p3", "keys"])
+                node = _node(shingles)
+                if len(shingles) and node not in seen:
+                    seen.add(node)
+                    keys.append(index_keys(shingles, percent))
+                    nodes.append(np.full(len(keys[-1]), node, np.int64))
+            if nodes:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(nodes))], names=["key", "node"])
 
     return run
 
 
 def _sets(width: int):
-    """Arrow function: the whole set of each document."""
+    """Arrow function: the whole set of each document, and how many of its shingles
+    fall on each of ``COUNTS`` places."""
 
     def run(batches):
         for _, texts in text_blocks(batches):
             sets = list(shingle_sets(texts, width))
-            ends = np.cumsum([0, *map(len, sets)])
-            flat = np.concatenate(sets).view(np.int64) if sets else np.zeros(0, np.int64)
+            flat = np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)
+            counts = np.concatenate([np.zeros(0, np.int64), *(np.bincount((x % np.uint64(COUNTS)).astype(np.int64), minlength=COUNTS) for x in sets)])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(map(_node, sets), pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))],
-                names=["node", "shingles"])
+                [pa.array(map(_node, sets), pa.int64()), _lists(flat, np.cumsum([0, *map(len, sets)])),
+                 _lists(counts.astype(np.int32), np.arange(len(sets) + 1) * COUNTS)], names=["node", "shingles", "counts"])
 
     return run
 
 
+def _lists(flat: np.ndarray, ends: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
+
+
 def link_documents(documents: DataFrame, width: int = 5, percent: int = 80, id_column: str = "doc_id",
                    text_column: str = "text") -> DataFrame:
     """Group documents whose shingle sets overlap by at least ``percent`` of their union.
@@ -179,37 +191,36 @@ def link_documents(documents: DataFrame, width: int = 5, percent: int = 80, id_c
     other and all come back.  Further columns are ignored; an empty table gives none.
     """
     docs = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    profile = materialize(docs.mapInArrow(_profile(width, percent), _PROFILE), "shingle_profiles")
-    slim = profile.select("doc_id", "n_shingles", "node")
-    classes = (profile.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("node")
-               .agg(F.min("doc_id").alias("first_id"), *(F.first(c).alias(c) for c in ("n_shingles", "p0", "p1", "p2", "p3"))))
-    shared = materialize(_shared_keys(profile), "shared_segments")
-    candidates = classes.join(shared.select("node").distinct(), "node")
-    sets = materialize(
-        docs.join(candidates.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-        .select("text").mapInArrow(_sets(width), "node long, shingles array<long>"), "shingle_sets")
+    schema = ", ".join(f"{c} long" for c in ("doc_id", "n_shingles", "node", *PARITY))
+    profile = materialize(docs.mapInArrow(_profile(width), schema), "shingle_profiles")
+    sets = (profile.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("node")
+            .agg(F.min("doc_id").alias("first_id"), *(F.first(c).alias(c) for c in ("n_shingles", *PARITY))))
+    keys = docs.where("doc_id IS NOT NULL").select("text").mapInArrow(_keys(width, percent), "key long, node long")
+    shared = materialize(_shared_keys(keys), "shared_segments")
+    known = materialize(sets.join(shared.select("node").distinct(), "node"), "indexed_sets")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        return _verified(materialize(pairs, "candidate_pairs"), known, docs, width, percent)
 
     hubs = materialize(_hubs(shared), "segment_hubs")
-    near = materialize(_verified(_nearest_hub(shared, hubs), sets, percent), "links")
+    near = verified(_nearest_hub(shared, hubs, known, percent))
     labels = connected_components(near)
-    rest = _pairs_between(shared, hubs, labels, candidates, percent)
-    links = near.unionByName(_verified(rest, sets, percent))
-    ids = classes.select("node", "first_id")
+    links = near.unionByName(verified(_pairs_between(shared, hubs, labels, known, percent)))
+    ids = sets.select("node", "first_id")
     links = (links.join(ids.withColumnsRenamed({"node": "a", "first_id": "x"}), "a")
              .join(ids.withColumnsRenamed({"node": "b", "first_id": "y"}), "b")
              .select(F.col("x").alias("a"), F.col("y").alias("b")))
     groups = ids.join(connected_components(links), F.col("first_id") == F.col("id"), "left").select(
         "node", F.coalesce("component", "first_id").alias("component"))
-    alone = F.col("n_shingles") == 0
-    return slim.join(groups, "node", "left").select(
-        "doc_id", "n_shingles", F.when(alone | F.col("doc_id").isNull(), F.col("doc_id")).otherwise(F.col("component")).alias("component_id"))
+    alone = (F.col("n_shingles") == 0) | F.col("doc_id").isNull()
+    return profile.select("doc_id", "n_shingles", "node").join(groups, "node", "left").select(
+        "doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("component")).alias("component_id"))
 
 
-def _shared_keys(profile: DataFrame) -> DataFrame:
-    """Rows ``(key, node)`` of all keys that several sets have."""
+def _shared_keys(keys: DataFrame) -> DataFrame:
+    """The rows ``(key, node)`` of all keys that several sets have."""
     in_key = Window.partitionBy("key").orderBy("node")
-    return (profile.where("doc_id IS NOT NULL").select(F.explode("keys").alias("key"), "node")
-            .select("key", "node", F.first("node").over(in_key).alias("lowest"), F.lead("node").over(in_key).alias("next"))
+    return (keys.select("key", "node", F.first("node").over(in_key).alias("lowest"), F.lead("node").over(in_key).alias("next"))
             .where("node > lowest OR next > node").select("key", "node").distinct())
 
 
@@ -220,37 +231,58 @@ def _hubs(shared: DataFrame) -> DataFrame:
     return shared.join(degree, "node").groupBy("key").agg(F.max(F.struct("degree", "node"))["node"].alias("hub"))
 
 
-def _nearest_hub(shared: DataFrame, hubs: DataFrame) -> DataFrame:
+def _can_be_similar(x: str, y: str, percent: int) -> Column:
+    """Whether the sizes and parity bits of two sets allow enough similarity."""
+    differ = reduce(lambda a, b: a + b, (F.bit_count(F.col(f"{x}.{p}").bitwiseXOR(F.col(f"{y}.{p}"))) for p in PARITY))
+    sizes = (F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles"))
+    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (differ * (100 + percent) <= (sizes[0] + sizes[1]) * (100 - percent))
+
+
+def _nearest_hub(shared: DataFrame, hubs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
     """Pairs of each set with the hub that it shares most keys with."""
-    return (shared.join(hubs, "key").where("node <> hub").groupBy("node", "hub").agg(F.count(F.lit(1)).alias("common"))
-            .groupBy(F.col("node").alias("a")).agg(F.max(F.struct("common", "hub"))["hub"].alias("b")))
+    nearest = (shared.join(hubs, "key").where("node <> hub").groupBy("node", "hub").agg(F.count(F.lit(1)).alias("common"))
+               .groupBy(F.col("node").alias("a")).agg(F.max(F.struct("common", "hub"))["hub"].alias("b")))
+    x, y = known.alias("x"), known.alias("y")
+    return (nearest.join(x, F.col("a") == F.col("x.node")).join(y, (F.col("b") == F.col("y.node")) & _can_be_similar("x", "y", percent)).select("a", "b"))
 
 
-def _pairs_between(shared: DataFrame, hubs: DataFrame, labels: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
+def _pairs_between(shared: DataFrame, hubs: DataFrame, labels: DataFrame, known: DataFrame, percent: int) -> DataFrame:
     """All pairs that share a key, are not yet known to be connected, and can be
-    similar by size and parity bits.  Sets connected with the key's hub are only
-    compared with those that are not, so large groups stay cheap."""
+    similar.  Sets connected with the key's hub are only compared with those that
+    are not, so large groups stay cheap."""
     labels = labels.withColumnsRenamed({"id": "node", "component": "label"})
-    known = candidates.drop("first_id").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    known = known.drop("first_id").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     hub_labels = hubs.join(labels, hubs.hub == labels.node, "left").select("key", F.coalesce("label", "hub").alias("hub_label"))
-    rows = shared.join(known, "node").join(hub_labels, "key")
+    rows = shared.join(known.select("node", "label"), "node").join(hub_labels, "key")
     mixed = rows.where("label <> hub_label").select("key").distinct()
-    rows = materialize(rows.join(mixed, "key", "left_semi"), "open_segments")
+    rows = materialize(rows.join(mixed, "key", "left_semi").join(known.drop("label"), "node"), "open_segments")
     x, y = rows.where("label <> hub_label").alias("x"), rows.alias("y")
-    differ = sum((F.bit_count(F.col(f"x.p{k}").bitwiseXOR(F.col(f"y.p{k}"))) for k in range(4)), F.lit(0))
-    sizes = F.col("x.n_shingles") + F.col("y.n_shingles")
-    return (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.label") != F.col("y.label"))
-                   & (100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles"))
-                   & (differ * (100 + percent) <= sizes * (100 - percent)))
+    return (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.label") != F.col("y.label")) & _can_be_similar("x", "y", percent))
             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
-    both = (pairs.join(sets.withColumnsRenamed({"node": "a", "shingles": "x"}), "a")
-            .join(sets.withColumnsRenamed({"node": "b", "shingles": "y"}), "b")
-            .withColumn("common", F.size(F.array_intersect("x", "y"))))
-    return both.where(100 * F.col("common") >= percent * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b")
+def _verified(pairs: DataFrame, known: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs whose whole sets are similar enough.  Only the texts of these pairs
+    are read again."""
+    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    texts = rows_with_ids(docs, known.join(nodes, "node", "left_semi").select("first_id")).select("text")
+    sets = materialize(texts.mapInArrow(_sets(width), "node long, shingles array<long>, counts array<int>"), "shingle_sets")
+    close = _joined(pairs, sets, F.size("shingles").alias("size"), "counts")
+    differ = F.aggregate(F.zip_with("x.counts", "y.counts", lambda m, n: F.abs(m - n)), F.lit(0), lambda total, n: total + n)
+    close = close.where(differ * (100 + percent) <= (F.col("x.size") + F.col("y.size")) * (100 - percent)).select("a", "b")
+    both = _joined(close, sets, "shingles").withColumn("common", F.size(F.array_intersect("x.shingles", "y.shingles")))
+    similar = 100 * F.col("common") >= percent * (F.size("x.shingles") + F.size("y.shingles") - F.col("common"))
+    return materialize(both.where(similar).select("a", "b"), "links")
+
+
+def _joined(pairs: DataFrame, sets: DataFrame, *columns: Column | str) -> DataFrame:
+    """Pairs with columns of their sets, as ``x`` and ``y``.  A short list of pairs goes to
+    the sets, so that sets outside it are not moved."""
+    pairs, count = materialize_counted(pairs, "pairs")
+    sent = F.broadcast if count <= MOST_SENT_IDS else (lambda rows: rows)
+    x = sets.select(F.col("node").alias("a"), F.struct(*columns).alias("x")).join(sent(pairs), "a")
+    y = sets.select(F.col("node").alias("b"), F.struct(*columns).alias("y")).join(sent(pairs.select("b").distinct()), "b", "left_semi")
+    return x.join(y, "b")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -260,6 +292,4 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    groups = link_documents(docs)
-    kept = groups.where("component_id = doc_id OR doc_id IS NULL").select("doc_id")
-    return docs.join(kept, docs.doc_id.eqNullSafe(kept.doc_id), "left_semi")
+    return rows_with_ids(docs, link_documents(docs).where("component_id < doc_id").select("doc_id"), keep=False)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from starcut.llm.arrow_text import byte_trigrams, find_words, sums_by_text, text_blocks, text_bytes
+from starcut.llm.row_filter import rows_with_ids
 from starcut.llm.sampling import bounded_sample
 from starcut.session import materialize
 
@@ -178,5 +179,5 @@ def corpus_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that are in a known language."""
-    kept = identify_languages(document_records(docs), train_language_model(docs, "doc_id")).where("kept").select("doc_id")
-    return docs.join(kept, docs.doc_id.eqNullSafe(kept.doc_id), "left_semi")
+    found = identify_languages(document_records(docs), train_language_model(docs, "doc_id"))
+    return rows_with_ids(docs, found.where("NOT kept AND doc_id IS NOT NULL").select("doc_id"), keep=False)
