@@ -43,36 +43,40 @@ def pick(seed: int, purpose: str, n: int, *cols: Column) -> Column:
     return F.pmod(keyed_hash(seed, purpose, *cols), F.lit(int(n)))
 
 
-def poisson_thresholds(mean: float, max_terms: int = 400) -> list[int]:
+#: Larger means are drawn as a sum of independent draws with at most this mean.
+LARGEST_POISSON_MEAN = 20.0
+
+
+def poisson_thresholds(mean: float) -> list[int]:
     """Thresholds ``floor(CDF(k) * 2**52)`` of a Poisson distribution.
 
     A uniform draw ``u`` in ``[0, 2**52)`` yields ``k`` copies, where ``k`` is
-    the number of thresholds that ``u`` reaches.  The list stops once the CDF
-    is within one unit of 1, so the truncation error is below ``2**-52``.
+    the number of thresholds that ``u`` reaches.  The list stops where further
+    counts are less probable than one unit, ``2**-52``.
     """
     if mean < 0:
         raise ValueError("a Poisson mean cannot be negative")
     if mean == 0:
         return [UNIT]
-    # Work in log space so large means do not underflow exp(-mean).
-    log_p = -mean
-    cdf = 0.0
-    out: list[int] = []
-    for k in range(max_terms):
-        cdf += math.exp(log_p)
-        t = min(int(math.floor(cdf * UNIT)), UNIT)
-        out.append(t)
-        if t >= UNIT - 1:
-            break
-        log_p += math.log(mean) - math.log(k + 1)
+    p = cdf = math.exp(-mean)
+    out = [int(cdf * UNIT)]
+    while len(out) <= mean or p * UNIT >= 1:
+        p *= mean / len(out)
+        cdf += p
+        out.append(min(int(cdf * UNIT), UNIT))
     return out
 
 
 def poisson_count(seed: int, purpose: str, mean: float, *cols: Column) -> Column:
     """Number of copies (Poisson with the given mean) drawn for a row key."""
-    u = unit_draw(seed, purpose, *cols)
-    terms = [F.when(u >= F.lit(t), F.lit(1)).otherwise(F.lit(0)) for t in poisson_thresholds(mean)]
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total
+    parts = max(1, math.ceil(mean / LARGEST_POISSON_MEAN))
+    thresholds = F.array(*(F.lit(t).cast("long") for t in poisson_thresholds(mean / parts)))
+    if parts == 1:
+        return _reached(thresholds, unit_draw(seed, purpose, *cols))
+    row = keyed_hash(seed, purpose, *cols)
+    draws = F.sequence(F.lit(1), F.lit(parts))
+    return F.aggregate(draws, F.lit(0), lambda total, k: total + _reached(thresholds, unit_draw(seed, purpose, row, k)))
+
+
+def _reached(thresholds: Column, draw: Column) -> Column:
+    return F.size(F.filter(thresholds, lambda t: t <= draw))

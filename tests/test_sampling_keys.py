@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from starcut.functions.hashing import poisson_thresholds
@@ -104,3 +105,12 @@ def test_approx_key_cardinality_within_five_percent(spark, data_dir):
         for key in ("memberid", "providerid"):
             exact = claims.where(F.col(key).isNotNull()).select(key).distinct().count()
             assert abs(got[key] - exact) <= 0.05 * exact, (scale, key, got[key], exact)
+
+
+@pytest.mark.parametrize("mean", [0.05, 5, 500])
+def test_copies_follow_the_mean_without_a_cap(spark, mean):
+    from starcut.functions.hashing import poisson_count, poisson_thresholds
+    assert len(poisson_thresholds(min(mean, 20))) < 80
+    row = spark.range(4000).select(poisson_count(3, "copies", mean, F.col("id")).alias("k")).agg(F.avg("k"), F.var_samp("k")).first()
+    assert abs(row[0] - mean) < 5 * (mean / 4000) ** 0.5
+    assert 0.8 * mean < row[1] < 1.25 * mean
