@@ -34,10 +34,12 @@ def build_masked_cohort(members: DataFrame, words: WordLists, seed: int = DEFAUL
     ``key`` identifies a row for the repeatable sample.
     """
     born = to_loose_date(F.col("dob"))
-    eligible = members.where(F.col("dob").isNotNull() & F.col("hicn").isNotNull()) \
+    # Every row's draw is its own, so drawing first leaves few dates to parse.
+    drawn = sample_bernoulli(members, fraction, seed, key=list(key), purpose="cohort")
+    eligible = drawn.where(F.col("dob").isNotNull() & F.col("hicn").isNotNull()) \
         .withColumn("_born", born).where(F.year("_born") > born_after)
     # The sample (one row in a hundred) feeds both the key crosswalk and the output: write it once.
-    kept = materialize(sample_bernoulli(eligible, fraction, seed, key=list(key), purpose="cohort"), "cohort_sample")
+    kept = materialize(eligible, "cohort_sample")
     xwalk = surrogate_keys(kept, "memberid", seed, purpose="cohort.memberid").select(
         F.col("old_key").alias("_old"), F.col("new_key").alias("memberid_new"))
     with_key = kept.join(xwalk, F.col("memberid") == F.col("_old"), "left").drop("_old")
@@ -61,5 +63,5 @@ def masked_cohort(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED, fr
 
 
 def write_masked_cohort(cohort: DataFrame, path: str) -> None:
-    """Write the cohort as one header CSV file in ``path``, overwriting it (the cohort is small)."""
-    write_csv(cohort, path, single_file=True)
+    """Write the cohort as header CSV files in the folder ``path``, overwriting it."""
+    write_csv(cohort, path)
