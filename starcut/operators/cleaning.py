@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,9 +28,8 @@ def clean_transactions(df: DataFrame) -> DataFrame:
     A row with a NULL or zero Amount therefore survives only with 'Unknown'.
     All steps are narrow; nothing shuffles.
     """
-    cols = ["ID", "Account", "Amount", "Date", "Description"]
     return (
-        df.na.drop(how="all", subset=cols)
+        df.where(F.coalesce(*(F.when(F.col(c).isNotNull(), True) for c in TRANSACTION_SCHEMA.names), F.lit(False)))
         .na.fill({"Description": UNKNOWN_DESCRIPTION})
         .where((F.col("Amount").isNotNull() & (F.col("Amount") != 0))
                | (F.col("Description") == UNKNOWN_DESCRIPTION))
@@ -38,6 +37,22 @@ def clean_transactions(df: DataFrame) -> DataFrame:
     )
 
 
+def transaction_day(date: Column) -> Column:
+    """The calendar day of ``yyyy-MM-dd``, of an instant that begins so, or of ``MM/dd/yyyy``, as
+    written; NULL for anything else."""
+    day = F.regexp_replace(date, r"(?s)^([0-9]{4}-[0-9]{2}-[0-9]{2})T.*$", "$1")
+    return to_iso_date(F.regexp_replace(day, r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$", "$3-$1-$2"))
+
+
+def daily_totals(cleaned: DataFrame) -> DataFrame:
+    """Number of transactions, money in and money out per account and day.  NULL accounts
+    and days are groups of their own; a NaN amount enters neither sum."""
+    amount = F.when(~F.isnan("Amount"), F.col("Amount"))
+    total = lambda some: F.coalesce(F.sum(F.when(some, amount)), F.lit(0.0))
+    return cleaned.groupBy("AccountNumber", transaction_day(F.col("Date")).alias("day")).agg(
+        F.count(F.lit(1)).alias("transactions"), total(amount > 0).alias("money_in"), total(amount < 0).alias("money_out"))
+
+
 def parse_format_date(df: DataFrame, column: str = "Date", value_out: str = "date_value",
                       text_out: str = "date_text") -> DataFrame:
     """Add the date a ``yyyy-MM-dd`` text names (NULL for anything else) and

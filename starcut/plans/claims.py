@@ -124,4 +124,4 @@ def sink_csv(spark: SparkSession, folder: str, target: str | None = None) -> Dat
     """Write the claims as header CSV into a folder (overwriting it) and read them back."""
     target = target or scratch_path(spark, "sink_csv")
     write_csv(claims(spark, folder).select(*CLAIM_COLUMNS), target)
-    return read_header_csv(spark, target).select(*CLAIM_COLUMNS)
+    return read_header_csv(spark, target, line_breaks=True).select(*CLAIM_COLUMNS)

@@ -14,12 +14,13 @@ from starcut.functions.text import digits_only as digits_only_expr
 from starcut.operators import masking as M
 from starcut.operators.keys import extend_crosswalk, surrogate_keys
 from starcut.operators.lines import MEMBER_RECORD_FIELDS, positional_fields
-from starcut.operators.profiling import compare_records, latest_per_key
+from starcut.operators.profiling import compare_records, latest_per_key, record_history
 from starcut.plans import DEFAULT_SEED
 from starcut.plans.member_files import member_data_lines, member_file_load
 from starcut.session import HadoopFS, materialize
 from starcut.sources.keyed import VERSION_COL, KeyedParquetTable, merge_newest, newest_per_key
 from starcut.sources.tables import read_table
+from starcut.streaming.parse import MESSAGE_ID, parse_member_messages
 
 RECORD_COLUMNS = MEMBER_RECORD_FIELDS  # memberid .. phone
 COMPARED = MEMBER_RECORD_FIELDS[1:]     # firstname .. phone
@@ -217,3 +218,12 @@ def member_bulk_keyed_load(spark: SparkSession, folder: str) -> DataFrame:
     merged, _ = bulk_keyed_load(member_store(spark, folder), member_data_lines(spark, folder))
     return merged.select(*RECORD_COLUMNS, "written_at")
 
+
+
+def member_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every member's records over time, from the stored table and all update messages."""
+    parsed = parse_member_messages(read_table(spark, folder, "member_messages").dropDuplicates(list(MESSAGE_ID)))
+    log = ("kafka_partition", "kafka_offset", "topic")
+    stored = read_table(spark, folder, "member_store").select(*MEMBER_RECORD_FIELDS, F.col("written_at").alias("valid_from"))
+    sent = parsed.where(F.col("error").isNull()).select(*MEMBER_RECORD_FIELDS, F.col("msg_ts").alias("valid_from"), *log)
+    return record_history(stored.unionByName(sent, allowMissingColumns=True), "memberid", "valid_from", log)

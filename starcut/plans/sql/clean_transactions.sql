@@ -1,7 +1,7 @@
 WITH t AS (
     SELECT "ID", "Account", "Amount", "Date", coalesce("Description", 'Unknown') AS "Description"
     FROM finance_records
-    WHERE NOT ("ID" IS NULL AND "Account" IS NULL AND ("Amount" IS NULL OR isnan("Amount")) AND "Date" IS NULL
+    WHERE NOT ("ID" IS NULL AND "Account" IS NULL AND "Amount" IS NULL AND "Date" IS NULL
                AND "Description" IS NULL)
 )
 SELECT "Account"."Number" AS "AccountNumber", "Amount", "Date", "Description"

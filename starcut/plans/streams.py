@@ -17,7 +17,8 @@ from starcut.streaming.parse import parse_member_messages
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
-    return J.file_messages(spark, folder, file_glob="member_messages.parquet")
+    # The pattern matches the table whether it is one file or a folder of part files.
+    return J.file_messages(spark, f"{folder}/member_messages.parque[t]")
 
 
 def _empty(spark: SparkSession, schema) -> DataFrame:
@@ -60,6 +61,23 @@ def stream_dedup_messages(spark: SparkSession, folder: str) -> DataFrame:
     return _sink_and_read(spark, J.dedup_messages(_messages(spark, folder)), "stream_dedup_messages")
 
 
+def member_stream_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages and unparsable messages per topic and hour of their producer time."""
+    base = scratch_path(spark, "member_stream_hourly")
+    J.count_hourly(_messages(spark, folder), f"{base}/counts", f"{base}/checkpoint", available_now=True)
+    return spark.read.schema(J.HOURLY_SCHEMA).parquet(f"{base}/counts")
+
+
+def keyed_table_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The keyed member table after the same batch of messages was applied twice."""
+    table = KeyedParquetTable(spark, f"{scratch_path(spark, 'keyed_table_replay')}/table", "memberid")
+    table.create(read_table(spark, folder, "member_store"), J.MESSAGE_VERSION_TYPE)
+    parsed = parse_member_messages(read_table(spark, folder, "member_messages")).where(F.col("error").isNull())
+    for _ in range(2):
+        table.upsert(J.member_updates(parsed), version=F.col("_v"))
+    return table.read().select(*MEMBER_RECORD_FIELDS, "written_at")
+
+
 def stream_batch_append(spark: SparkSession, folder: str) -> DataFrame:
     """The table built by appending every parsed message's record, batch by batch."""
     base = scratch_path(spark, "stream_batch_append")

@@ -34,7 +34,7 @@ def read_lines(spark: SparkSession, path: str, line_sep: str | None = "\n") -> D
     before = F.sum("_n").over(Window.partitionBy("_path").orderBy("_start")
                               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = splits.select("_path", "_start", "_first", F.coalesce(before, F.lit(0)).alias("_offset"))
-    numbered = raw.join(offsets, ["_path", "_start"])
+    numbered = raw.join(F.broadcast(offsets), ["_path", "_start"])
     return numbered.select(
         F.regexp_extract("_path", r"([^/]*)$", 1).alias("file_name"),
         (F.col("_offset") + F.col("_id") - F.col("_first") + 1).alias("line_no"),
@@ -47,16 +47,17 @@ def read_lines(spark: SparkSession, path: str, line_sep: str | None = "\n") -> D
 _NO_NULL_TOKEN = "\u0000"
 
 
-def read_header_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+def read_header_csv(spark: SparkSession, path: str, sep: str = ",", line_breaks: bool = False) -> DataFrame:
     """CSV with a header, every column a nullable string (no inference),
     surrounding spaces kept because they can be the reason for a reject.
 
     An unquoted empty field is NULL and a quoted ``""`` the empty string, which
-    is how :func:`write_csv` writes them.
+    is how :func:`write_csv` writes them.  With ``line_breaks``, quoted values may hold
+    them; each file is then read by one task.
     """
     return (spark.read.option("header", True).option("sep", sep).option("inferSchema", False)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", _NO_NULL_TOKEN).csv(path))
+            .option("nullValue", _NO_NULL_TOKEN).option("multiLine", line_breaks).csv(path))
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

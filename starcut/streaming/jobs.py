@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 from starcut.operators.lines import MEMBER_RECORD_FIELDS
 from starcut.session import HadoopFS
 from starcut.sources.keyed import KeyedParquetTable
-from starcut.streaming.parse import MESSAGE_ID, MESSAGE_SCHEMA, parse_member_messages, tap_line
+from starcut.streaming.parse import FIELD_COUNT, MESSAGE_ID, MESSAGE_SCHEMA, NULL_VALUE, parse_member_messages, tap_line
 
 DEFAULT_TRIGGER = "10 seconds"
-# Dedup state is kept this long past the newest event time: it must exceed the
-# lateness of messages (hours), and bounds the state.
+# Copies are recognised when they arrive within this time of each other, which bounds the state.
 DEFAULT_DEDUP_DELAY = "24 hours"
 # Version of a member update: newest producer time, then log position.
 MESSAGE_VERSION_TYPE = "struct<ts:timestamp,partition:int,offset:bigint>"
@@ -40,15 +39,9 @@ def kafka_messages(spark: SparkSession, bootstrap_servers: str, topics: str,
         F.col("timestamp").alias("msg_ts"))
 
 
-def file_messages(spark: SparkSession, directory: str, file_glob: str | None = None,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of message files (Parquet) with the message columns.
-
-    ``file_glob`` picks the message files among others in ``directory``.
-    """
+def file_messages(spark: SparkSession, directory: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of the message files (Parquet) in ``directory``, which may be a pattern."""
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(directory)
@@ -57,11 +50,12 @@ def file_messages(spark: SparkSession, directory: str, file_glob: str | None = N
 def dedup_messages(messages: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
     """Drop redelivered copies: one row per (topic, partition, offset).
 
-    State is bounded by the watermark on the producer time; copies share all
-    values, so order and lateness within the delay do not matter.
+    State is bounded by a watermark on the time of arrival, so a message is kept
+    however old its producer time is.
     """
     if messages.isStreaming:
-        return messages.withWatermark("msg_ts", delay).dropDuplicatesWithinWatermark(list(MESSAGE_ID))
+        arrived = messages.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", delay)
+        return arrived.dropDuplicatesWithinWatermark(list(MESSAGE_ID)).drop("_arrived")
     return messages.dropDuplicates(list(MESSAGE_ID))
 
 
@@ -124,6 +118,23 @@ def append_parsed_members(stream: DataFrame, path: str, checkpoint: str, trigger
     return _run(writer, trigger, available_now)
 
 
+HOURLY_SCHEMA = "topic string, hour timestamp, messages bigint, null_values bigint, bad_field_counts bigint"
+
+
+def count_hourly(stream: DataFrame, path: str, checkpoint: str, trigger: str | None = None, available_now: bool = False):
+    """Keep the counts of messages and of both parse errors per topic and UTC hour in ``path``.
+
+    The state has a row per topic and hour, and late messages always count.
+    """
+    hour = F.timestamp_seconds(F.floor(F.unix_micros("msg_ts") / 3_600_000_000) * 3600)
+    number = lambda error: F.count_if(F.col("error") == error)
+    counts = parse_member_messages(stream).groupBy("topic", hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("messages"), number(NULL_VALUE).alias("null_values"), number(FIELD_COUNT).alias("bad_field_counts"))
+    writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, _: batch.write.mode("overwrite").parquet(path)))
+    return _run(writer, trigger, available_now)
+
+
 def read_appended(spark: SparkSession, path: str) -> DataFrame:
     """Rows appended by :func:`append_parsed_members` or :func:`tap_messages`."""
     if not HadoopFS(spark, path).exists(path):
@@ -136,6 +147,11 @@ def member_update_version():
                     F.col("kafka_offset").alias("offset"))
 
 
+def member_updates(parsed: DataFrame) -> DataFrame:
+    """The record that each parsed message proposes, with its version ``_v``."""
+    return parsed.select(*MEMBER_RECORD_FIELDS, F.col("msg_ts").alias("written_at"), member_update_version().alias("_v"))
+
+
 def ingest_members(stream: DataFrame, table: KeyedParquetTable, checkpoint: str,
                    rejects_path: str | None = None, trigger: str | None = None, available_now: bool = False):
     """Upsert every parsed message into the keyed member table.
@@ -155,10 +171,7 @@ def ingest_members(stream: DataFrame, table: KeyedParquetTable, checkpoint: str,
                 (batch.where(F.col("error").isNotNull())
                  .select("topic", "kafka_partition", "kafka_offset", "msg_ts", "raw", "error")
                  .write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}"))
-            good = batch.where(F.col("error").isNull())
-            updates = good.select(*MEMBER_RECORD_FIELDS, F.col("msg_ts").alias("written_at"),
-                                  member_update_version().alias("_v"))
-            table.upsert(updates, version=F.col("_v"))
+            table.upsert(member_updates(batch.where(F.col("error").isNull())), version=F.col("_v"))
         finally:
             batch.unpersist()
 

@@ -2,6 +2,8 @@
 
 import pyarrow.parquet as pq
 
+from pyspark.sql import functions as F
+
 from starcut.plans.sql import reference_sql
 from starcut.sources.keyed import KeyedParquetTable
 from starcut.streaming import jobs as J
@@ -55,7 +57,7 @@ def test_batch_append_never_appends_twice(spark, data_dir, scratch_dir):
 
 def test_tap_prints_first_rows(spark, data_dir, scratch_dir):
     printed = []
-    J.tap_messages(J.file_messages(spark, f"{data_dir}/sf0.001", file_glob="member_messages.parquet"),
+    J.tap_messages(J.file_messages(spark, f"{data_dir}/sf0.001/member_messages.parque[t]"),
                    f"{scratch_dir}/tap", f"{scratch_dir}/ckpt", show_rows=5, available_now=True,
                    printer=printed.append)
     assert 0 < len(printed) <= 5 and all("----" in p for p in printed)
@@ -78,3 +80,25 @@ def test_dedup_across_batches_and_restart(spark, data_dir, scratch_dir):
                                                  "msg_ts"))
     _, expected = duckdb_rows(folder, reference_sql("stream_dedup_messages"))
     assert got == expected
+
+
+def test_streams_read_a_folder_of_parts_and_keep_late_messages(spark, data_dir, scratch_dir):
+    from starcut.plans import streams
+    messages = spark.read.parquet(f"{data_dir}/sf0.001/member_messages.parquet")
+    # Make every fifth message a month late, and deal the table over several files.
+    late = messages.withColumn("msg_ts", F.when(F.col("kafka_offset") % 5 == 0, F.col("msg_ts") - F.expr("INTERVAL 30 DAYS")).otherwise(F.col("msg_ts")))
+    late.repartition(4).write.parquet(f"{scratch_dir}/tables/member_messages.parquet")
+    out = J.dedup_messages(J.file_messages(spark, f"{scratch_dir}/tables/member_messages.parque[t]", max_files_per_trigger=1))
+    J.stream_to_parquet(out, f"{scratch_dir}/out", f"{scratch_dir}/ckpt", available_now=True)
+    expected = messages.dropDuplicates(["topic", "kafka_partition", "kafka_offset"]).count()
+    assert spark.read.parquet(f"{scratch_dir}/out").count() == expected
+    assert streams.stream_parse_records(spark, f"{scratch_dir}/tables").count() == messages.count()
+    hourly = streams.member_stream_hourly(spark, f"{scratch_dir}/tables")
+    assert hourly.agg(F.sum("messages")).first()[0] == messages.count()
+
+
+def test_history_has_no_gaps(spark):
+    from starcut.operators.profiling import record_history
+    rows = [("a", "x", 1, None), ("a", "x", 1, 5), ("a", "y", 1, 7), ("a", "y", 3, 1), ("a", None, 4, 1), ("a", "", 5, 1), ("b", "z", 2, None)]
+    found = record_history(spark.createDataFrame(rows, "k string, v string, t int, o int"), "k", "t", ["o"]).collect()
+    assert sorted((r.k, r.t, r.v, r.valid_to) for r in found) == [("a", 1, "y", 4), ("a", 4, None, 5), ("a", 5, "", None), ("b", 2, "z", None)]
