@@ -16,10 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcut.session import materialize, scratch_path
+from starcut.session import materialize, materialize_counted, scratch_path
 
 #: Smaller payloads are stored again each time.
 LEAST_SHARED_BYTES = 1000
+#: More payloads than this that pages share are joined by shuffling the pages.
+MOST_SENT_PAYLOADS = 1_000_000
 #: Archives are read whole, so they are kept short.
 RECORDS_PER_FILE = 1000
 
@@ -40,6 +42,8 @@ def write_archives(pages: DataFrame, path: str) -> None:
     rows = rows.withColumns({"size": F.octet_length("payload"), "digest": F.sha1("payload")})
     shared = (rows.where((F.col("size") >= LEAST_SHARED_BYTES) & F.col("page_id").isNotNull()).groupBy("digest")
               .agg(F.max("page_id").alias("kept_id"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    shared, count = materialize_counted(shared, "shared_payloads")
+    shared = F.broadcast(shared) if count <= MOST_SENT_PAYLOADS else shared
     rows = rows.join(shared, "digest", "left").withColumn("refers_to", F.when(F.col("page_id") < F.col("kept_id"), F.col("kept_id")))
     http = _lines("HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", F.concat(F.lit("Content-Length: "), "size"))
     revisit = F.col("refers_to").isNotNull()
