@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcut.llm.components import connected_components
 from starcut.session import materialize
 
 #: A line before a quote that only says who wrote it.
@@ -65,8 +64,25 @@ def link_replies(messages: DataFrame, template: str = "<|%s|>\n%s\n") -> DataFra
     replies = materialize(quotes.join(written, ["thread", "passage"]).where("source_id < message_id")
                           .groupBy("message_id", "source_id").agg(F.count(F.lit(1)).alias("lines"))
                           .groupBy("message_id").agg(F.max(F.struct("lines", "source_id"))["source_id"].alias("reply_to")), "replies")
-    starts = connected_components(replies.select(F.col("message_id").alias("a"), F.col("reply_to").alias("b")))
-    linked = parsed.drop("quoted", "thread").join(replies, "message_id", "left").join(starts.withColumnRenamed("id", "message_id"), "message_id", "left")
+    linked = parsed.drop("quoted", "thread").join(replies, "message_id", "left").join(first_messages(replies), "message_id", "left")
     formatted = F.format_string(template, F.coalesce("role", F.lit("user")), F.coalesce("text", F.lit("")))
-    return (linked.select(F.coalesce("component", "message_id").alias("conversation_id"), "message_id", "reply_to", "role", "text", formatted.alias("formatted"))
+    return (linked.select(F.coalesce("first_id", "message_id").alias("conversation_id"), "message_id", "reply_to", "role", "text", formatted.alias("formatted"))
             .repartitionByRange("conversation_id", "message_id").sortWithinPartitions("conversation_id", "message_id"))
+
+
+def first_messages(replies: DataFrame) -> DataFrame:
+    """The message at the start of each reply's chain, as ``first_id``.
+
+    Each round looks up where a reply's target points and skips ahead to there, which
+    doubles the distance covered.  Replies that have arrived take no further part.
+    """
+    moving = replies.select("message_id", F.col("reply_to").alias("first_id"), F.lit(True).alias("moving"))
+    arrived = moving.limit(0)
+    while not moving.isEmpty():
+        targets = arrived.unionByName(moving).select(
+            F.col("message_id").alias("first_id"), F.col("first_id").alias("next_id"), F.col("moving").alias("still"))
+        ahead = moving.drop("moving").join(targets, "first_id", "left").select(
+            "message_id", F.coalesce("next_id", "first_id").alias("first_id"), F.coalesce("still", F.lit(False)).alias("moving"))
+        ahead = materialize(ahead, "reply_chains")
+        arrived, moving = arrived.unionByName(ahead.where("NOT moving")), ahead.where("moving")
+    return arrived.drop("moving")
