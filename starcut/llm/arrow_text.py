@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are worked on in blocks of about this many bytes, which bounds the memory of a task.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15
@@ -67,7 +67,7 @@ def _powers_of_base(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64."""
     global _powers
     if len(_powers[0]) < n:
-        size = max(n, BLOCK_BYTES + (BLOCK_BYTES >> 2))
+        size = n + n // 4 + 1
         base, inverse = np.full(size, _BASE, np.uint64), np.full(size, pow(_BASE, -1, _MASK + 1), np.uint64)
         base[0] = inverse[0] = 1
         _powers = np.cumprod(base), np.cumprod(inverse)

@@ -19,7 +19,7 @@ from starcut.llm.arrow_text import (byte_trigrams, find_words, hash_ranges, hash
 from starcut.llm.sampling import bounded_sample
 
 #: Labelled rows that the classifier is fitted on, at most (about).
-SAMPLE_ROWS = 3000
+SAMPLE_ROWS = 2000
 #: Buckets of hashed n-grams (a power of two).
 BUCKET_BITS = 14
 BUCKETS = 1 << BUCKET_BITS
@@ -146,8 +146,8 @@ def _frequencies(text: str) -> tuple[np.ndarray, np.ndarray]:
     words, grams, _ = TextBlock(pa.array([text], pa.large_string())).features()
     counts = np.concatenate([np.bincount(words, minlength=BUCKETS) / max(1, len(words)),
                              np.bincount(grams, minlength=BUCKETS) / max(1, len(grams))])
-    at = np.flatnonzero(counts)
-    return at, counts[at]
+    at = np.flatnonzero(counts).astype(np.int32)
+    return at, counts[at].astype(np.float32)
 
 
 def _calibrate(scores: np.ndarray, label: np.ndarray) -> tuple[float, float]:
