@@ -11,15 +11,27 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 #: Texts are worked on in blocks of about this many bytes, which bounds the memory of a task.
 BLOCK_BYTES = 1 << 20
+#: Spark hands texts to Python in batches of about this many bytes; by default, it counts rows.
+BATCH_BYTES, BATCH_BYTES_SETTING = 4 << 20, "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15
 _SHINGLE = 0xD6E8FEB86659FD93
 
 
+def map_texts(rows: DataFrame, function, schema) -> DataFrame:
+    """``mapInArrow`` for rows with long texts: the session's Arrow batches are limited to
+    ``BATCH_BYTES``, unless it has a limit of its own."""
+    conf = rows.sparkSession.conf
+    if conf.get(BATCH_BYTES_SETTING, None) is None:
+        conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+    return rows.mapInArrow(function, schema)
+
+
 def text_blocks(batches, column: str = "text") -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """Cut Arrow batches into blocks of at most ``BLOCK_BYTES`` of text (one row
     at least), each with its text column; null texts are empty."""

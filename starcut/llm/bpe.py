@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcut.llm.arrow_text import text_blocks
+from starcut.llm.arrow_text import map_texts, text_blocks
 
 #: How byte-level tokenizers split a text into words before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
@@ -205,7 +205,7 @@ def encode_documents(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(
                 pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), pa.array(flat))], names=["doc_id", "token_ids"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, token_ids array<int>")
+    return map_texts(documents.select(F.col("doc_id").cast("long"), "text"), run, "doc_id long, token_ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
@@ -230,8 +230,8 @@ def round_trip_digests(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
                  pa.array([hashlib.sha256(codec.decode(x).encode()).hexdigest() for x in ids])],
                 names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return map_texts(documents.select(F.col("doc_id").cast("long"), "text"), run,
+                     "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starcut.llm.arrow_text import find_words, hash_ranges, hash_windows, mix, text_blocks, text_bytes
+from starcut.llm.arrow_text import find_words, hash_ranges, hash_windows, map_texts, mix, text_blocks, text_bytes
 from starcut.llm.components import connected_components
 from starcut.llm.row_filter import MOST_SENT_IDS, rows_with_ids
 from starcut.session import materialize, materialize_counted
@@ -192,10 +192,10 @@ def link_documents(documents: DataFrame, width: int = 5, percent: int = 80, id_c
     """
     docs = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     schema = ", ".join(f"{c} long" for c in ("doc_id", "n_shingles", "node", *PARITY))
-    profile = materialize(docs.mapInArrow(_profile(width), schema), "shingle_profiles")
+    profile = materialize(map_texts(docs, _profile(width), schema), "shingle_profiles")
     sets = (profile.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("node")
             .agg(F.min("doc_id").alias("first_id"), *(F.first(c).alias(c) for c in ("n_shingles", *PARITY))))
-    keys = docs.where("doc_id IS NOT NULL").select("text").mapInArrow(_keys(width, percent), "key long, node long")
+    keys = map_texts(docs.where("doc_id IS NOT NULL").select("text"), _keys(width, percent), "key long, node long")
     shared = materialize(_shared_keys(keys), "shared_segments")
     known = materialize(sets.join(shared.select("node").distinct(), "node"), "indexed_sets")
 
@@ -266,7 +266,7 @@ def _verified(pairs: DataFrame, known: DataFrame, docs: DataFrame, width: int, p
     are read again."""
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     texts = rows_with_ids(docs, known.join(nodes, "node", "left_semi").select("first_id")).select("text")
-    sets = materialize(texts.mapInArrow(_sets(width), "node long, shingles array<long>, counts array<int>"), "shingle_sets")
+    sets = materialize(map_texts(texts, _sets(width), "node long, shingles array<long>, counts array<int>"), "shingle_sets")
     close = _joined(pairs, sets, F.size("shingles").alias("size"), "counts")
     differ = F.aggregate(F.zip_with("x.counts", "y.counts", lambda m, n: F.abs(m - n)), F.lit(0), lambda total, n: total + n)
     close = close.where(differ * (100 + percent) <= (F.col("x.size") + F.col("y.size")) * (100 - percent)).select("a", "b")

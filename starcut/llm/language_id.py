@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from starcut.llm.arrow_text import byte_trigrams, find_words, sums_by_text, text_blocks, text_bytes
+from starcut.llm.arrow_text import byte_trigrams, find_words, map_texts, sums_by_text, text_blocks, text_bytes
 from starcut.llm.row_filter import rows_with_ids
 from starcut.llm.sampling import bounded_sample
 from starcut.session import materialize
@@ -100,7 +100,7 @@ def identify_languages(records: DataFrame, model: LanguageModel, least_probabili
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(k) for k in range(len(names))), _lists(scores), _lists(share)], names=[*names, "scores", "share"])
 
-    evidence = materialize(rows.mapInArrow(run, rows.drop("text").schema.add("scores", lists).add("share", lists)), "language_evidence")
+    evidence = materialize(map_texts(rows, run, rows.drop("text").schema.add("scores", lists).add("share", lists)), "language_evidence")
     classes = range(len(model.languages) + 1)
     hosts, declared = _host_evidence(evidence, classes), _declaration_evidence(evidence, classes)
     fused = [F.col("scores")[k] + F.col("host_log")[k] + F.col("declared_log")[k] for k in classes]

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcut.llm.arrow_text import text_blocks
+from starcut.llm.arrow_text import map_texts, text_blocks
 from starcut.llm.bpe import BytePairCodec, byte_letters, default_tokenizer
 
 CAPACITY = 2048
@@ -124,7 +124,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = CAPACIT
         yield sequence_rows([*packer.rest()], number)
 
     schema = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+    return map_texts(documents.select(F.col("doc_id").cast("long"), "text"), run, schema)
 
 
 def sequence_rows(sequences: list[list[Piece]], number: int) -> pa.RecordBatch:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcut.llm.arrow_text import text_blocks
+from starcut.llm.arrow_text import map_texts, text_blocks
 from starcut.llm.char_tagger import WINDOW, CharTagger, char_inputs, train_tagger
 from starcut.llm.sampling import bounded_sample
 
@@ -238,7 +238,7 @@ def find_personal_data(documents: DataFrame, tagger: CharTagger) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), values)], names=["doc_id", "spans"])
 
     schema = "doc_id long, spans array<struct<kind: string, start: long, end: long, learned: boolean>>"
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+    return map_texts(documents.select(F.col("doc_id").cast("long"), "text"), run, schema)
 
 
 def mask_personal_data(documents: DataFrame, tagger: CharTagger) -> DataFrame:
@@ -258,7 +258,7 @@ def mask_personal_data(documents: DataFrame, tagger: CharTagger) -> DataFrame:
             columns[place] = pa.array([None if null else t for t, null in zip(masked, nulls, strict=True)], batch.schema.field(place).type)
             yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
 
-    return documents.mapInArrow(run, documents.schema)
+    return map_texts(documents, run, documents.schema)
 
 
 def masked_text(text: str, spans: list[Span]) -> str:

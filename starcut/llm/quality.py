@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcut.llm.arrow_text import (byte_trigrams, find_words, hash_ranges, hash_windows, sums_by_text, text_blocks,
-                                    text_bytes)
+from starcut.llm.arrow_text import (byte_trigrams, find_words, hash_ranges, hash_windows, map_texts, sums_by_text,
+                                    text_blocks, text_bytes)
 from starcut.llm.sampling import bounded_sample
 
 #: Labelled rows that the classifier is fitted on, at most (about).
@@ -190,7 +190,7 @@ def rate_documents(documents: DataFrame, model: QualityModel, least_probability:
                 names=["doc_id", *MEASURES, "base_failed", "probability", "kept"])
 
     schema = "doc_id long, " + ", ".join(f"{m} long" for m in MEASURES) + ", base_failed boolean, probability double, kept boolean"
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+    return map_texts(documents.select(F.col("doc_id").cast("long"), "text"), run, schema)
 
 
 def _rated(texts: pa.Array, model: QualityModel) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
@@ -208,7 +208,7 @@ def keep_good_documents(documents: DataFrame, model: QualityModel, least_probabi
             _, failed, chance = _rated(texts, model)
             yield rows.filter(pa.array(~failed & (chance >= least_probability)))
 
-    return documents.mapInArrow(run, documents.schema)
+    return map_texts(documents, run, documents.schema)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
