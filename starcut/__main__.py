@@ -24,13 +24,14 @@ def main(argv: list[str] | None = None) -> None:
     ms.add_argument("--providers", required=True, help="provider CSV files with a header")
     ms.add_argument("--words", required=True, help="word lists as Parquet (list_name, idx, word)")
     ms.add_argument("--output", required=True, help="output folder (overwritten)")
+    ms.add_argument("--crosswalks", required=True, help="folder for the key crosswalks, outside the output folder")
     ms.add_argument("--seed", type=int, default=42)
     ms.add_argument("--percent", type=float, default=5.0)
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"starcut {args.job}").getOrCreate()
     counts = run_masked_subset(spark, args.members, args.layout, args.claims, args.providers,
-                               spark.read.parquet(args.words), args.output, seed=args.seed, percent=args.percent)
+                               spark.read.parquet(args.words), args.output, args.crosswalks, seed=args.seed, percent=args.percent)
     print(json.dumps(counts, sort_keys=True))
 
 

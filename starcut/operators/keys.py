@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starcut.functions.hashing import keyed_hash
 from starcut.functions.keys import NINE_DIGITS, isbn13, permute, unpermute_params
+from starcut.session import materialize, materialize_counted
 
 RANK_BUCKET_BITS = 12  # 4,096 buckets: the offsets table stays tiny at any scale
 
@@ -52,11 +53,31 @@ def with_new_key(df: DataFrame, rank_col: str, seed: int, purpose: str = "surrog
 def surrogate_keys(df: DataFrame, key: str, seed: int, purpose: str = "surrogate") -> DataFrame:
     """Crosswalk ``old_key, new_key``: one row per distinct non-null value of ``key``.
 
-    New keys are ISBN-13 shaped and distinct (a billion keys at most).  Store
-    the crosswalk apart from masked output: with it, masking is reversible.
+    New keys are ISBN-13 shaped, distinct (a billion keys at most) and never
+    equal to an old key.  Store the crosswalk apart from masked output: with it,
+    masking is reversible.
     """
     keys = df.select(F.col(key).alias("old_key")).where(F.col("old_key").isNotNull()).distinct()
-    return with_new_key(dense_hash_rank(keys, "old_key", seed, purpose), "rank", seed, purpose)
+    taken = keys.where(F.col("old_key").rlike("^978[0-9]{10}$")).withColumnRenamed("old_key", "new_key")
+    if taken.isEmpty():
+        return with_new_key(dense_hash_rank(keys, "old_key", seed, purpose), "rank", seed, purpose)
+    return _avoiding(keys, taken, seed, purpose)
+
+
+def _avoiding(keys: DataFrame, taken: DataFrame, seed: int, purpose: str) -> DataFrame:
+    """New keys that are not ``taken``: keys that meet a taken one are numbered
+    again behind all others, until none is left (two or three turns in practice)."""
+    taken = materialize(taken, "taken_keys")
+    done, first = None, 0
+    left, count = materialize_counted(keys, "keys_to_number")
+    while count:
+        ranked = dense_hash_rank(left, "old_key", seed, purpose).withColumn("rank", F.col("rank") + F.lit(first))
+        named = materialize(with_new_key(ranked, "rank", seed, purpose), "numbered_keys")
+        free = named.join(taken, "new_key", "left_anti").select("old_key", "new_key")
+        done = free if done is None else done.unionByName(free)
+        first += count
+        left, count = materialize_counted(named.join(taken, "new_key", "left_semi").select("old_key"), "keys_to_number")
+    return done
 
 
 def rank_of_new_key(new_key, seed: int, purpose: str = "surrogate"):

@@ -198,12 +198,13 @@ def format_rejects(df: DataFrame, layout: Layout) -> DataFrame:
     """Rows of a text table whose untrimmed values break the layout's formats,
     with ``reasons`` naming the failing columns in layout order (NULL fails a
     non-empty format)."""
+    return format_reasons(df, layout).where(F.size("reasons") > 0)
+
+
+def format_reasons(df: DataFrame, layout: Layout) -> DataFrame:
+    """All rows of a text table with ``reasons`` as in :func:`format_rejects`, empty
+    for a row that breaks no format."""
     checked = [c for c in layout.columns if c.format and c.name in df.columns]
     flags = [format_failure(F.col(c.name), c.format).alias(f"_fail{i}") for i, c in enumerate(checked)]
-    listed = F.concat_ws(_SEP, *[F.when(F.col(f"_fail{i}"), F.lit(c.name)) for i, c in enumerate(checked)])
-    return (
-        df.select(*df.columns, *flags)
-        .select(*df.columns, listed.alias("_reasons"))
-        .where(F.col("_reasons") != "")
-        .select(*df.columns, F.split(F.col("_reasons"), _SEP).alias("reasons"))
-    )
+    listed = F.array_compact(F.array(*[F.when(F.col(f"_fail{i}"), F.lit(c.name)) for i, c in enumerate(checked)]))
+    return df.select(*df.columns, *flags).select(*df.columns, listed.alias("reasons"))

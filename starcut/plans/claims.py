@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 
 from starcut.operators import validation as V
 from starcut.operators.keys import surrogate_keys as make_crosswalk
-from starcut.operators.joins import hot_keys_of
+from starcut.operators.joins import hot_keys_of, join_hot_keys_apart
 from starcut.operators.layout import load_layout
 from starcut.operators.lines import split_fields
-from starcut.operators.profiling import approx_cardinality, duplicate_keys, key_status, top_keys
+from starcut.operators.profiling import approx_cardinality, duplicate_keys, key_status, latest_per_key, top_keys
 from starcut.operators.sampling import sample_bernoulli as bernoulli
 from starcut.operators.sampling import sample_with_replacement
 from starcut.operators.subset import remap_foreign_keys as remap
 from starcut.operators.subset import subset_dimension as semi_subset
 from starcut.plans import DEFAULT_SEED
 from starcut.plans.member_files import checked_member_lines, member_file_load
-from starcut.session import materialize_counted, scratch_path
-from starcut.sources.files import read_header_csv, write_csv
+from starcut.session import materialize, materialize_counted, scratch_path
+from starcut.sources.files import read_header_csv, write_csv, write_rejects
 from starcut.sources.tables import read_table
 
 CLAIM_LAYOUT = "claim"
@@ -46,6 +46,44 @@ def claim_format_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return V.format_rejects(claims(spark, folder).select(*CLAIM_COLUMNS), layout)
 
 
+def sorted_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Every claim with its ``status`` and the details of its member and provider.
+
+    A claim is ``malformed`` when it breaks the claim layout or its number does not fit
+    64 bits (``reasons`` names the columns), ``unmatched`` when its member or provider is
+    not known, else ``loaded``.  A member's details come from its last valid line.
+    """
+    layout = load_layout(read_table(spark, folder, "layout_lines"), CLAIM_LAYOUT)
+    checked = V.format_reasons(claims(spark, folder).select(*CLAIM_COLUMNS), layout)
+    too_large = (F.size("reasons") == 0) & F.col("record_id").try_cast("long").isNull()
+    checked = checked.withColumn("reasons", F.when(too_large, F.array(F.lit("record_id"))).otherwise(F.col("reasons")))
+    members = latest_per_key(member_file_load(spark, folder), "memberid", ["file_name", "line_no"], ["dob", "gender", "state"])
+    members = members.select(F.col("memberid").alias("_member"), "dob", "gender", F.col("state").alias("member_state"))
+    known = providers(spark, folder).groupBy(F.col("providerid").alias("_provider")).agg(F.max("state").alias("provider_state"))
+    hot = hot_keys_of(claims(spark, folder), ["memberid", "providerid"])
+    out = join_hot_keys_apart(checked, members, "memberid", "_member", how="left", hot=hot["memberid"])
+    out = join_hot_keys_apart(out, known, "providerid", "_provider", how="left", hot=hot["providerid"])
+    status = (F.when(F.size("reasons") > 0, "malformed")
+              .when(F.col("_member").isNull() | F.col("_provider").isNull(), "unmatched").otherwise("loaded"))
+    return out.withColumn("status", status).drop("_member", "_provider")
+
+
+def claim_detail_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Well-formed claims of known members and providers, typed, with details of both."""
+    return sorted_claims(spark, folder).where("status = 'loaded'").select(
+        F.col("record_id").try_cast("long").alias("record_id"), "memberid", "providerid", "claimid",
+        F.col("pos").try_cast("int").alias("pos"), "dob", "gender", "member_state", "provider_state")
+
+
+def write_claim_errors(checked: DataFrame, path: str) -> dict[str, int]:
+    """Write the claims that :func:`sorted_claims` sets aside to ``malformed`` (with reasons) and
+    ``unmatched`` under ``path``, and return the number of claims by status."""
+    checked = materialize(checked.select(*CLAIM_COLUMNS, "reasons", "status"), "sorted_claims")
+    for status in ("malformed", "unmatched"):
+        write_rejects(checked.where(F.col("status") == status).drop("status"), f"{path}/{status}")
+    return {r["status"]: r["count"] for r in checked.groupBy("status").count().collect()}
+
+
 def claims_sample(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED, fraction: float = 0.05) -> DataFrame:
     """Repeatable sample of claims with replacement (Poisson copies per row)."""
     return sample_with_replacement(claims(spark, folder).select(*CLAIM_COLUMNS), fraction, seed)

@@ -167,7 +167,8 @@ def build_masked_subset(member_lines: DataFrame, layout: Layout, claims: DataFra
                         words: WordLists, seed: int = DEFAULT_SEED, percent: float = 5.0,
                         as_of: Column | None = None, hot_share: float = 0.001) -> MaskedSubset:
     """Plan the masked subset over DataFrames (see the module doc)."""
-    flagged = V.validate_lines(drop_header_lines(member_lines), layout)
+    file_col = "file_path" if "file_path" in member_lines.columns else "file_name"
+    flagged = V.validate_lines(drop_header_lines(member_lines, file_col), layout)
     return MaskedSubset(flagged, layout, claims, providers, words, seed, percent, as_of, hot_share)
 
 
@@ -222,12 +223,12 @@ def integrity_check(run: MaskedSubset) -> DataFrame:
 
 
 def masked_subset_from_tables(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED,
-                              percent: float = 5.0) -> MaskedSubset:
-    """Plan the masked subset over the tables of a folder."""
+                              percent: float = 5.0, claims: str = "claim_records") -> MaskedSubset:
+    """Plan the masked subset over the tables of a folder, with the named claim table."""
     layout = load_layout(read_table(spark, folder, "layout_lines"), "member")
     return build_masked_subset(
         read_table(spark, folder, "member_lines"), layout,
-        read_table(spark, folder, "claim_records"), read_table(spark, folder, "provider_records"),
+        read_table(spark, folder, claims), read_table(spark, folder, "provider_records"),
         WordLists(read_table(spark, folder, "word_lists")), seed=seed, percent=percent)
 
 
@@ -236,6 +237,11 @@ def masked_subset(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED, pe
     return masked_subset_from_tables(spark, folder, seed, percent).claims
 
 
+def masked_subset_skewed(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED, percent: float = 5.0) -> DataFrame:
+    """Masked claims of a claim file in which one member may hold a third of all rows."""
+    return masked_subset_from_tables(spark, folder, seed, percent, claims="skewed_claim_records").claims
+
+
 def masked_subset_members(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED,
                           percent: float = 5.0) -> DataFrame:
     """Masked members of the subset: every valid member with a kept claim."""
@@ -261,26 +267,28 @@ def subset_integrity_check(spark: SparkSession, folder: str, seed: int = DEFAULT
 
 
 def run_masked_subset(spark: SparkSession, member_path: str, layout_path: str, claims_path: str,
-                      providers_path: str, words: DataFrame, output: str, seed: int = DEFAULT_SEED,
+                      providers_path: str, words: DataFrame, output: str, crosswalks: str, seed: int = DEFAULT_SEED,
                       percent: float = 5.0) -> dict[str, int]:
     """Run the subset job from files and write its outputs under ``output``.
 
     Member files are read as text through the layout file; claims and
     providers as header CSV with every column text.  Writes ``claims``,
     ``members`` and ``providers`` as header CSV folders (overwriting), the
-    member rejects to ``rejects``, and the two crosswalks under
-    ``crosswalks/`` -- keep that folder apart from the masked output.
+    member rejects to ``rejects``.  The two crosswalks, which undo the masking, go
+    to the folder ``crosswalks``, which must lie outside ``output``.
     Returns the stage row counts.
     """
+    out = output.rstrip("/")
+    if f"{crosswalks}/".startswith(f"{out}/"):
+        raise ValueError("crosswalks must be stored apart from the masked output")
     layout_df = read_lines(spark, layout_path).withColumn("layout_name", F.lit("member"))
     layout = load_layout(layout_df, "member")
     run = build_masked_subset(read_lines(spark, member_path), layout, read_header_csv(spark, claims_path),
                               read_header_csv(spark, providers_path), WordLists(words), seed=seed, percent=percent)
-    out = output.rstrip("/")
     write_csv(run.claims, f"{out}/claims")
     write_csv(run.members, f"{out}/members")
     write_csv(run.providers, f"{out}/providers")
     write_rejects(run.member_rejects, f"{out}/rejects")
-    run.member_crosswalk.write.mode("overwrite").parquet(f"{out}/crosswalks/memberid")
-    run.provider_crosswalk.write.mode("overwrite").parquet(f"{out}/crosswalks/providerid")
+    run.member_crosswalk.write.mode("overwrite").parquet(f"{crosswalks}/memberid")
+    run.provider_crosswalk.write.mode("overwrite").parquet(f"{crosswalks}/providerid")
     return {r["stage"]: r["rows"] for r in run.report.collect()}

@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 
 def read_lines(spark: SparkSession, path: str, line_sep: str | None = "\n") -> DataFrame:
     """One row per line of the text files at ``path``: ``file_name``
-    (base name), ``line_no`` (1-based within the file) and ``value``.
+    (base name), ``line_no`` (1-based within the file), ``value`` and
+    ``file_path``, which tells files of one name in several folders apart.
 
     Lines end at ``line_sep`` only (default ``\n``), so a carriage return
     stays part of its line, as it was sent; ``None`` uses Spark's default
@@ -39,6 +40,7 @@ def read_lines(spark: SparkSession, path: str, line_sep: str | None = "\n") -> D
         F.regexp_extract("_path", r"([^/]*)$", 1).alias("file_name"),
         (F.col("_offset") + F.col("_id") - F.col("_first") + 1).alias("line_no"),
         "value",
+        F.col("_path").alias("file_path"),
     )
 
 

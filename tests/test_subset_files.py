@@ -27,7 +27,7 @@ def test_run_from_files(spark, data_dir, scratch_dir):
     out = f"{scratch_dir}/out"
     counts = run_masked_subset(spark, f"{scratch_dir}/members", f"{scratch_dir}/layout.csv",
                                f"{scratch_dir}/claim_records.csv", f"{scratch_dir}/provider_records.csv",
-                               spark.read.parquet(f"{folder}/word_lists.parquet"), out, seed=42, percent=5)
+                               spark.read.parquet(f"{folder}/word_lists.parquet"), out, f"{scratch_dir}/keys", seed=42, percent=5)
     assert counts["claims_sampled"] == counts["claims_dropped"] + counts["claims_out"]
     assert counts["members_in"] == sum(len(v) for v in members.values()) - len(members)
 
@@ -53,8 +53,8 @@ def test_run_from_files(spark, data_dir, scratch_dir):
     with contextlib.redirect_stdout(buf):
         main(["masked-subset", "--members", f"{scratch_dir}/members", "--layout", f"{scratch_dir}/layout.csv",
               "--claims", f"{scratch_dir}/claim_records.csv", "--providers", f"{scratch_dir}/provider_records.csv",
-              "--words", f"{folder}/word_lists.parquet", "--output", f"{scratch_dir}/out2", "--seed", "42"])
+              "--words", f"{folder}/word_lists.parquet", "--output", f"{scratch_dir}/out2", "--crosswalks", f"{scratch_dir}/keys2", "--seed", "42"])
     assert json.loads(buf.getvalue().strip().splitlines()[-1]) == counts
-    xw = spark.read.parquet(f"{out}/crosswalks/memberid")
+    xw = spark.read.parquet(f"{scratch_dir}/keys/memberid")
     assert xw.join(mem.select("memberid").withColumnRenamed("memberid", "new_key"), "new_key", "left_semi").count() \
         == counts["members_out"]
