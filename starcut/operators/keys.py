@@ -10,7 +10,7 @@ running total of the (small, bounded) table of bucket counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcut.functions.hashing import keyed_hash
@@ -58,25 +58,33 @@ def surrogate_keys(df: DataFrame, key: str, seed: int, purpose: str = "surrogate
     masking is reversible.
     """
     keys = df.select(F.col(key).alias("old_key")).where(F.col("old_key").isNotNull()).distinct()
-    taken = keys.where(F.col("old_key").rlike("^978[0-9]{10}$")).withColumnRenamed("old_key", "new_key")
-    if taken.isEmpty():
-        return with_new_key(dense_hash_rank(keys, "old_key", seed, purpose), "rank", seed, purpose)
-    return _avoiding(keys, taken, seed, purpose)
+    taken = keys.where(like_new_key("old_key")).select("old_key")
+    return add_new_keys(keys, seed, purpose, None if taken.isEmpty() else taken)
+
+
+def like_new_key(column: str) -> Column:
+    """Whether a source key has the shape of a new one, as in a table masked before."""
+    return F.col(column).rlike("^978[0-9]{10}$")
 
 
-def _avoiding(keys: DataFrame, taken: DataFrame, seed: int, purpose: str) -> DataFrame:
-    """New keys that are not ``taken``: keys that meet a taken one are numbered
-    again behind all others, until none is left (two or three turns in practice)."""
-    taken = materialize(taken, "taken_keys")
+def add_new_keys(keys: DataFrame, seed: int, purpose: str, taken: DataFrame | None = None) -> DataFrame:
+    """Add ``new_key`` to rows with distinct ``old_key``; no new key is in ``taken`` (one column).
+
+    Keys that meet a taken one are numbered again behind all others, until none is
+    left (two or three turns in practice).
+    """
+    if taken is None:
+        return with_new_key(dense_hash_rank(keys, "old_key", seed, purpose), "rank", seed, purpose)
+    taken = materialize(taken.toDF("new_key").distinct(), "taken_keys")
     done, first = None, 0
     left, count = materialize_counted(keys, "keys_to_number")
     while count:
         ranked = dense_hash_rank(left, "old_key", seed, purpose).withColumn("rank", F.col("rank") + F.lit(first))
         named = materialize(with_new_key(ranked, "rank", seed, purpose), "numbered_keys")
-        free = named.join(taken, "new_key", "left_anti").select("old_key", "new_key")
+        free = named.join(taken, "new_key", "left_anti").select(*keys.columns, "new_key")
         done = free if done is None else done.unionByName(free)
         first += count
-        left, count = materialize_counted(named.join(taken, "new_key", "left_semi").select("old_key"), "keys_to_number")
+        left, count = materialize_counted(named.join(taken, "new_key", "left_semi").select(*keys.columns), "keys_to_number")
     return done
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from starcut.operators import validation as V
 from starcut.operators.joins import MAX_BROADCAST_ROWS, hot_keys_of, join_hot_keys_apart
-from starcut.operators.keys import dense_hash_rank, with_new_key
+from starcut.operators.keys import add_new_keys, like_new_key
 from starcut.operators.layout import Layout, load_layout
 from starcut.operators.lines import drop_header_lines
 from starcut.operators.masking import WordLists, add_fake_columns
@@ -62,7 +62,8 @@ class MaskedSubset:
         # The claim count is observed while the claims are read for the draws (every row is
         # read there), so the report needs no second pass over the largest input.
         obs_claims = Observation("subset_claims")
-        claims_seen = self.source_claims.observe(obs_claims, F.count(F.lit(1)).alias("rows"))
+        claims_seen = self.source_claims.observe(obs_claims, F.count(F.lit(1)).alias("rows"),
+                                                  F.count_if(like_new_key("memberid") | like_new_key("providerid")).alias("like_new"))
         valid = V.valid_rows(flagged, layout)
         self._valid = valid
         # Every later step reads the draws: write them once (a few percent of the claims).
@@ -79,13 +80,12 @@ class MaskedSubset:
         provider_rows = _one_row_per_key(
             providers.join(distinct_keys(self._draws, "providerid", "_dk"), F.col("providerid") == F.col("_dk"),
                            "left_semi"), "providerid", ("record_id",)).withColumnRenamed("providerid", "old_key")
+        taken = self._keys_like_new_ones(obs_claims.get["like_new"] > 0)
         # Written once, apart from the output, and counted while written.
         self._member_table, m_rows = materialize_counted(
-            with_new_key(dense_hash_rank(member_rows, "old_key", seed, "memberid"), "rank", seed, "memberid"),
-            "crosswalk_memberid")
+            add_new_keys(member_rows, seed, "memberid", taken), "crosswalk_memberid")
         self._provider_table, p_rows = materialize_counted(
-            with_new_key(dense_hash_rank(provider_rows, "old_key", seed, "providerid"), "rank", seed, "providerid"),
-            "crosswalk_providerid")
+            add_new_keys(provider_rows, seed, "providerid", taken), "crosswalk_providerid")
         self._input_counts = {"claims_in": int(obs_claims.get["rows"]), "claims_sampled": sampled}
         self.member_crosswalk = self._member_table.select("old_key", "new_key")
         self.provider_crosswalk = self._provider_table.select("old_key", "new_key")
@@ -108,6 +108,16 @@ class MaskedSubset:
         self._providers_out: DataFrame | None = None
         self._report: DataFrame | None = None
 
+    def _keys_like_new_ones(self, in_claims: bool) -> DataFrame | None:
+        """Source keys that a new key could equal, or None where no table has any."""
+        members = self._flagged.where(F.col("_raw").rlike("978[0-9]{10}"))
+        if not in_claims and self._providers.where(like_new_key("providerid")).isEmpty() and members.isEmpty():
+            return None
+        keys = self.source_member_keys.unionByName(self.source_provider_keys)
+        for column in ("memberid", "providerid"):
+            keys = keys.unionByName(distinct_keys(self.source_claims, column, "old_key"))
+        return keys.where(like_new_key("old_key"))
+
     @property
     def members(self) -> DataFrame:
         """Valid members with a kept claim, masked, under their new keys."""

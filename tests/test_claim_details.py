@@ -3,8 +3,13 @@
 from collections import Counter
 
 from starcut.operators.keys import surrogate_keys
+from starcut.operators.layout import load_layout
+from starcut.operators.masking import WordLists
+from starcut.operators.subset import remap_foreign_keys
 from starcut.plans.claims import CLAIM_COLUMNS, claim_detail_table, claim_format_rejects, sorted_claims, write_claim_errors
+from starcut.plans.masked_subset import build_masked_subset, integrity_check
 from starcut.plans.member_files import member_file_load
+from starcut.sources.tables import read_table
 
 
 def test_claims_are_loaded_or_set_aside(spark, data_dir, scratch_dir):
@@ -33,3 +38,14 @@ def test_masking_masked_keys_gives_no_source_key(spark):
     again = surrogate_keys(first, "new_key", 42).collect()
     old, new = {r["old_key"] for r in again}, {r["new_key"] for r in again}
     assert len(old) == len(new) == 50 and not old & new
+
+
+def test_subset_of_masked_providers_gives_no_source_key(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    tables = {t: read_table(spark, folder, t) for t in ("member_lines", "layout_lines", "claim_records", "provider_records", "word_lists")}
+    keys = [("providerid", surrogate_keys(tables["provider_records"], "providerid", 42, "providerid"))]
+    run = build_masked_subset(tables["member_lines"], load_layout(tables["layout_lines"], "member"), remap_foreign_keys(tables["claim_records"], keys),
+                              remap_foreign_keys(tables["provider_records"], keys), WordLists(tables["word_lists"]), seed=42)
+    found = {r["check"]: r["violations"] for r in integrity_check(run).collect()}
+    assert run.claims.count() > 0
+    assert not any(n for check, n in found.items() if check != "provider_without_claim")
