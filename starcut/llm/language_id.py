@@ -20,11 +20,12 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from starcut.llm.arrow_text import byte_trigrams, find_words, map_texts, sums_by_text, text_blocks, text_bytes
 from starcut.llm.row_filter import rows_with_ids
-from starcut.llm.sampling import bounded_sample
+from starcut.llm.sampling import sample_position
 from starcut.session import materialize
 
-#: Labelled texts that the language profiles are fitted on, at most (about).
-SAMPLE_ROWS = 2000
+#: Labelled texts that the language profiles are fitted on (about), and how many of them each
+#: language has at least (about, or all of its texts), however rare it is.
+SAMPLE_ROWS, LANGUAGE_ROWS = 2000, 100
 BUCKET_BITS = 14
 #: A language needs so many labelled texts to be known.
 LEAST_TEXTS = 3
@@ -69,9 +70,18 @@ def fit_language_model(texts: list[str], languages: list[str]) -> LanguageModel:
 
 
 def train_language_model(labelled: DataFrame, id_column: str, rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """Fit language profiles on a sample of about ``rows`` rows with ``text`` and ``lang``."""
-    sample = bounded_sample(labelled, id_column, rows).where("text IS NOT NULL AND lang IS NOT NULL").select(
-        "text", F.lower("lang").alias("lang")).collect()
+    """Fit profiles of all languages that have enough rows with ``text`` and ``lang``.
+
+    Languages are counted over the whole table.  About ``rows`` rows are sampled from it, and
+    more from rare languages, so that a language is known in a large table if it is in a small one.
+    """
+    texts = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select(id_column, "text", F.lower("lang").alias("lang"))
+    counts = texts.groupBy("lang").count().where(F.col("count") >= LEAST_TEXTS).collect()
+    if not counts:
+        return fit_language_model([], [])
+    total = sum(r["count"] for r in counts)
+    shares = F.create_map(*(F.lit(x) for r in counts for x in (r.lang, max(rows / total, LANGUAGE_ROWS / r["count"]))))
+    sample = texts.where(sample_position(F.coalesce(id_column, F.xxhash64("text"))) < F.try_element_at(shares, F.col("lang"))).select("text", "lang").collect()
     return fit_language_model([r.text for r in sample], [r.lang for r in sample])
 
 

@@ -107,6 +107,14 @@ def test_languages_by_text_and_by_other_evidence(spark):
     assert language_id.identify_languages(records.limit(0).drop("scores"), model).count() == 0
 
 
+def test_rare_languages_have_a_profile(spark):
+    # Made-up labels: two of 20,000 texts are too few to know a language, five are enough.
+    label = F.when(F.col("id") < 5, "Zz").when(F.col("id") < 7, "yy").when(F.col("id") < 300, "bb").otherwise("aa")
+    labelled = spark.range(20_000).select(F.when(F.col("id") > 2, F.col("id")).alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"), label.alias("lang"))
+    assert language_id.train_language_model(labelled, "doc_id", 50).languages == ["aa", "bb", "zz"]
+    assert language_id.train_language_model(labelled.limit(0), "doc_id").languages == []
+
+
 def test_licences(spark):
     wrapped = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
