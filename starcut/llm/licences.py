@@ -54,6 +54,8 @@ SIGNS = ("licens", "permission", "warranty", "redistribut")
 #: Stands between the lines of a text and its sentences, so that no rule runs across.
 BREAK = "end of all lines"
 SENTENCE_END = r"[.;:!?][^\w\s]*\s+(?:\d+\. |[-*] )?|\n\s*\n"
+#: Blanks and signs before the first word of a line, such as the marks of source comments.
+LINE_MARKS = r"(?m)^[^\p{L}\p{N}\n]+"
 
 
 def normalised(sentence: Column) -> Column:
@@ -72,12 +74,12 @@ def recognise_licences(documents: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``sentences`` (identifiers of the licence sentences, in order), ``licences`` and
     ``uses`` (what they allow), all arrays.  A sentence may fill a line or be wrapped over
-    several.  Null, empty and all other texts have empty arrays; repeated rows are scanned
+    several, also in source comments.  Null, empty and all other texts have empty arrays; repeated rows are scanned
     alike; further columns are ignored.
     """
     text, low = F.col("text"), F.lower("text")
     signs = reduce(lambda a, b: a | b, (low.contains(s) for s in SIGNS))
-    units = F.concat(F.split(text, "\n"), F.array(F.lit(BREAK)), F.split(text, SENTENCE_END))
+    units = F.concat(F.split(text, "\n"), F.array(F.lit(BREAK)), F.split(F.regexp_replace(text, LINE_MARKS, ""), SENTENCE_END))
     none = F.array().cast("array<string>")
     scanned = documents.select(F.col("doc_id").cast("long"), F.when(F.coalesce(signs, F.lit(False)), units).alias("units"))
     found = scanned.select("doc_id", F.coalesce(known_sentences(F.col("units")), none).alias("sentences"))

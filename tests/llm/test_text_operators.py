@@ -136,6 +136,25 @@ NONINFRINGEMENT. More text."""
     assert rows[2].uses == ["non-commercial"]
 
 
+APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License."""
+
+
+@pytest.mark.parametrize(("before", "mark", "after"), [("", "", ""), ("", "# ", "\nimport os"), ("/*\n", " * ", "\n */\nint x;"), ("", "// ", "")])
+def test_licence_in_source_comments(spark, before, mark, after):
+    text = before + "\n".join((mark + line).rstrip() for line in APACHE_HEADER.split("\n")) + after
+    assert licences.recognise_licences(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().licences == ["Apache-2.0"]
+
+
 def test_replies_are_linked_and_quotes_removed(spark):
     # Made-up mail: 3 answers 2, which answers 1; 4 answers 1; 5 quotes nothing known.
     mail = [("t", 1, "ann", "Shall we meet?\nAt noon perhaps."), ("t", 2, "bob", "On Monday ann wrote:\n> Shall we meet?\n> At noon perhaps.\n\nYes."),
