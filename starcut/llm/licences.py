@@ -11,6 +11,29 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+
+def gnu_sentences(key: str, title: str, spdx: str, version: str, dated: str) -> dict[str, str]:
+    """Sentences of one version of a GNU licence: short notices, its title with version and
+    date, and the usual notice in one sentence."""
+    number = version if "." in version else f"{version}.0"
+    notices = [f"{start} the {title}{v}" for start in ("Licensed under", "This work is licensed under", "This project is licensed under")
+               for v in (f", version {version}", f" v{version}", f" v{number}")]
+    tags = [f"SPDX-License-Identifier: {spdx}-{number}{end}" for end in ("", "-only", "-or-later")]
+    return {f"{key}-notice": "|".join(dict.fromkeys([*notices, *tags, f"{title} {dated}"])),
+            f"{key}-free": "|".join(f"{start}{TERMS.format(title)}, either version {version} of the License, or (at your option) any later version" for start in ("", "This program is free software: "))}
+
+
+#: What a notice of a GNU licence grants; the version follows in the same sentence or in the next one.
+TERMS = "you can redistribute it and/or modify it under the terms of the {} as published by the Free Software Foundation"
+#: Key, title, identifier, version and date of the GNU licences.
+GNU_LICENCES = (
+    ("gpl2", "GNU General Public License", "GPL", "2", "Version 2, June 1991"),
+    ("gpl3", "GNU General Public License", "GPL", "3", "Version 3, 29 June 2007"),
+    ("lgpl2", "GNU Library General Public License", "LGPL", "2", "Version 2, June 1991"),
+    ("lgpl21", "GNU Lesser General Public License", "LGPL", "2.1", "Version 2.1, February 1999"),
+    ("lgpl3", "GNU Lesser General Public License", "LGPL", "3", "Version 3, 29 June 2007"),
+    ("agpl3", "GNU Affero General Public License", "AGPL", "3", "Version 3, 19 November 2007"),
+)
 #: Sentences of common licences and notices, by identifier, with other spellings after ``|``.
 SENTENCES = {
     "apache-notice": "Licensed under the Apache License, Version 2.0|Released under the Apache License, Version 2.0|Licensed under the Apache License 2.0|SPDX-License-Identifier: Apache-2.0",
@@ -25,31 +48,53 @@ SENTENCES = {
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
-    "gpl3-notice": "This work is licensed under the GNU General Public License, version 3|Licensed under the GNU General Public License, version 3|Licensed under the GNU General Public License v3.0|SPDX-License-Identifier: GPL-3.0-only|SPDX-License-Identifier: GPL-3.0-or-later",
-    "gpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "bsd-advertising": "All advertising materials mentioning features or use of this software must display the following acknowledgement",
+    "bsd2-notice": "Released under the BSD 2-Clause License|Licensed under the BSD 2-Clause License|SPDX-License-Identifier: BSD-2-Clause",
+    "isc-notice": "Released under the ISC License|Licensed under the ISC License|This project is licensed under the ISC License|SPDX-License-Identifier: ISC",
+    "isc-grant": "|".join(f"Permission to use, copy, modify, {also} distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies" for also in ("and/or", "and")),
+    "cc0-notice": "CC0 1.0 Universal|Licensed under CC0 1.0|Licensed under CC0 1.0 Universal|This work is licensed under CC0 1.0 Universal|This work is marked with CC0 1.0|This work is marked with CC0 1.0 Universal|SPDX-License-Identifier: CC0-1.0",
+    "gpl-terms": TERMS.format("GNU General Public License"),
+    "lgpl-terms": TERMS.format("GNU Lesser General Public License"),
+    "lgpl2-terms": TERMS.format("GNU Library General Public License"),
+    "agpl-terms": TERMS.format("GNU Affero General Public License"),
+    **{f"version-{v}": f"either version {v} of the License, or (at your option) any later version|version {v} of the License" for v in ("2", "2.1", "3")},
     "gpl-hope": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY",
-    "mpl-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0|Licensed under the Mozilla Public License 2.0|SPDX-License-Identifier: MPL-2.0",
+    "mpl-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0|This Source Code Form is subject to the terms of the Mozilla Public License, v|Licensed under the Mozilla Public License 2.0|SPDX-License-Identifier: MPL-2.0",
     "cc-by-notice": "Licensed under CC BY 4.0|This work is licensed under a Creative Commons Attribution 4.0 International License",
     "cc-by-sa-notice": "Licensed under CC BY-SA 4.0|This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
     "cc-by-nc-notice": "Licensed under CC BY-NC 4.0|This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+} | {name: text for licence in GNU_LICENCES for name, text in gnu_sentences(*licence).items()}
+#: Parts of sentences that name a person or a work and so differ from text to text.
+PARTS = {
+    "bsd-endorsement": "to endorse or promote products derived from this software without",
+    "cc0-waiver": "waived all copyright and related or neighboring rights to",
 }
-#: Sentences that must follow each other, the licence that they make, and what it allows.
+#: Sentences (as regular expressions) that must follow each other, the licence that they make, and what it allows.
 RULES = (
     (("apache-notice",), "Apache-2.0", "permissive"),
     (("apache-grant", "apache-copy", "apache-basis"), "Apache-2.0", "permissive"),
     (("mit-notice",), "MIT", "permissive"),
     (("mit-grant", "mit-notice-kept", "mit-as-is"), "MIT", "permissive"),
     (("bsd-notice",), "BSD-3-Clause", "permissive"),
-    (("bsd-grant", "bsd-source", "bsd-binary"), "BSD-3-Clause", "permissive"),
-    (("gpl3-notice",), "GPL-3.0", "copyleft"),
-    (("gpl-free", "gpl-hope"), "GPL-3.0", "copyleft"),
+    (("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorsement"), "BSD-3-Clause", "permissive"),
+    (("bsd2-notice",), "BSD-2-Clause", "permissive"),
+    (("bsd-grant", "bsd-source", "bsd-binary(?! bsd-(?:endorsement|advertising))"), "BSD-2-Clause", "permissive"),
+    (("bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-endorsement"), "BSD-4-Clause", "permissive"),
+    (("isc-(?:notice|grant)",), "ISC", "permissive"),
+    (("cc0-(?:notice|waiver)",), "CC0-1.0", "permissive"),
+    (("gpl2-(?:notice|free)|gpl-terms version-2",), "GPL-2.0", "copyleft"),
+    (("gpl3-(?:notice|free)|gpl-terms version-3",), "GPL-3.0", "copyleft"),
+    (("lgpl2-(?:notice|free)|lgpl2-terms version-2",), "LGPL-2.0", "copyleft"),
+    (("lgpl21-(?:notice|free)|lgpl-terms version-2.1",), "LGPL-2.1", "copyleft"),
+    (("lgpl3-(?:notice|free)|lgpl-terms version-3",), "LGPL-3.0", "copyleft"),
+    (("agpl3-(?:notice|free)|agpl-terms version-3",), "AGPL-3.0", "copyleft"),
     (("mpl-notice",), "MPL-2.0", "copyleft"),
     (("cc-by-notice",), "CC-BY-4.0", "permissive"),
     (("cc-by-sa-notice",), "CC-BY-SA-4.0", "copyleft"),
     (("cc-by-nc-notice",), "CC-BY-NC-4.0", "non-commercial"),
 )
 #: Every known sentence has one of these; texts without any are not cut into sentences.
-SIGNS = ("licens", "permission", "warranty", "redistribut")
+SIGNS = ("licens", "permission", "warranty", "redistribut", "cc0", "waived")
 
 #: Stands between the lines of a text and its sentences, so that no rule runs across.
 BREAK = "end of all lines"
@@ -66,7 +111,11 @@ def known_sentences(units: Column) -> Column:
     """Identifiers of the known sentences among some pieces of text, in order."""
     spellings = [(F.lit(name), normalised(F.lit(text))) for name, texts in (*SENTENCES.items(), ("/", BREAK)) for text in texts.split("|")]
     table = F.map_from_arrays(F.array(*(s for _, s in spellings)), F.array(*(n for n, _ in spellings)))
-    return F.filter(F.transform(units, lambda unit: F.try_element_at(table, normalised(unit))), lambda name: name.isNotNull())
+
+    def identifier(sentence: Column) -> Column:
+        return F.coalesce(F.try_element_at(table, sentence), *(F.when(sentence.contains(part), F.lit(name)) for name, part in PARTS.items()))
+
+    return F.filter(F.transform(F.transform(units, normalised), identifier), lambda name: name.isNotNull())
 
 
 def recognise_licences(documents: DataFrame) -> DataFrame:
@@ -84,7 +133,7 @@ def recognise_licences(documents: DataFrame) -> DataFrame:
     scanned = documents.select(F.col("doc_id").cast("long"), F.when(F.coalesce(signs, F.lit(False)), units).alias("units"))
     found = scanned.select("doc_id", F.coalesce(known_sentences(F.col("units")), none).alias("sentences"))
     chain = F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" "))
-    hits = [F.when(chain.contains(f" {' '.join(names)} "), F.struct(F.lit(licence).alias("licence"), F.lit(use).alias("use"))) for names, licence, use in RULES]
+    hits = [F.when(chain.rlike(f" (?:{' '.join(names)}) "), F.struct(F.lit(licence).alias("licence"), F.lit(use).alias("use"))) for names, licence, use in RULES]
     hits = F.filter(F.array(*hits), lambda x: x.isNotNull())
     return found.select("doc_id", F.array_remove(F.array_distinct("sentences"), "/").alias("sentences"), F.array_distinct(hits["licence"]).alias("licences"), F.array_distinct(hits["use"]).alias("uses"))
 

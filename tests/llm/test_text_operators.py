@@ -155,6 +155,50 @@ def test_licence_in_source_comments(spark, before, mark, after):
     assert licences.recognise_licences(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().licences == ["Apache-2.0"]
 
 
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+ENDORSEMENT = """
+3. Neither the name of Example Inc. nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+ADVERTISING = """
+3. All advertising materials mentioning features or use of this software must
+   display the following acknowledgement: This product includes software.
+"""
+DISCLAIMER = "\nTHIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS WARRANTIES ARE DISCLAIMED."
+GNU = """This {0} is free software{1} you can redistribute it and/or modify
+it under the terms of the GNU {2} as published by
+the Free Software Foundation{3} either version {4} of the License, or
+(at your option) any later version.
+
+This {0} is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."""
+
+
+@pytest.mark.parametrize(("text", "licence"), [
+    (BSD + DISCLAIMER, "BSD-2-Clause"), (BSD + ENDORSEMENT + DISCLAIMER, "BSD-3-Clause"), (BSD + ADVERTISING + ENDORSEMENT.replace("3.", "4.") + DISCLAIMER, "BSD-4-Clause"),
+    (GNU.format("program", ";", "General Public License", ";", "2"), "GPL-2.0"), (GNU.format("program", ":", "General Public License", ",", "3"), "GPL-3.0"),
+    (GNU.format("library", ";", "Lesser General Public License", ";", "2.1"), "LGPL-2.1"), (GNU.format("library", ":", "Lesser General Public License", ",", "3"), "LGPL-3.0"),
+    (GNU.format("program", ":", "Affero General Public License", ",", "3"), "AGPL-3.0"), ("/* SPDX-License-Identifier: GPL-2.0 */\nint x;", "GPL-2.0"),
+    ("                    GNU GENERAL PUBLIC LICENSE\n                       Version 2, June 1991\n\n Copyright (C) 1989", "GPL-2.0"),
+    ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.", "ISC"),
+    ("To the extent possible under law, Ann Example has waived all copyright\nand related or neighboring rights to this work.", "CC0-1.0"),
+    ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed", "MPL-2.0")])
+def test_each_licence_has_its_own_name(spark, text, licence):
+    rows = [(1, text), (2, "\n".join(f"# {line}" for line in text.split("\n")))]
+    assert [r.licences for r in licences.recognise_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()] == [[licence]] * 2
+
+
 def test_replies_are_linked_and_quotes_removed(spark):
     # Made-up mail: 3 answers 2, which answers 1; 4 answers 1; 5 quotes nothing known.
     mail = [("t", 1, "ann", "Shall we meet?\nAt noon perhaps."), ("t", 2, "bob", "On Monday ann wrote:\n> Shall we meet?\n> At noon perhaps.\n\nYes."),
