@@ -1,19 +1,20 @@
 """Conversations from messages that quote each other, as in mail and forums.
 
-A reply repeats parts of earlier messages behind ``>`` marks.  Each quoted line is
-looked up among the lines that people wrote themselves, which tells what a message
-replies to; the quotes are then removed.
+A reply repeats parts of earlier messages behind ``>`` marks.  Each quoted line and
+sentence is looked up among those that people wrote themselves, which tells what a
+message replies to; the quotes are then removed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcut.session import materialize
 
 #: A line before a quote that only says who wrote it.
 ATTRIBUTION = r"^(On|Am|Le|El)\b.*:\s*$"
+SENTENCE_END = r"[.!?][^\w\s]*\s+|\n\s*\n"
 
 
 def quote_lines(text: Column) -> Column:
@@ -40,6 +41,42 @@ def passage_hash(words: Column) -> Column:
     return F.when(plain != "", F.xxhash64(plain))
 
 
+def passages(text: Column) -> Column:
+    """Hashes of the lines of a text and of its sentences, both within lines and across them,
+    so that a quote is known whether or not its lines were wrapped anew."""
+    units = F.concat(F.split(text, "\n"), F.split(text, SENTENCE_END), F.split(text, rf"{SENTENCE_END}|\n"))
+    return F.array_distinct(F.filter(F.transform(units, passage_hash), lambda x: x.isNotNull()))
+
+
+def quoted_passages(lines: Column) -> Column:
+    """What a text quotes, as an array of ``level`` and ``passages``.  Lines of other levels
+    part the blocks of a level like blank lines."""
+    def of_level(level: Column) -> Column:
+        block = F.array_join(F.transform(lines, lambda x: F.when(x["level"] == level, x["words"]).otherwise("")), "\n")
+        return F.struct(level.alias("level"), passages(block).alias("passages"))
+
+    levels = F.array_distinct(F.transform(lines, lambda x: x["level"]))
+    return F.transform(F.filter(levels, lambda level: level > 0), of_level)
+
+
+def latest_writers(written: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each quote with ``source_id``, the latest earlier message of its thread that wrote the passage.
+
+    ``written`` has ``thread``, ``passage`` and ``message_id``, ``quotes`` also ``level``.  Both are sorted
+    together into parts of equal size; what a part does not know comes from the parts before
+    it.  So a passage that a thread repeats all the time does not land in one task.
+    """
+    rows = written.select("thread", "passage", "message_id", F.lit(0).alias("level")).unionByName(quotes.select("thread", "passage", "message_id", "level"))
+    rows = materialize(rows.repartitionByRange("thread", "passage", "message_id").withColumn("part", F.spark_partition_id()), "passages")
+    writer = F.when(F.col("level") == 0, F.col("message_id"))
+    key = ["thread", "passage", "part"]
+    earlier = Window.partitionBy(*key).orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
+    parts_before = Window.partitionBy("thread", "passage").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = rows.groupBy(*key).agg(F.max(writer).alias("last")).withColumn("carried", F.max("last").over(parts_before)).where("carried IS NOT NULL")
+    found = rows.withColumn("source_id", F.max(writer).over(earlier)).where("level > 0").join(carried.drop("last"), key, "left")
+    return found.withColumn("source_id", F.coalesce("source_id", "carried")).where("source_id IS NOT NULL").drop("part", "carried")
+
+
 def link_replies(messages: DataFrame, template: str = "<|%s|>\n%s\n") -> DataFrame:
     """Conversations in reply order, without quotes.
 
@@ -48,22 +85,20 @@ def link_replies(messages: DataFrame, template: str = "<|%s|>\n%s\n") -> DataFra
     without quotes, and ``formatted``, its turn in the chat template.  Rows are sorted by
     conversation and message, so an answer never comes before what it answers.
 
-    A message replies to the one that wrote most of the lines it quotes at the first
-    level (the latest of several).  A line counts for the first message of the thread that has it.
+    A quoted passage counts for the latest earlier message of the thread that wrote it.  A message
+    replies to the one that wrote most of the passages it quotes (the latest of several), at the
+    first level that has any known ones.
     Messages without a known quote start a conversation.  Null and empty texts stay as
     they are, null roles are ``user`` in the template, repeated rows all come back, and
     messages without thread or id stand alone.  Further columns are ignored.
     """
     parsed = materialize(messages.select("thread", F.col("message_id").cast("long"), "role", quote_lines(F.col("text")).alias("lines")).select(
-        "thread", "message_id", "role", own_text(F.col("lines")).alias("text"),
-        F.transform(F.filter("lines", lambda x: x["level"] == 1), lambda x: passage_hash(x["words"])).alias("quoted")), "parsed_messages")
+        "thread", "message_id", "role", own_text(F.col("lines")).alias("text"), quoted_passages(F.col("lines")).alias("quoted")), "parsed_messages")
     known = parsed.where("message_id IS NOT NULL AND thread IS NOT NULL")
-    written = (known.select("thread", "message_id", F.explode(F.transform(F.split("text", "\n"), passage_hash)).alias("passage"))
-               .where("passage IS NOT NULL").groupBy("thread", "passage").agg(F.min("message_id").alias("source_id")))
-    quotes = known.select("thread", "message_id", F.explode(F.array_distinct("quoted")).alias("passage")).where("passage IS NOT NULL")
-    replies = materialize(quotes.join(written, ["thread", "passage"]).where("source_id < message_id")
-                          .groupBy("message_id", "source_id").agg(F.count(F.lit(1)).alias("lines"))
-                          .groupBy("message_id").agg(F.max(F.struct("lines", "source_id"))["source_id"].alias("reply_to")), "replies")
+    written = known.select("thread", "message_id", F.explode(passages(F.col("text"))).alias("passage"))
+    quotes = (known.select("thread", "message_id", F.inline("quoted")).select("thread", "message_id", "level", F.explode("passages").alias("passage")))
+    replies = materialize(latest_writers(written, quotes).groupBy("message_id", "level", "source_id").agg(F.count_distinct("passage").alias("passages"))
+                          .groupBy("message_id").agg(F.max(F.struct(-F.col("level"), "passages", "source_id"))["source_id"].alias("reply_to")), "replies")
     linked = parsed.drop("quoted", "thread").join(replies, "message_id", "left").join(first_messages(replies), "message_id", "left")
     formatted = F.format_string(template, F.coalesce("role", F.lit("user")), F.coalesce("text", F.lit("")))
     return (linked.select(F.coalesce("first_id", "message_id").alias("conversation_id"), "message_id", "reply_to", "role", "text", formatted.alias("formatted"))

@@ -213,6 +213,25 @@ def test_replies_are_linked_and_quotes_removed(spark):
     assert next(r.formatted for r in rows if r.message_id == 4) == "<|user|>\nToo early\n"
 
 
+def test_replies_to_repeated_wrapped_and_missing_messages(spark):
+    # Made-up mail: 1 and 3 say the same, 4 answers 3; 6 wraps the long line of 5; 8 quotes the missing 7, which quoted 2.
+    long = "The train leaves at nine from the old station and we should all be there in time"
+    mail = [(1, "Yes."), (2, "Who brings the cake?"), (3, "Yes."), (4, "> Yes.\nFine."), (5, f"Hello all\n{long}\nAnn"),
+            (6, f"> {long[:38]}\n> {long[38:]}\nI will."), (8, "> > Who brings the cake?\n> Not me, I fear.\nMe neither.")]
+    messages = spark.createDataFrame([("t", k, "user", text) for k, text in mail], "thread string, message_id long, role string, text string")
+    found = {r.message_id: r.reply_to for r in quoted_replies.link_replies(messages).collect()}
+    assert found == {1: None, 2: None, 3: None, 4: 3, 5: None, 6: 5, 8: 2}
+
+
+def test_latest_writers_equal_all_pairs(spark):
+    rng = np.random.default_rng(5)
+    written, quotes = ({(int(rng.integers(2)), int(rng.integers(3)), int(rng.integers(400))) for _ in range(n)} for n in (60, 500))
+    table = lambda rows: spark.createDataFrame(sorted(rows), "thread long, passage long, message_id long")
+    found = {(r.thread, r.passage, r.message_id): r.source_id for r in quoted_replies.latest_writers(table(written), table(quotes).withColumn("level", F.lit(1))).collect()}
+    expected = {q: max((w[2] for w in written if w[:2] == q[:2] and w[2] < q[2]), default=None) for q in quotes}
+    assert found == {q: w for q, w in expected.items() if w is not None}
+
+
 @pytest.mark.parametrize("recognise", [licences.recognise_licences, lambda d: quoted_replies.link_replies(d.select(F.lit("t").alias("thread"), F.col("doc_id").alias("message_id"), F.lit("r").alias("role"), "text"))])
 def test_native_operators_run_no_python(odd_documents, recognise):
     plan = recognise(odd_documents)._jdf.queryExecution().toString()
