@@ -37,6 +37,9 @@ PATTERNS = {
     "card": re.compile(r"[0-9](?:[ -]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
+#: Addresses spelled out in words, and the part by which texts with any are found.
+IN_WORDS = re.compile(r"(?i)\b[a-z0-9_-]+(?: dot [a-z0-9_-]+)* at [a-z0-9-]+(?: dot [a-z0-9-]+)+")
+AT_IN_WORDS = r"(?i) at [a-z0-9-]+ dot [a-z0-9-]"
 _NOT_LOCAL = re.compile(r"[^A-Za-z0-9._%+-]")
 
 Span = tuple[int, int, int, bool]
@@ -143,10 +146,11 @@ def _merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 def find_spans(texts: list[str], tagger: CharTagger) -> Iterator[list[Span]]:
     """All spans of each text by kind and start: those of the patterns, and those
-    of the tagger that do not overlap them."""
+    of the tagger and addresses in words that do not overlap them."""
     for text, learned in zip(texts, tagged_spans(texts, tagger), strict=True):
         fixed = pattern_spans(text)
-        yield sorted([*fixed, *without_overlaps(learned, fixed)])
+        in_words = [(0, *m.span(), True) for m in IN_WORDS.finditer(text)] if re.search(AT_IN_WORDS, text) else []
+        yield sorted([*fixed, *without_overlaps([*learned, *in_words], fixed)])
 
 
 def example_span(kind: str, rng: np.random.Generator) -> str:
@@ -210,7 +214,7 @@ def train_personal_data_tagger(documents: DataFrame, rows: int = SAMPLE_ROWS, ex
 
 def _block_spans(texts: pa.Array, tagger: CharTagger) -> Iterator[tuple[int, str, list[Span]]]:
     """Number, text and spans of the texts of a block that can have any."""
-    holding = np.flatnonzero(pc.match_substring_regex(texts, f"[{ANCHORS}]").to_numpy(zero_copy_only=False))
+    holding = np.flatnonzero(pc.match_substring_regex(texts, f"{AT_IN_WORDS}|[{ANCHORS}]").to_numpy(zero_copy_only=False))
     some = texts.take(pa.array(holding)).to_pylist()
     yield from zip(holding.tolist(), some, find_spans(some, tagger), strict=True)
 
@@ -219,7 +223,7 @@ def find_personal_data(documents: DataFrame, tagger: CharTagger) -> DataFrame:
     """All spans of personal data in every whole text.
 
     Returns ``doc_id`` and ``spans``, an array of ``kind``, ``start``, ``end`` (in characters, end
-    exclusive) and ``learned`` (not found by a fixed pattern), ordered by kind and start.
+    exclusive) and ``learned`` (a further spelling, not one of the usual forms), ordered by kind and start.
     Null and empty texts have none; repeated rows are searched alike; further columns are
     ignored.
     """

@@ -81,6 +81,14 @@ def test_tagger_on_held_out_examples(spark, data_dir, tagger):
     assert right[tags == 0].mean() > 0.98
 
 
+def test_addresses_spelled_out_in_words(spark, tagger):
+    # Made-up addresses.
+    texts = ["please write to jane dot doe at example dot com for more", "the answer came from peter at garden dot org last week", "we met at noon and looked at the dot"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = [r.text for r in personal_data.mask_personal_data(documents, tagger).orderBy("doc_id").collect()]
+    assert masked == ["please write to [email] for more", "the answer came from [email] last week", texts[2]]
+
+
 def test_masking_keeps_everything_else(spark, odd_documents, tagger):
     assert personal_data.mask_personal_data(odd_documents, tagger).collect() == odd_documents.collect()
     # A made-up address, twice, so that two rows are equal.
