@@ -4,8 +4,9 @@ detection, crosswalk upkeep and bulk loads."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starcut.functions.text import blank_to_null
@@ -17,8 +18,8 @@ from starcut.operators.lines import MEMBER_RECORD_FIELDS, positional_fields
 from starcut.operators.profiling import compare_records, latest_per_key, record_history
 from starcut.plans import DEFAULT_SEED
 from starcut.plans.member_files import member_data_lines, member_file_load
-from starcut.session import HadoopFS, materialize
-from starcut.sources.keyed import VERSION_COL, KeyedParquetTable, merge_newest, newest_per_key
+from starcut.session import HadoopFS, materialize, scratch_path
+from starcut.sources.keyed import append_changes, read_current, start_table
 from starcut.sources.tables import read_table
 from starcut.streaming.parse import MESSAGE_ID, parse_member_messages
 
@@ -151,15 +152,21 @@ def _committed_versions(fs: HadoopFS, root: str) -> list[int]:
 def publish_crosswalk(spark: SparkSession, crosswalk: DataFrame, root: str) -> str:
     """Write a crosswalk as a new version folder ``v<n>`` under ``root``.
 
-    A version becomes visible when its write commits (Spark writes the
-    ``_SUCCESS`` marker last), so readers see a complete old or new version;
-    an existing version folder is never written to, and two writers racing for
-    the same number make one of them fail rather than mix their rows.
+    The rows go to a folder of their own, which becomes the version by a rename, so readers see a
+    complete old or new version.  Of two writers that reach for the same number the later one raises
+    :class:`FileExistsError`, and its rows are removed again; it can then extend the new version.
     """
     fs = HadoopFS(spark, root)
     existing = [int(n[1:]) for n in fs.list_names(root) if n.startswith("v") and n[1:].isdigit()]
-    version = f"v{max(existing, default=0) + 1:010d}"
-    crosswalk.write.mode("errorifexists").parquet(f"{root}/{version}")
+    version, own = f"v{max(existing, default=0) + 1:010d}", f"_new-{uuid.uuid4().hex}"
+    crosswalk.write.parquet(f"{root}/{own}")
+    renamed = fs.rename(f"{root}/{own}", f"{root}/{version}")
+    # Where the version exists, file systems refuse the rename or put the folder inside it, out of readers' sight.
+    lost = [f for f in (f"{root}/{own}", f"{root}/{version}/{own}") if fs.exists(f)]
+    for folder in lost:
+        fs.delete(folder)
+    if lost or not renamed:
+        raise FileExistsError(f"another writer published {root}/{version}")
     return version
 
 
@@ -171,53 +178,33 @@ def read_crosswalk(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/v{versions[-1]:010d}")
 
 
-def bulk_keyed_load(store: DataFrame, lines: DataFrame, load_time: Column | None = None) -> tuple[DataFrame, DataFrame]:
-    """Merge positionally parsed member lines into keyed member rows.
+# Version of a member row loaded from a file: load time, then file and line.
+BULK_VERSION_TYPE = "struct<ts:timestamp,file:string,line:bigint>"
 
-    Returns the merged table and the ``taken``/``skipped`` line counts.  Each
-    taken line replaces the row with its memberid; among lines of one member
-    the last by (file_name, line_no) wins; its ``written_at`` is the load time.
-    """
-    load_time = load_time if load_time is not None else F.current_timestamp()
-    fields = positional_fields(lines)
-    version = F.struct(F.col("file_name"), F.col("line_no"))
-    updates = newest_per_key(fields.withColumn("written_at", load_time), "memberid", version,
-                             [*RECORD_COLUMNS, "written_at"])
-    current = store.select(*RECORD_COLUMNS, "written_at", F.lit(None).cast(updates.schema[VERSION_COL].dataType)
-                           .alias(VERSION_COL))
-    merged = merge_newest(current, updates, "memberid", [*RECORD_COLUMNS[1:], "written_at"])
-    taken = fields.agg(F.count(F.lit(1))).scalar()
-    counts = lines.agg(F.count(F.lit(1)).alias("_all")).select(
-        taken.alias("taken"), (F.col("_all") - taken).alias("skipped"))
-    return merged.drop(VERSION_COL), counts
-
-
-def bulk_load_keyed_table(table: KeyedParquetTable, lines: DataFrame, load_time: dt.datetime | None = None) -> dict:
-    """Load member lines (headers already dropped) positionally into a keyed table.
-
-    Each line with exactly 13 fields replaces the stored row of its memberid
-    (the last by file and line among a member's lines); ``written_at`` is the
-    load time, which also leads the version, so a rerun rewrites the same
-    values.  Returns the numbers of lines taken and skipped.
-    """
-    ts = F.lit(load_time or dt.datetime.now(dt.timezone.utc)).cast("timestamp")
-    fields = positional_fields(lines).withColumn("written_at", ts)
-    version = F.struct(ts.alias("ts"), F.col("file_name").alias("file"), F.col("line_no").alias("line"))
-    table.upsert(fields.withColumn("_v", version), F.col("_v"))
-    counts = lines.agg(F.count(F.lit(1)).alias("all")).select(
-        fields.agg(F.count(F.lit(1))).scalar().alias("taken"), "all").first()
-    return {"taken": counts["taken"], "skipped": counts["all"] - counts["taken"]}
 
+def bulk_load_keyed_table(lines: DataFrame, table: str, load_time: dt.datetime | None = None) -> dict:
+    """Load member lines (headers already dropped) positionally into the keyed table in the folder ``table``.
 
-# Version of a bulk-loaded member row: load time, then file and line.
-BULK_VERSION_TYPE = "struct<ts:timestamp,file:string,line:bigint>"
+    Each line with exactly 13 fields replaces the stored row of its memberid (the last by file and line
+    among a member's lines); ``written_at`` is the load time, which also leads the version and names the
+    batch, so a rerun writes the same rows again.  Returns the numbers of lines ``taken`` and ``skipped``,
+    counted while they are loaded.
+    """
+    load_time = load_time or dt.datetime.now(dt.timezone.utc)
+    all_lines, taken = Observation("lines"), Observation("taken")
+    fields = positional_fields(lines.observe(all_lines, F.count(F.lit(1)).alias("n"))).observe(taken, F.count(F.lit(1)).alias("n"))
+    version = F.struct(F.col("written_at").alias("ts"), F.col("file_name").alias("file"), F.col("line_no").alias("line"))
+    append_changes(fields.withColumn("written_at", F.lit(load_time).cast("timestamp")), table, "memberid", version,
+                   [*RECORD_COLUMNS, "written_at"], f"load-{load_time:%Y%m%dT%H%M%S.%f}")
+    return {"taken": taken.get["n"], "skipped": all_lines.get["n"] - taken.get["n"]}
 
 
 def member_bulk_keyed_load(spark: SparkSession, folder: str) -> DataFrame:
     """The keyed member table after loading the member files positionally into it."""
-    merged, _ = bulk_keyed_load(member_store(spark, folder), member_data_lines(spark, folder))
-    return merged.select(*RECORD_COLUMNS, "written_at")
-
+    table = scratch_path(spark, "member_bulk_keyed_load")
+    start_table(member_store(spark, folder), table, BULK_VERSION_TYPE)
+    bulk_load_keyed_table(member_data_lines(spark, folder), table)
+    return read_current(spark, table, "memberid").select(*RECORD_COLUMNS, "written_at")
 
 
 def member_history(spark: SparkSession, folder: str) -> DataFrame:

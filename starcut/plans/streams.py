@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starcut.operators.lines import MEMBER_FIELDS, MEMBER_RECORD_FIELDS
 from starcut.session import scratch_path
-from starcut.sources.keyed import KeyedParquetTable
+from starcut.sources.keyed import read_current, start_table
 from starcut.sources.tables import read_table
 from starcut.streaming import jobs as J
 from starcut.streaming.parse import parse_member_messages
@@ -68,14 +68,25 @@ def member_stream_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(J.HOURLY_SCHEMA).parquet(f"{base}/counts")
 
 
+def start_member_table(spark: SparkSession, folder: str, purpose: str) -> str:
+    """A new keyed table with the rows of the stored members; returns its folder."""
+    path = f"{scratch_path(spark, purpose)}/table"
+    start_table(read_table(spark, folder, "member_store"), path, J.MESSAGE_VERSION_TYPE)
+    return path
+
+
+def read_member_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a keyed member table."""
+    return read_current(spark, path, "memberid").select(*MEMBER_RECORD_FIELDS, "written_at")
+
+
 def keyed_table_replay(spark: SparkSession, folder: str) -> DataFrame:
     """The keyed member table after the same batch of messages was applied twice."""
-    table = KeyedParquetTable(spark, f"{scratch_path(spark, 'keyed_table_replay')}/table", "memberid")
-    table.create(read_table(spark, folder, "member_store"), J.MESSAGE_VERSION_TYPE)
-    parsed = parse_member_messages(read_table(spark, folder, "member_messages")).where(F.col("error").isNull())
-    for _ in range(2):
-        table.upsert(J.member_updates(parsed), version=F.col("_v"))
-    return table.read().select(*MEMBER_RECORD_FIELDS, "written_at")
+    table = start_member_table(spark, folder, "keyed_table_replay")
+    parsed = parse_member_messages(read_table(spark, folder, "member_messages"))
+    for attempt in ("first", "second"):
+        J.append_updates(parsed, table, attempt)
+    return read_member_table(spark, table)
 
 
 def stream_batch_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,10 +101,6 @@ def stream_batch_append(spark: SparkSession, folder: str) -> DataFrame:
 
 def member_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The keyed member table after consuming every member message."""
-    base = scratch_path(spark, "member_stream_ingest")
-    table = KeyedParquetTable(spark, f"{base}/table", "memberid")
-    table.create(read_table(spark, folder, "member_store"), J.MESSAGE_VERSION_TYPE)
-    J.ingest_members(_messages(spark, folder), table, f"{base}/checkpoint", rejects_path=f"{base}/rejects",
-                     available_now=True)
-    return table.read().select(*MEMBER_RECORD_FIELDS, "written_at")
-
+    table = start_member_table(spark, folder, "member_stream_ingest")
+    J.ingest_members(_messages(spark, folder), table, f"{table}-progress", rejects_path=f"{table}-rejects", available_now=True)
+    return read_member_table(spark, table)

@@ -1,38 +1,27 @@
 """The keyed member table: read current rows, upsert by key.
 
-A keyed store (for example a Cassandra table keyed by memberid) replaces the
-row with the same key on every write.  :func:`read_keyed_table` and
-:func:`write_keyed_table` use such a store through its Spark connector when
-the caller names one.  :class:`KeyedParquetTable` gives the same semantics on
-plain files for clusters without one:
-
-* rows are hash-bucketed by key into ``data-<id>/_bucket=<b>`` folders;
-* an upsert reduces its input to the newest row per key, rewrites only the
-  buckets it touches into a new data folder, and publishes a new manifest
-  naming, per bucket, the folder that holds it;
-* a manifest is written under a temporary name and renamed into place, so
-  readers see the old or the new version, never a mix, and a version being
-  read is never overwritten;
-* every row carries the version that wrote it, and a row only replaces a
-  stored row with a lower version, so replaying a batch changes nothing.
+A keyed store (for example a Cassandra table keyed by memberid) replaces the row with the same
+key on every write.  :func:`read_keyed_table` and :func:`write_keyed_table` use such a store
+through its Spark connector when the caller names one.
+
+Without one, a keyed table is a folder of plain Parquet files, one subfolder per batch of
+changes.  A batch only appends its own rows (:func:`append_changes`), and an aggregate picks the newest
+row of each key on reading (:func:`read_current`).  Every row has the version that wrote it, so batches
+may arrive in any order, and a batch that is written again changes nothing.  Reading grows with
+the number of changes; to compact a table, start a new one from its current rows
+(:func:`start_table`) and let later batches go there.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starcut.session import HadoopFS
-
 VERSION_COL = "_version"
-BUCKET_COL = "_bucket"
-DEFAULT_BUCKETS = 64
-_MANIFESTS = "_manifests"
+_BATCH = "_batch"
 
 
 def read_keyed_table(spark: SparkSession, fmt: str, options: dict[str, str], schema: T.StructType) -> DataFrame:
@@ -55,119 +44,27 @@ def newest_per_key(df: DataFrame, key: str, version: Column, cols: Sequence[str]
     return best.select(*[F.col(f"_p.r.{c}").alias(c) for c in cols], F.col("_p.v").alias(VERSION_COL))
 
 
-def merge_newest(current: DataFrame, updates: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Rows of ``updates`` replace rows of ``current`` with the same key when
-    their ``_version`` is greater (a NULL stored version is the lowest).
-    Both sides hold one row per key."""
-    cur = current.select(key, *[F.col(c).alias(f"_c_{c}") for c in columns], F.col(VERSION_COL).alias("_cv"),
-                         F.lit(True).alias("_cp"))
-    upd = updates.select(F.col(key).alias("_uk"), *[F.col(c).alias(f"_u_{c}") for c in columns],
-                         F.col(VERSION_COL).alias("_uv"), F.lit(True).alias("_up"))
-    joined = cur.join(upd, F.col(key) == F.col("_uk"), "full_outer")
-    take_new = F.col("_up") & (F.col("_cp").isNull() | F.col("_cv").isNull() | (F.col("_uv") > F.col("_cv")))
-    return joined.select(
-        F.coalesce(F.col(key), F.col("_uk")).alias(key),
-        *[F.when(take_new, F.col(f"_u_{c}")).otherwise(F.col(f"_c_{c}")).alias(c) for c in columns],
-        F.when(take_new, F.col("_uv")).otherwise(F.col("_cv")).alias(VERSION_COL),
-    )
-
-
-class KeyedParquetTable:
-    """A keyed table on files with atomic, replay-safe upserts (see module doc)."""
-
-    def __init__(self, spark: SparkSession, root: str, key: str, num_buckets: int = DEFAULT_BUCKETS,
-                 files_per_bucket: int = 1):
-        """``num_buckets`` sets how much an upsert rewrites (a bucket is the unit);
-        ``files_per_bucket`` spreads the write of one bucket over that many tasks."""
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.key = key
-        self.num_buckets = num_buckets
-        self.files_per_bucket = files_per_bucket
-        self.fs = HadoopFS(spark, self.root)
-
-    # -- manifests -------------------------------------------------------
-    def _manifest_names(self) -> list[str]:
-        return sorted(n for n in self.fs.list_names(f"{self.root}/{_MANIFESTS}") if n.endswith(".json"))
-
-    def manifest(self) -> dict | None:
-        names = self._manifest_names()
-        if not names:
-            return None
-        return json.loads(self.fs.read_text(f"{self.root}/{_MANIFESTS}/{names[-1]}"))
-
-    def _publish(self, manifest: dict) -> None:
-        mdir = f"{self.root}/{_MANIFESTS}"
-        self.fs.mkdirs(mdir)
-        tmp = f"{mdir}/.tmp-{uuid.uuid4().hex}"
-        self.fs.write_text(tmp, json.dumps(manifest, sort_keys=True))
-        final = f"{mdir}/{manifest['version']:020d}.json"
-        if not self.fs.rename(tmp, final):
-            self.fs.delete(tmp, False)
-            raise RuntimeError(f"version {manifest['version']} of {self.root} was published concurrently")
-
-    # -- reading ---------------------------------------------------------
-    def read(self, with_version: bool = False) -> DataFrame:
-        m = self.manifest()
-        if m is None:
-            raise FileNotFoundError(f"no keyed table at {self.root}")
-        schema = T.StructType.fromJson(m["schema"])
-        paths = [f"{self.root}/{d}/{BUCKET_COL}={b}" for b, d in sorted(m["buckets"].items(), key=lambda x: int(x[0]))]
-        if not paths:
-            df = self.spark.createDataFrame([], schema)
-        else:
-            df = self.spark.read.schema(schema).parquet(*paths)
-        return df if with_version else df.drop(VERSION_COL)
-
-    # -- writing ---------------------------------------------------------
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.num_buckets)).cast("int")
-
-    def _write(self, df: DataFrame) -> str:
-        name = f"data-{uuid.uuid4().hex}"
-        spread = F.pmod(F.xxhash64(F.col(self.key), F.lit("file")), F.lit(self.files_per_bucket))
-        (df.withColumn(BUCKET_COL, self._bucket()).repartition(BUCKET_COL, spread)
-         .write.mode("errorifexists").partitionBy(BUCKET_COL).parquet(f"{self.root}/{name}"))
-        return name
-
-    def create(self, df: DataFrame, version_type: str, version: Column | None = None) -> None:
-        """Start the table from ``df`` (one row per key), at version 0.
-
-        ``version_type`` is the SQL type of the versions later upserts use; a
-        row loaded here without a version loses to any upserted row.
-        """
-        if self.manifest() is not None:
-            raise FileExistsError(f"a keyed table already exists at {self.root}")
-        rows = df.withColumn(VERSION_COL, (version if version is not None else F.lit(None)).cast(version_type))
-        name = self._write(rows)
-        present = {n.split("=", 1)[1] for n in self.fs.list_names(f"{self.root}/{name}") if n.startswith(BUCKET_COL)}
-        self._publish({"version": 0, "schema": json.loads(rows.schema.json()), "key": self.key,
-                       "num_buckets": self.num_buckets, "buckets": {b: name for b in sorted(present)}})
-
-    def upsert(self, updates: DataFrame, version: Column) -> int:
-        """Merge ``updates``: per key the row with the greatest ``version`` wins,
-        also against stored rows.  Returns the published version number."""
-        m = self.manifest()
-        if m is None:
-            raise FileNotFoundError(f"no keyed table at {self.root}")
-        schema = T.StructType.fromJson(m["schema"])
-        columns = [f.name for f in schema.fields if f.name not in (self.key, VERSION_COL)]
-        vtype = next(f.dataType for f in schema.fields if f.name == VERSION_COL)
-        newest = newest_per_key(updates, self.key, version.cast(vtype), [self.key, *columns])
-        newest = newest.withColumn(BUCKET_COL, self._bucket())
-        # One value per bucket: a bounded list.
-        touched = sorted(r[0] for r in newest.select(BUCKET_COL).distinct().collect())
-        if not touched:
-            return m["version"]
-        stored = [f"{self.root}/{m['buckets'][str(b)]}/{BUCKET_COL}={b}" for b in touched if str(b) in m["buckets"]]
-        current = (self.spark.read.schema(schema).parquet(*stored) if stored
-                   else self.spark.createDataFrame([], schema))
-        merged = merge_newest(current, newest.drop(BUCKET_COL), self.key, columns)
-        merged = merged.select(*[f.name for f in schema.fields])
-        name = self._write(merged)
-        buckets = dict(m["buckets"])
-        for b in touched:
-            buckets[str(b)] = name
-        version_no = m["version"] + 1
-        self._publish({**m, "version": version_no, "buckets": buckets})
-        return version_no
+def start_table(rows: DataFrame, path: str, version_type: str | None = None) -> None:
+    """Write the first rows of a keyed table, one per key, to a new folder.
+
+    Rows that have no version yet, because they come from elsewhere, get a null one of
+    ``version_type``, which any change replaces.
+    """
+    if version_type:
+        rows = rows.withColumn(VERSION_COL, F.lit(None).cast(version_type))
+    rows.write.parquet(f"{path}/{_BATCH}=start")
+
+
+def append_changes(changes: DataFrame, path: str, key: str, version: Column, columns: Sequence[str], batch: str) -> None:
+    """Append the newest row per ``key`` of a batch of changes, with the table's ``columns``.
+
+    ``batch`` names the batch: written again under its name after a failure, it takes the place of
+    what the failed attempt left.  Only its own rows are written, however large the table is.
+    """
+    newest_per_key(changes, key, version, columns).write.mode("overwrite").parquet(f"{path}/{_BATCH}={batch}")
+
+
+def read_current(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """The newest row of each key, with its version.  Reads the batches that are complete now."""
+    rows = spark.read.parquet(path).drop(_BATCH)
+    return newest_per_key(rows, key, F.col(VERSION_COL), [c for c in rows.columns if c != VERSION_COL])

@@ -10,13 +10,14 @@ there is none, a folder of message files with the same columns.
 from __future__ import annotations
 
 from collections.abc import Callable
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcut.operators.lines import MEMBER_RECORD_FIELDS
 from starcut.session import HadoopFS
-from starcut.sources.keyed import KeyedParquetTable
+from starcut.sources.keyed import append_changes
 from starcut.streaming.parse import FIELD_COUNT, MESSAGE_ID, MESSAGE_SCHEMA, NULL_VALUE, parse_member_messages, tap_line
 
 DEFAULT_TRIGGER = "10 seconds"
@@ -142,27 +143,26 @@ def read_appended(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch_id")
 
 
-def member_update_version():
-    return F.struct(F.col("msg_ts").alias("ts"), F.col("kafka_partition").alias("partition"),
-                    F.col("kafka_offset").alias("offset"))
+def append_updates(parsed: DataFrame, table: str, batch: str) -> None:
+    """Append the record that each parsed message proposes to the keyed member table."""
+    version = F.struct(F.col("written_at").alias("ts"), F.col("kafka_partition").alias("partition"), F.col("kafka_offset").alias("offset"))
+    updates = parsed.where(F.col("error").isNull()).withColumn("written_at", F.col("msg_ts"))
+    append_changes(updates, table, "memberid", version, [*MEMBER_RECORD_FIELDS, "written_at"], batch)
 
 
-def member_updates(parsed: DataFrame) -> DataFrame:
-    """The record that each parsed message proposes, with its version ``_v``."""
-    return parsed.select(*MEMBER_RECORD_FIELDS, F.col("msg_ts").alias("written_at"), member_update_version().alias("_v"))
-
-
-def ingest_members(stream: DataFrame, table: KeyedParquetTable, checkpoint: str,
-                   rejects_path: str | None = None, trigger: str | None = None, available_now: bool = False):
-    """Upsert every parsed message into the keyed member table.
+def ingest_members(stream: DataFrame, table: str, checkpoint: str, rejects_path: str | None = None,
+                   trigger: str | None = None, available_now: bool = False):
+    """Upsert every parsed message into the keyed member table in the folder ``table``.
 
     A message proposes its fields 2 to 13 under memberid = field 2, versioned
     by (msg_ts, partition, offset); per member the highest version wins, also
     against stored rows, and ``written_at`` becomes the winning msg_ts.
     Unparsable messages go to ``rejects_path`` with raw text and error.
-    Replaying a batch merges the same versions again and changes nothing.
+
+    The stream may stop anywhere.  Started again with its ``checkpoint``, it repeats the batch that it
+    was in, whose files take the place of the unfinished ones.
     """
-    parsed = parse_member_messages(stream)
+    stream_name = f"{crc32(checkpoint.encode()):08x}"  # streams with other checkpoints count their batches anew
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -170,10 +170,10 @@ def ingest_members(stream: DataFrame, table: KeyedParquetTable, checkpoint: str,
             if rejects_path:
                 (batch.where(F.col("error").isNotNull())
                  .select("topic", "kafka_partition", "kafka_offset", "msg_ts", "raw", "error")
-                 .write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}"))
-            table.upsert(member_updates(batch.where(F.col("error").isNull())), version=F.col("_v"))
+                 .write.mode("overwrite").parquet(f"{rejects_path}/batch_id={stream_name}-{batch_id}"))
+            append_updates(batch, table, f"{stream_name}-{batch_id}")
         finally:
             batch.unpersist()
 
-    writer = parsed.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    writer = parse_member_messages(stream).writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return _run(writer, trigger, available_now)

@@ -2,11 +2,13 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from starcut.plans.member_store import publish_crosswalk, read_crosswalk
+from starcut.session import HadoopFS
 from starcut.sources.files import read_header_csv, read_lines, write_csv
-from starcut.sources.keyed import KeyedParquetTable
+from starcut.sources.keyed import append_changes, read_current, start_table
 
 
 def test_read_lines_numbers_match_the_files(spark, scratch_dir):
@@ -37,20 +39,19 @@ def test_csv_round_trip_keeps_odd_values(spark, scratch_dir):
 
 
 def test_keyed_table_upsert_and_replay(spark, scratch_dir):
-    table = KeyedParquetTable(spark, f"{scratch_dir}/kt", "k", num_buckets=4, files_per_bucket=3)
-    start = spark.createDataFrame([("a", "1"), ("b", "2"), ("c", "3")], "k string, v string")
-    table.create(start, "bigint")
-    upd = spark.createDataFrame([("a", "10", 5), ("a", "11", 7), ("d", "4", 1), ("b", "20", 2)],
-                                "k string, v string, ver bigint")
-    table.upsert(upd, F.col("ver"))
-    first = sorted(table.read().collect())
-    assert first == [("a", "11"), ("b", "20"), ("c", "3"), ("d", "4")]
-    table.upsert(upd, F.col("ver"))  # replaying the batch changes nothing
-    assert sorted(table.read().collect()) == first
+    table = f"{scratch_dir}/kt"
+    current = lambda: sorted((r.k, r.v) for r in read_current(spark, table, "k").collect())
+    start_table(spark.createDataFrame([("a", "1"), ("b", "2"), ("c", "3")], "k string, v string"), table, "bigint")
+    changes = spark.createDataFrame([("a", "10", 5), ("a", "11", 7), ("d", "4", 1), ("b", "20", 2)], "k string, v string, ver bigint")
+    append_changes(changes, table, "k", F.col("ver"), ["k", "v"], "first")
+    after = [("a", "11"), ("b", "20"), ("c", "3"), ("d", "4")]
+    assert current() == after
+    for batch in ("first", "again"):  # the same batch once more, under its name or another, changes nothing
+        append_changes(changes, table, "k", F.col("ver"), ["k", "v"], batch)
+        assert current() == after
     older = spark.createDataFrame([("a", "old", 6)], "k string, v string, ver bigint")
-    table.upsert(older, F.col("ver"))  # a lower version loses
-    assert sorted(table.read().collect()) == first
-    assert table.manifest()["version"] == 3
+    append_changes(older, table, "k", F.col("ver"), ["k", "v"], "older")  # a lower version loses
+    assert current() == after
 
 
 def test_crosswalk_versions(spark, scratch_dir):
@@ -62,19 +63,33 @@ def test_crosswalk_versions(spark, scratch_dir):
     assert spark.read.parquet(f"{root}/{v1}").count() == 1
 
 
+def test_of_two_crosswalk_writers_one_fails(spark, scratch_dir, monkeypatch):
+    root = f"{scratch_dir}/xw"
+    rows = lambda *keys: spark.createDataFrame([(k, k) for k in keys], "old_key string, new_key string")
+    publish_crosswalk(spark, rows("a"), root)
+    with monkeypatch.context() as patch:  # the second writer looked before the first was done
+        patch.setattr(HadoopFS, "list_names", lambda self, path: [])
+        with pytest.raises(FileExistsError):
+            publish_crosswalk(spark, rows("b", "c"), root)
+    assert [r.old_key for r in read_crosswalk(spark, root).collect()] == ["a"]
+    assert HadoopFS(spark, root).list_names(root) == ["v0000000001"]
+    publish_crosswalk(spark, rows("a", "b", "c"), root)
+    assert read_crosswalk(spark, root).count() == 3
+
+
 def test_bulk_load_into_keyed_table_and_rerun(spark, data_dir, scratch_dir):
     import datetime as dt
 
     from starcut.plans.member_files import member_data_lines
     from starcut.plans.member_store import BULK_VERSION_TYPE, bulk_load_keyed_table, member_bulk_keyed_load
     folder = f"{data_dir}/sf0.001"
-    table = KeyedParquetTable(spark, f"{scratch_dir}/members", "memberid", num_buckets=8)
-    table.create(spark.read.parquet(f"{folder}/member_store.parquet"), BULK_VERSION_TYPE)
+    table = f"{scratch_dir}/members"
+    start_table(spark.read.parquet(f"{folder}/member_store.parquet"), table, BULK_VERSION_TYPE)
     lines = member_data_lines(spark, folder)
     t1 = dt.datetime(2026, 4, 1, 12, 0, 0)
-    counts = bulk_load_keyed_table(table, lines, t1)
+    counts = bulk_load_keyed_table(lines, table, t1)
     assert counts["taken"] + counts["skipped"] == lines.count() and counts["taken"] > 0
-    first = {r["memberid"]: r for r in table.read().collect()}
+    first = {r["memberid"]: r for r in read_current(spark, table, "memberid").drop("_version").collect()}
     expected = {r["memberid"]: r for r in member_bulk_keyed_load(spark, folder).collect()}
     assert set(first) == set(expected)
 
@@ -82,8 +97,8 @@ def test_bulk_load_into_keyed_table_and_rerun(spark, data_dir, scratch_dir):
         return tuple(v for k, v in r.asDict().items() if k != "written_at")
 
     assert {k: strip(v) for k, v in first.items()} == {k: strip(v) for k, v in expected.items()}
-    bulk_load_keyed_table(table, lines, t1 + dt.timedelta(hours=1))
-    second = {r["memberid"]: r for r in table.read().collect()}
+    bulk_load_keyed_table(lines, table, t1 + dt.timedelta(hours=1))
+    second = {r["memberid"]: r for r in read_current(spark, table, "memberid").drop("_version").collect()}
     assert {k: strip(v) for k, v in second.items()} == {k: strip(v) for k, v in first.items()}
 
 
