@@ -3,6 +3,8 @@ subsets and integrity reports."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from starcut.operators.lines import split_fields
 from starcut.operators.profiling import approx_cardinality, duplicate_keys, key_status, latest_per_key, top_keys
 from starcut.operators.sampling import sample_bernoulli as bernoulli
 from starcut.operators.sampling import sample_with_replacement
+from starcut.operators.subset import RowCounts
 from starcut.operators.subset import remap_foreign_keys as remap
 from starcut.operators.subset import subset_dimension as semi_subset
 from starcut.plans import DEFAULT_SEED
@@ -22,6 +25,8 @@ from starcut.session import materialize, materialize_counted, scratch_path
 from starcut.sources.files import read_header_csv, write_csv, write_rejects
 from starcut.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 CLAIM_LAYOUT = "claim"
 CLAIM_COLUMNS = ("record_id", "memberid", "providerid", "claimid", "pos")
 
@@ -100,14 +105,19 @@ def surrogate_keys(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -
 
 
 def remap_foreign_keys(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Claims under new member and provider keys; claims without a match are dropped."""
+    """Claims under new member and provider keys; claims without a match are dropped, and their number is logged."""
     # Crosswalks are written once (apart from the remapped claims), counted while written.
     members, m_rows = materialize_counted(
         make_crosswalk(member_file_load(spark, folder), "memberid", seed, purpose="memberid"), "crosswalk_memberid")
     provs, p_rows = materialize_counted(
         make_crosswalk(providers(spark, folder), "providerid", seed, purpose="providerid"), "crosswalk_providerid")
-    return remap(claims(spark, folder).select(*CLAIM_COLUMNS), [("memberid", members), ("providerid", provs)],
-                 dim_rows={"memberid": m_rows, "providerid": p_rows})
+    counts = RowCounts()
+    out = materialize(remap(claims(spark, folder).select(*CLAIM_COLUMNS), [("memberid", members), ("providerid", provs)],
+                            dim_rows={"memberid": m_rows, "providerid": p_rows}, counts=counts), "remapped_claims")
+    # Spark may skip reading claims that it joins with no keys.
+    kept, dropped = (counts.kept, counts.dropped) if m_rows and p_rows else (0, claims(spark, folder).count())
+    log.info("remapped %d claims, dropped %d", kept, dropped)
+    return out
 
 
 def subset_dimension(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from starcut.plans.member_store import publish_crosswalk, read_crosswalk
 from starcut.session import HadoopFS
-from starcut.sources.files import read_header_csv, read_lines, write_csv
+from starcut.sources import files
+from starcut.sources.files import read_header_csv, read_line_folders, read_lines, write_csv, write_lines
 from starcut.sources.keyed import append_changes, read_current, start_table
 
 
@@ -38,6 +39,27 @@ def test_csv_round_trip_keeps_odd_values(spark, scratch_dir):
     assert Counter(back.collect()) == Counter(df.collect())
 
 
+def test_csv_keeps_line_breaks_quotes_and_backslashes(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(files, "MOST_CSV_ROWS", 2)
+    rows = [("a\nb", "1"), ("\r\n", None), ('say "hi", \\', ""), ('\\"', "\r"), ("ends with \\", " , "), (None, None), ("", "\n")]
+    df = spark.createDataFrame(rows, "x string, y string").coalesce(1)
+    write_csv(df, f"{scratch_dir}/out")
+    assert Counter(read_header_csv(spark, f"{scratch_dir}/out", line_breaks=True).collect()) == Counter(df.collect())
+    assert len(HadoopFS(spark, scratch_dir).list_names(f"{scratch_dir}/out")) >= 4  # no file has more than two rows
+
+
+def test_lines_written_in_parallel_keep_their_order(spark, scratch_dir):
+    lines = [("big file.txt", n, f"line {n}\r" if n % 7 else "") for n in range(1, 5001)] + [("007", 1, "a,b"), ("007", 2, "a,b"), ("x=1/y%2", 1, " é ")]
+    df = spark.createDataFrame(lines, "file_name string, line_no long, value string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # which would write so few rows in one part
+    try:
+        write_lines(df.repartition(5), f"{scratch_dir}/lines")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert sorted(map(tuple, read_line_folders(spark, f"{scratch_dir}/lines").collect())) == sorted(lines)
+    assert len(HadoopFS(spark, scratch_dir).list_names(f"{scratch_dir}/lines/file_name=big file.txt")) > 1
+
+
 def test_keyed_table_upsert_and_replay(spark, scratch_dir):
     table = f"{scratch_dir}/kt"
     current = lambda: sorted((r.k, r.v) for r in read_current(spark, table, "k").collect())

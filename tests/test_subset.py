@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcut.operators.joins import hot_keys_of, join_hot_keys_apart
-from starcut.operators.subset import remap_foreign_keys, subset_dimension
+from starcut.operators.subset import RowCounts, remap_foreign_keys, subset_dimension
 from starcut.plans import claims as C
 from starcut.plans import masked_subset as MS
 
@@ -127,3 +127,50 @@ def test_empty_sample_gives_empty_outputs(spark, data_dir):
     assert empty.claims.count() == 0 and empty.members.count() == 0 and empty.providers.count() == 0
     rep = {r["stage"]: r["rows"] for r in empty.report.collect()}
     assert rep["claims_sampled"] == rep["claims_out"] == rep["claims_dropped"] == 0 and rep["claims_in"] > 0
+
+
+def test_integrity_check_counts_violations(spark):
+    """Made-up outputs that break every rule."""
+    from types import SimpleNamespace
+    table = lambda rows, columns: spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns.split()))
+    run = SimpleNamespace(
+        write_claims=lambda: table([("A", "P"), ("A", "P"), ("X", "Q"), (None, "Y"), ("old", "P")], "memberid providerid"),
+        members=table([("A",), ("A",), ("B",), ("old",)], "memberid"), providers=table([("P",), ("Q",), ("Q",), ("R",), ("gone",)], "providerid"),
+        source_claims=table([("old", "gone"), (None, None)], "memberid providerid"), source_members=table([("old",), ("a",)], "memberid"),
+        source_providers=table([("p",), (None,)], "providerid"))
+    assert dict(map(tuple, MS.integrity_check(run).collect())) == {
+        "claim_member_unresolved": 2, "claim_provider_unresolved": 1, "duplicate_member_key": 1, "duplicate_provider_key": 1,
+        "old_member_key_present": 2, "old_provider_key_present": 1, "member_without_claim": 1, "provider_without_claim": 2}
+
+
+def test_check_and_report_read_each_table_once(spark, data_dir):
+    run = MS.masked_subset_from_tables(spark, f"{data_dir}/sf0.001")
+
+    def scans(df):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        return Counter(re.sub(r"#\d+L?", "", columns).split(",")[-1] for columns in re.findall(r"Relation \[(.*?)\]", plan))
+
+    checked = scans(MS.integrity_check(run))
+    assert checked["pos"] == 1 and checked["phone"] == 1  # claims and providers
+    assert checked["value"] == 2  # member lines, and the headers of their files
+    assert set(scans(run.report)) == {"_new_p"}  # only the kept claims are counted again
+
+
+def test_dropped_claims_are_counted(spark, data_dir, caplog):
+    folder = f"{data_dir}/sf0.01"
+    with caplog.at_level("INFO", logger="starcut"):
+        kept = C.remap_foreign_keys(spark, folder).count()
+    logged = re.fullmatch(r"remapped (\d+) claims, dropped (\d+)", caplog.messages[-1])
+    assert int(logged[1]) == kept and int(logged[2]) > 0
+    assert kept + int(logged[2]) == C.claims(spark, folder).count()
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_counts_of_a_remap(spark, broadcast):
+    fact = spark.createDataFrame([(str(i), "a" if i % 3 else None, "hot" if i % 2 else "p") for i in range(60)], "record_id string, memberid string, providerid string")
+    mx = spark.createDataFrame([("a", "A")], "old_key string, new_key string")
+    px = spark.createDataFrame([("hot", "H")], "old_key string, new_key string")
+    counts = RowCounts()
+    rows = {"memberid": 1, "providerid": 1} if broadcast else {}
+    out = remap_foreign_keys(fact, [("memberid", mx), ("providerid", px)], dim_rows=rows, counts=counts).collect()
+    assert (len(out), 60 - len(out)) == (20, 40) == (counts.kept, counts.dropped)

@@ -7,7 +7,10 @@ from collections import defaultdict
 import pyarrow.csv as pacsv
 import pyarrow.parquet as pq
 
-from starcut.plans.masked_subset import run_masked_subset
+from pyspark.sql import functions as F
+
+from starcut.plans.masked_subset import read_subset_claims, run_masked_subset
+from starcut.sources.files import write_csv, write_lines
 
 
 def test_run_from_files(spark, data_dir, scratch_dir):
@@ -58,3 +61,22 @@ def test_run_from_files(spark, data_dir, scratch_dir):
     xw = spark.read.parquet(f"{scratch_dir}/keys/memberid")
     assert xw.join(mem.select("memberid").withColumnRenamed("memberid", "new_key"), "new_key", "left_semi").count() \
         == counts["members_out"]
+
+
+def test_line_breaks_in_claims_and_providers(spark, data_dir, scratch_dir):
+    """Values with line breaks, made up for this test, stay in one row from the input to the output."""
+    folder = f"{data_dir}/odd"
+    tables = {t: spark.read.parquet(f"{folder}/{t}.parquet") for t in ("member_lines", "layout_lines", "claim_records", "provider_records", "word_lists")}
+    broken = lambda c: F.concat(F.col(c), F.lit('\n"x", \r\n'))
+    write_lines(tables["member_lines"], f"{scratch_dir}/members")
+    tables["layout_lines"].where("layout_name = 'member'").coalesce(1).sortWithinPartitions("line_no").select("value").write.text(f"{scratch_dir}/layout")
+    write_csv(tables["claim_records"].withColumn("claimid", broken("claimid")), f"{scratch_dir}/claims")
+    write_csv(tables["provider_records"].withColumn("record_id", broken("record_id")), f"{scratch_dir}/providers")
+    counts = run_masked_subset(spark, f"{scratch_dir}/members", f"{scratch_dir}/layout", f"{scratch_dir}/claims", f"{scratch_dir}/providers",
+                               tables["word_lists"], f"{scratch_dir}/out", f"{scratch_dir}/keys", percent=50, member_folders=True)
+    assert counts["claims_in"] == tables["claim_records"].count() and counts["providers_in"] == tables["provider_records"].count()
+    joined = read_subset_claims(spark, f"{scratch_dir}/out").collect()
+    assert len(joined) == counts["claims_out"] > 0
+    claims = {(r.record_id, r.claimid and r.claimid + '\n"x", \r\n', r.pos) for r in tables["claim_records"].collect()}
+    assert all((r.record_id, r.claimid, r.pos) in claims for r in joined)
+    assert all(r.provider_record_id is None or r.provider_record_id.endswith('\n"x", \r\n') for r in joined)
