@@ -49,6 +49,15 @@ def drop_header_lines(lines: DataFrame, file_col: str = "file_name", line_col: s
     return lines.join(headers, cond, "left_anti")
 
 
+def with_parts(lines: DataFrame, value_col: str = "value", delimiter: str = ",") -> DataFrame:
+    """Add the fields of each line as the array ``_parts``.
+
+    The array comes out of an ``explode`` of one element.  The optimiser neither copies that step into later
+    columns and filters nor moves it, so each line is split once, however often its fields are used.
+    """
+    return lines.select("*", F.explode(F.array(split_fields(F.col(value_col), delimiter))).alias("_parts"))
+
+
 def positional_fields(lines: DataFrame, names=MEMBER_FIELDS, value_col: str = "value",
                       delimiter: str = ",", keep=("file_name", "line_no")) -> DataFrame:
     """Lines with exactly ``len(names)`` fields, split into named text columns.
@@ -56,8 +65,6 @@ def positional_fields(lines: DataFrame, names=MEMBER_FIELDS, value_col: str = "v
     Values are untouched: no trimming, an empty field is the empty string.
     Lines with another field count are left out.
     """
-    parts = split_fields(F.col(value_col), delimiter)
-    with_parts = lines.select(*keep, parts.alias("_parts"))
-    return with_parts.where(F.size("_parts") == len(names)).select(
+    return with_parts(lines, value_col, delimiter).where(F.size("_parts") == len(names)).select(
         *keep, *[F.get(F.col("_parts"), i).alias(n) for i, n in enumerate(names)]
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starcut.functions.text import blank_to_null, full_match, to_double, to_int, to_iso_date, to_long
 from starcut.operators.layout import Layout
-from starcut.operators.lines import split_fields
+from starcut.operators.lines import with_parts
 
 FIELD_COUNT = "field_count"
 VALID = "*valid"
@@ -64,10 +64,8 @@ def split_by_layout(lines: DataFrame, layout: Layout, value_col: str = "value",
     layout column).  Missing fields are NULL; extra fields are ignored here and
     flagged through ``_count_ok``.
     """
-    parts = lines.select(*keep, F.col(value_col).alias("_raw"),
-                         split_fields(F.col(value_col), delimiter).alias("_parts"))
-    return parts.select(
-        *keep, "_raw",
+    return with_parts(lines, value_col, delimiter).select(
+        *keep, F.col(value_col).alias("_raw"),
         F.coalesce(F.size("_parts") == len(layout), F.lit(False)).alias("_count_ok"),
         *[F.get(F.col("_parts"), i).alias(c.name) for i, c in enumerate(layout.columns)],
     )

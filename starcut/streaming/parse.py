@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starcut.operators.lines import MEMBER_FIELDS, split_fields
+from starcut.operators.lines import MEMBER_FIELDS, with_parts
 
 NULL_VALUE = "null_value"
 FIELD_COUNT = "field_count"
@@ -35,7 +35,7 @@ def parse_member_messages(messages: DataFrame, value_col: str = "msg_value") ->
     'field_count' otherwise; the fields are NULL unless the message parsed.
     Narrow and stateless, so it runs unchanged on a stream.
     """
-    parts = messages.select(*messages.columns, split_fields(F.col(value_col)).alias("_parts"))
+    parts = with_parts(messages, value_col)
     ok = F.col(value_col).isNotNull() & (F.size("_parts") == len(MEMBER_FIELDS))
     error = (F.when(F.col(value_col).isNull(), F.lit(NULL_VALUE))
              .when(F.size("_parts") != len(MEMBER_FIELDS), F.lit(FIELD_COUNT)))

@@ -134,3 +134,12 @@ def test_check_types_job_strict_mode_fails(spark, data_dir):
     assert check_types(spark, folder).count() > 0
     with pytest.raises(Exception, match="type violation: field (record_id|dob)"):
         check_types(spark, folder, strict=True).collect()
+
+
+def test_each_line_is_split_once(spark, data_dir):
+    from starcut.plans import member_files
+    from starcut.plans.streams import parse_member_messages
+    folder = f"{data_dir}/sf0.001"
+    messages = parse_member_messages(spark.read.parquet(f"{folder}/member_messages.parquet")).where("error IS NULL AND firstname <> ''")
+    for df in (member_files.member_file_load(spark, folder), member_files.scan_positional(spark, folder), messages):
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
