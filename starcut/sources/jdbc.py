@@ -24,16 +24,15 @@ DEFAULT_BATCH_SIZE = 1000
 
 
 def text_range_predicates(column: str, boundaries: Sequence[str]) -> list[str]:
-    """Disjoint predicates covering every value of a text column (NULL included)."""
-    bounds = sorted(set(boundaries))
-    preds = []
-    lower = None
-    for b in bounds:
-        lit = b.replace("'", "''")
-        preds.append(f"{column} < '{lit}'" if lower is None else f"{column} >= '{lower}' AND {column} < '{lit}'")
-        lower = lit
-    preds.append(f"{column} IS NULL" if lower is None else f"{column} >= '{lower}' OR {column} IS NULL")
-    return preds
+    """Disjoint predicates covering every value of a text column (NULL included).
+
+    The database compares text by its own rules, which may ignore case or order letters in another
+    way than Python.  Each range therefore excludes all earlier ones, not only the one before it.
+    """
+    bounds = ["'" + b.replace("'", "''") + "'" for b in sorted(set(boundaries))]
+    earlier = [f"{column} >= {b}" for b in bounds]
+    ranges = [" AND ".join([f"{column} < {b}", *earlier[:k]]) for k, b in enumerate(bounds)]
+    return [*ranges, f"({' AND '.join(earlier)}) OR {column} IS NULL" if bounds else "1 = 1"]
 
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict[str, str],

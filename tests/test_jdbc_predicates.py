@@ -1,20 +1,22 @@
 """Partition predicates for parallel JDBC reads on a text key: disjoint and exhaustive."""
 
+from collections import Counter
+
 import duckdb
+import pytest
 
 from starcut.sources.jdbc import text_range_predicates
 
 
-def test_predicates_cover_every_value_once():
-    values = [None, "", "0", "1", "10", "2", "5", "9", "99", "A", "a", "z", "~", "M00001", "it's"]
-    preds = text_range_predicates("record_id", ["1", "2", "5", "9", "M"])
+@pytest.mark.parametrize("collation", ["", "COLLATE NOCASE", "COLLATE NOACCENT", "COLLATE NOCASE.NOACCENT"])
+@pytest.mark.parametrize("boundaries", [["1", "2", "5", "9", "M"], ["Z", "a", "m", "É", "e"], ["B", "a", "a", "_"], []])
+def test_predicates_cover_every_value_once(collation, boundaries):
+    values = [None, "", "0", "1", "10", "2", "5", "9", "99", "A", "a", "B", "b", "e", "É", "é", "M", "m", "Z", "z", "~", "_", "M00001", "it's"]
     con = duckdb.connect()
-    con.execute("CREATE TABLE t (record_id VARCHAR)")
+    con.execute(f"CREATE TABLE t (record_id VARCHAR {collation})")
     con.executemany("INSERT INTO t VALUES (?)", [(v,) for v in values])
-    hits = []
-    for p in preds:
-        hits.extend(r[0] for r in con.sql(f"SELECT record_id FROM t WHERE {p}").fetchall())
-    assert sorted(hits, key=lambda v: (v is None, v or "")) == sorted(values, key=lambda v: (v is None, v or ""))
+    hits = [r[0] for p in text_range_predicates("record_id", boundaries) for r in con.sql(f"SELECT record_id FROM t WHERE {p}").fetchall()]
+    assert Counter(hits) == Counter(values)
 
 
 def test_quotes_in_boundaries_are_escaped():
