@@ -23,9 +23,9 @@ from starcut.llm.sampling import bounded_sample
 
 KINDS = ("email", "ip", "card", "phone")
 #: Texts that training examples are written into, at most (about), and number of examples.
-SAMPLE_ROWS, EXAMPLES, EPOCHS = 500, 2500, 8
+SAMPLE_ROWS, EXAMPLES, EPOCHS = 500, 4000, 8
 
-#: A span has at least one of these, so the tagger only reads windows that hold one.
+#: A span has at least one of these signs or the word "dot", so the tagger only reads windows that hold one.
 ANCHORS = "0-9@(\\["
 #: Windows start this far apart, and each answers for the spans centred in its middle.
 STRIDE = WINDOW // 2
@@ -37,9 +37,11 @@ PATTERNS = {
     "card": re.compile(r"[0-9](?:[ -]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
-#: Addresses spelled out in words, and the part by which texts with any are found.
-IN_WORDS = re.compile(r"(?i)\b[a-z0-9_-]+(?: dot [a-z0-9_-]+)* at [a-z0-9-]+(?: dot [a-z0-9-]+)+")
-AT_IN_WORDS = r"(?i) at [a-z0-9-]+ dot [a-z0-9-]"
+DOT = re.compile(r"(?i) dot ")
+#: What an address spelled out in words looks like.  It ends with a common top-level domain that is no
+#: English word, and its host is not the start of a phrase like "at the dot".
+IN_WORDS = re.compile(r"(?i)[a-z0-9_-]+(?: dot [a-z0-9_-]+)* at (?!(?:the|a|an|this|that|each|every|my|our|your|his|her|its|their) )"
+                      r"[a-z0-9-]+(?: dot [a-z0-9-]+)* dot (?:com|org|net|edu|gov|info|biz|io|dev|eu|uk|de|fr|es|nl|pl|ch|se|dk|fi|pt|br|ca|au|nz|jp)(?![a-z0-9])")
 _NOT_LOCAL = re.compile(r"[^A-Za-z0-9._%+-]")
 
 Span = tuple[int, int, int, bool]
@@ -54,7 +56,8 @@ def is_valid(kind: str, text: str) -> bool:
     """Whether the digits of a span can be of its kind."""
     digits = re.sub("[^0-9]", "", text)
     if kind == "ip":
-        return all(len(x.lstrip("0")) < 4 and int(x) < 256 for x in re.findall("[0-9]+", text))
+        parts = [x.lstrip("0") or "0" for x in re.findall("[0-9]+", text)]
+        return all(len(x) < 4 and int(x) < 256 for x in parts)
     if kind == "card":
         return 13 <= len(digits) <= 19 and passes_luhn(digits)
     return kind == "email" or 9 <= len(digits) <= 15
@@ -87,6 +90,8 @@ def tagged_spans(texts: list[str], tagger: CharTagger) -> Iterator[list[Span]]:
     for number, text in enumerate(texts):
         own = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
         anchors = np.flatnonzero(((own >= 48) & (own <= 57)) | (own == 64) | (own == 40) | (own == 91))
+        if dots := [m.start() for m in DOT.finditer(text)]:
+            anchors = np.append(anchors, dots)
         slots = np.unique(np.concatenate([anchors // STRIDE, anchors // STRIDE - 1]))
         padded = np.full(len(own) + 2 * WINDOW, 10, np.uint32)
         padded[STRIDE:STRIDE + len(own)] = own
@@ -112,6 +117,11 @@ def _trimmed(text: str, span: Span) -> Span | None:
     """The span without blanks and points around it, if it can be of its kind."""
     kind, start, end, learned = span
     start = max(start, 0)
+    if kind == 0 and DOT.search(text, start, end):
+        while start > 0 and text[start - 1].isalnum() and span[1] - start < WINDOW:
+            start -= 1
+        found = IN_WORDS.search(text, start, end + 8)  # the last word may go on behind the span
+        return (kind, *found.span(), learned) if found else None
     part = text[start:end]
     start += len(part) - len(part.lstrip(" \n\t.,;:"))
     part = part.strip(" \n\t.,;:")
@@ -146,11 +156,10 @@ def _merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 def find_spans(texts: list[str], tagger: CharTagger) -> Iterator[list[Span]]:
     """All spans of each text by kind and start: those of the patterns, and those
-    of the tagger and addresses in words that do not overlap them."""
+    of the tagger that do not overlap them."""
     for text, learned in zip(texts, tagged_spans(texts, tagger), strict=True):
         fixed = pattern_spans(text)
-        in_words = [(0, *m.span(), True) for m in IN_WORDS.finditer(text)] if re.search(AT_IN_WORDS, text) else []
-        yield sorted([*fixed, *without_overlaps([*learned, *in_words], fixed)])
+        yield sorted([*fixed, *without_overlaps(learned, fixed)])
 
 
 def example_span(kind: str, rng: np.random.Generator) -> str:
@@ -158,6 +167,9 @@ def example_span(kind: str, rng: np.random.Generator) -> str:
     digits = lambda n: "".join(map(str, rng.integers(0, 10, n)))
     pick = lambda *choices: choices[rng.integers(len(choices))]
     word = lambda: "".join(pick(*"abcdefghijklmnoprstuvw") for _ in range(rng.integers(2, 9)))
+    if kind == "email" and rng.random() < 0.4:
+        name = " dot ".join(word() for _ in range(rng.integers(1, 3)))
+        return f"{name} at {' dot '.join(word() for _ in range(rng.integers(1, 3)))} dot {pick('com', 'org', 'net', 'de', 'io', 'co dot uk')}"
     if kind == "email":
         name = pick(word(), f"{word()}.{word()}", f"{word()}{digits(2)}", f"{word()}.{digits(2)}", f"{word()}_{word()}")
         return name + pick("@", "@", "@", " @ ", "(at)", " (at) ", "[at]", " [at] ") + pick(word(), f"{word()}{digits(1)}.{word()}", f"{word()}-{word()}") + pick(".com", ".org", ".net", ".de", ".example.com")
@@ -172,8 +184,10 @@ def example_span(kind: str, rng: np.random.Generator) -> str:
 
 
 def example_other(rng: np.random.Generator) -> str:
-    """Made-up text with digits or signs that is no personal data."""
+    """Made-up text with digits, signs or dots that is no personal data."""
     digits = lambda n: "".join(map(str, rng.integers(0, 10, n)))
+    if rng.random() < 0.2:
+        return ["look at the dot on the map", "a dot at the end", "at each dot there is a name", "the dot com boom", "from dot to dot", "met at noon near the red dot in town"][rng.integers(6)]
     return [lambda: f"{rng.integers(1900, 2100)}-{rng.integers(10, 13)}-{rng.integers(10, 32)}", lambda: f"{rng.integers(1, 32)}.{rng.integers(1, 13)}.{rng.integers(1900, 2100)}",
             lambda: f"version {rng.integers(1, 20)}.{rng.integers(0, 20)}", lambda: f"{rng.integers(0, 24)}:{rng.integers(10, 60)}:{rng.integers(10, 60)}",
             lambda: f'token = "{rng.bytes(16).hex()}"', lambda: f"password={rng.bytes(9).hex()}", lambda: f"{digits(3)},{digits(3)}.{digits(2)}",
@@ -214,7 +228,7 @@ def train_personal_data_tagger(documents: DataFrame, rows: int = SAMPLE_ROWS, ex
 
 def _block_spans(texts: pa.Array, tagger: CharTagger) -> Iterator[tuple[int, str, list[Span]]]:
     """Number, text and spans of the texts of a block that can have any."""
-    holding = np.flatnonzero(pc.match_substring_regex(texts, f"{AT_IN_WORDS}|[{ANCHORS}]").to_numpy(zero_copy_only=False))
+    holding = np.flatnonzero(pc.match_substring_regex(texts, f"(?i: dot )|[{ANCHORS}]").to_numpy(zero_copy_only=False))
     some = texts.take(pa.array(holding)).to_pylist()
     yield from zip(holding.tolist(), some, find_spans(some, tagger), strict=True)
 

@@ -1,5 +1,6 @@
 """Quality rules, personal data, languages, licences and quoted replies on small, made-up texts."""
 
+import hashlib
 import re
 from collections import Counter
 
@@ -66,11 +67,38 @@ def test_personal_data_patterns():
     assert found == {("email", "a.b+c@mail.example.com"), ("ip", "10.0.0.255"), ("card", "4111 1111 1111 1111"),
                      ("phone", "+49 (30) 123-4567"), ("email", "a@b.c")}
     assert personal_data.pattern_spans("1" * 200_000 + "." + "x@" * 50_000) == []
+    zeros = "0" * 5000 + ".1.1.1"
+    assert [s[:3] for s in personal_data.pattern_spans(zeros) if s[0] == 1] == [(1, 0, len(zeros))]
+
+
+def plain_spans(kind, text):
+    """Leftmost matches of the plain pattern of a kind, unless their digits do not fit."""
+    pattern = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+               "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}[kind]
+    for m in re.finditer(pattern, text):
+        digits = [int(d) for d in m[0] if d in "0123456789"]
+        luhn = sum(d if k % 2 == 0 else 2 * d - 9 * (d > 4) for k, d in enumerate(reversed(digits))) % 10 == 0
+        if {"email": True, "ip": all(int(x) < 256 for x in m[0].split(".")) if kind == "ip" else 0, "card": 13 <= len(digits) <= 19 and luhn,
+                "phone": 9 <= len(digits) <= 15}[kind]:
+            yield f"{kind}:{m.start()}:{m.end()}"
+
+
+def test_counts_and_digest_of_the_usual_forms(spark, tagger):
+    rng = np.random.default_rng(8)
+    parts = ["@", ".", "a", "b-c", "é", " ", "-", "+", "(", ")", "0", "12", "255", "256", "10.0.0.1", "x@y.z", "4111 1111 1111 1111", "+49 30 1234567", "\U0001f600", "\n"]
+    texts = ["".join(rng.choice(parts, 25)) for _ in range(3000)] + [None, ""]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in personal_data.span_digests(personal_data.find_personal_data(documents, tagger)).collect():
+        spans = {kind: list(plain_spans(kind, texts[row.doc_id] or "")) for kind in personal_data.KINDS}
+        assert [row[f"n_{kind}"] for kind in spans] == list(map(len, spans.values()))
+        joined = ",".join(s for found in spans.values() for s in found)
+        assert row.base_sha256 == hashlib.sha256(joined.encode()).hexdigest()
+        assert set(filter(None, joined.split(","))) <= set(row.spans.split(","))
 
 
 @pytest.fixture(scope="module")
 def tagger(spark, data_dir):
-    return personal_data.train_personal_data_tagger(spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet"), examples=1500)
+    return personal_data.train_personal_data_tagger(spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet"), examples=2500)
 
 
 def test_tagger_on_held_out_examples(spark, data_dir, tagger):
@@ -81,12 +109,21 @@ def test_tagger_on_held_out_examples(spark, data_dir, tagger):
     assert right[tags == 0].mean() > 0.98
 
 
-def test_addresses_spelled_out_in_words(spark, tagger):
+def test_addresses_spelled_out_in_words(tagger):
     # Made-up addresses.
-    texts = ["please write to jane dot doe at example dot com for more", "the answer came from peter at garden dot org last week", "we met at noon and looked at the dot"]
+    rng = np.random.default_rng(4)
+    word = lambda: "".join(rng.choice([*"abcdefghijklmnoprstuvw"], rng.integers(2, 9)))
+    addresses = [f"{word()} dot {word()} at {word()} dot com" if k % 2 else f"{word()} at {word()} dot org" for k in range(200)]
+    texts = [f"the answer came from {a} in the last week" for a in addresses]
+    found = list(personal_data.find_spans(texts, tagger))
+    assert sum((0, 21, 21 + len(a), True) in spans for a, spans in zip(addresses, found)) > 0.6 * len(addresses)
+
+
+def test_words_that_only_look_like_an_address(spark, tagger):
+    texts = ["we met at noon and looked at the dot", "Look at the dot on the map", "they met at the dot com fair and each dot at the door was red",
+             "a-" * 50_000 + " look at each dot there"]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    masked = [r.text for r in personal_data.mask_personal_data(documents, tagger).orderBy("doc_id").collect()]
-    assert masked == ["please write to [email] for more", "the answer came from [email] last week", texts[2]]
+    assert [r.text for r in personal_data.mask_personal_data(documents, tagger).orderBy("doc_id").collect()] == texts
 
 
 def test_masking_keeps_everything_else(spark, odd_documents, tagger):
