@@ -67,7 +67,8 @@ def latest_writers(written: DataFrame, quotes: DataFrame) -> DataFrame:
     it.  So a passage that a thread repeats all the time does not land in one task.
     """
     rows = written.select("thread", "passage", "message_id", F.lit(0).alias("level")).unionByName(quotes.select("thread", "passage", "message_id", "level"))
-    rows = materialize(rows.repartitionByRange("thread", "passage", "message_id").withColumn("part", F.spark_partition_id()), "passages")
+    rows = materialize(rows, "passages")  # read twice: to find the ranges, and to deal the rows
+    rows = materialize(rows.repartitionByRange("thread", "passage", "message_id").withColumn("part", F.spark_partition_id()), "sorted_passages")
     writer = F.when(F.col("level") == 0, F.col("message_id"))
     key = ["thread", "passage", "part"]
     earlier = Window.partitionBy(*key).orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
@@ -81,9 +82,9 @@ def link_replies(messages: DataFrame, template: str = "<|%s|>\n%s\n") -> DataFra
     """Conversations in reply order, without quotes.
 
     ``messages`` has ``thread`` (mailbox or forum topic), ``message_id`` (long, rising with time), ``role`` and
-    ``text``.  Returns each message with ``conversation_id`` (its first message), ``reply_to``, ``role``, ``text``
-    without quotes, and ``formatted``, its turn in the chat template.  Rows are sorted by
-    conversation and message, so an answer never comes before what it answers.
+    ``text``.  Ids need only differ within their thread.  Returns each message with ``conversation_id`` (its first
+    message), ``reply_to``, ``role``, ``text`` without quotes, and ``formatted``, its turn in the chat template.  Rows
+    are sorted by thread, conversation and message, so an answer never comes before what it answers.
 
     A quoted passage counts for the latest earlier message of the thread that wrote it.  A message
     replies to the one that wrote most of the passages it quotes (the latest of several), at the
@@ -97,12 +98,12 @@ def link_replies(messages: DataFrame, template: str = "<|%s|>\n%s\n") -> DataFra
     known = parsed.where("message_id IS NOT NULL AND thread IS NOT NULL")
     written = known.select("thread", "message_id", F.explode(passages(F.col("text"))).alias("passage"))
     quotes = (known.select("thread", "message_id", F.inline("quoted")).select("thread", "message_id", "level", F.explode("passages").alias("passage")))
-    replies = materialize(latest_writers(written, quotes).groupBy("message_id", "level", "source_id").agg(F.count_distinct("passage").alias("passages"))
-                          .groupBy("message_id").agg(F.max(F.struct(-F.col("level"), "passages", "source_id"))["source_id"].alias("reply_to")), "replies")
-    linked = parsed.drop("quoted", "thread").join(replies, "message_id", "left").join(first_messages(replies), "message_id", "left")
+    replies = materialize(latest_writers(written, quotes).groupBy("thread", "message_id", "level", "source_id").agg(F.count_distinct("passage").alias("passages"))
+                          .groupBy("thread", "message_id").agg(F.max(F.struct(-F.col("level"), "passages", "source_id"))["source_id"].alias("reply_to")), "replies")
+    linked = parsed.drop("quoted").join(replies, ["thread", "message_id"], "left").join(first_messages(replies), ["thread", "message_id"], "left")
     formatted = F.format_string(template, F.coalesce("role", F.lit("user")), F.coalesce("text", F.lit("")))
-    return (linked.select(F.coalesce("first_id", "message_id").alias("conversation_id"), "message_id", "reply_to", "role", "text", formatted.alias("formatted"))
-            .repartitionByRange("conversation_id", "message_id").sortWithinPartitions("conversation_id", "message_id"))
+    return (linked.select("thread", F.coalesce("first_id", "message_id").alias("conversation_id"), "message_id", "reply_to", "role", "text", formatted.alias("formatted"))
+            .repartitionByRange("thread", "conversation_id", "message_id").sortWithinPartitions("thread", "conversation_id", "message_id"))
 
 
 def first_messages(replies: DataFrame) -> DataFrame:
@@ -111,13 +112,13 @@ def first_messages(replies: DataFrame) -> DataFrame:
     Each round looks up where a reply's target points and skips ahead to there, which
     doubles the distance covered.  Replies that have arrived take no further part.
     """
-    moving = replies.select("message_id", F.col("reply_to").alias("first_id"), F.lit(True).alias("moving"))
+    moving = replies.select("thread", "message_id", F.col("reply_to").alias("first_id"), F.lit(True).alias("moving"))
     arrived = moving.limit(0)
     while not moving.isEmpty():
         targets = arrived.unionByName(moving).select(
-            F.col("message_id").alias("first_id"), F.col("first_id").alias("next_id"), F.col("moving").alias("still"))
-        ahead = moving.drop("moving").join(targets, "first_id", "left").select(
-            "message_id", F.coalesce("next_id", "first_id").alias("first_id"), F.coalesce("still", F.lit(False)).alias("moving"))
+            "thread", F.col("message_id").alias("first_id"), F.col("first_id").alias("next_id"), F.col("moving").alias("still"))
+        ahead = moving.drop("moving").join(targets, ["thread", "first_id"], "left").select(
+            "thread", "message_id", F.coalesce("next_id", "first_id").alias("first_id"), F.coalesce("still", F.lit(False)).alias("moving"))
         ahead = materialize(ahead, "reply_chains")
         arrived, moving = arrived.unionByName(ahead.where("NOT moving")), ahead.where("moving")
     return arrived.drop("moving")
