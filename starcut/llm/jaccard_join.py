@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from starcut.llm.arrow_text import find_words, hash_ranges, hash_windows, map_texts, mix, text_blocks, text_bytes
 from starcut.llm.components import connected_components
-from starcut.llm.row_filter import MOST_SENT_IDS, rows_with_ids
+from starcut.llm.row_filter import MOST_SENT_IDS, ROW_KEY, rows_with_ids, with_row_keys
 from starcut.session import materialize, materialize_counted
 
 #: Sizes in one band lie at most this factor apart (but at least 100 / percent).
@@ -291,5 +291,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    return rows_with_ids(docs, link_documents(docs).where("component_id < doc_id").select("doc_id"), keep=False)
+    """Keep one document of each group of near copies: the one with the smallest id.  Of equal rows, and of
+    copies without id, one stays too."""
+    docs = with_row_keys(docs)
+    copies = link_documents(docs, id_column=ROW_KEY).where("component_id < doc_id").select("doc_id")
+    return rows_with_ids(docs, copies, keep=False, column=ROW_KEY).drop(ROW_KEY)

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from starcut.llm.arrow_text import byte_trigrams, find_words, map_texts, sums_by_text, text_blocks, text_bytes
-from starcut.llm.row_filter import rows_with_ids
+from starcut.llm.row_filter import ROW_KEY, rows_with_ids, with_row_keys
 from starcut.llm.sampling import sample_position
-from starcut.session import materialize
+from starcut.operators.joins import join_hot_keys_apart
+from starcut.session import materialize, materialize_counted
 
 #: Labelled texts that the language profiles are fitted on (about), and how many of them each
 #: language has at least (about, or all of its texts), however rare it is.
@@ -89,15 +90,15 @@ def identify_languages(records: DataFrame, model: LanguageModel, least_probabili
     """The most probable language of each record.
 
     ``records`` has ``text``, ``declared`` (language code), ``host`` and any id
-    columns; these come back with ``language``, ``probability`` and ``kept``.
+    columns; these come back with ``language``, ``probability`` and ``kept``, which replace columns of these names.
 
     A text is rejected (``kept`` is false) if it has no words, if no known language
     explains it, or if its best one is too uncertain; without words ``language`` is null.
     Null declarations and hosts count as a value of their own.  Repeated rows are
     treated alike.  An empty table gives no rows.
     """
-    ids = [c for c in records.columns if c not in ("text", "declared", "host")]
-    rows = records.select(*ids, F.coalesce(F.lower(F.substring_index("declared", "-", 1)), F.lit("")).alias("declared"),
+    ids = [c for c in records.columns if c not in ("text", "declared", "host", "language", "probability", "kept")]
+    rows = records.select(F.struct(*ids).alias("ids"), F.coalesce(F.lower(F.substring_index("declared", "-", 1)), F.lit("")).alias("declared"),
                           F.coalesce(F.lower("host"), F.lit("")).alias("host"), "text")
     names = [c for c in rows.columns if c != "text"]
     lists = ArrayType(DoubleType())
@@ -112,14 +113,17 @@ def identify_languages(records: DataFrame, model: LanguageModel, least_probabili
 
     evidence = materialize(map_texts(rows, run, rows.drop("text").schema.add("scores", lists).add("share", lists)), "language_evidence")
     classes = range(len(model.languages) + 1)
-    hosts, declared = _host_evidence(evidence, classes), _declaration_evidence(evidence, classes)
+    (hosts, n_hosts), (declared, n_declared) = (
+        materialize_counted(found(evidence, classes), "language_priors") for found in (_host_evidence, _declaration_evidence))
     fused = [F.col("scores")[k] + F.col("host_log")[k] + F.col("declared_log")[k] for k in classes]
-    posterior = evidence.join(hosts, "host").join(declared, "declared").withColumn("fused", F.array(*fused))
+    # One host may have most of the texts.
+    posterior = join_hot_keys_apart(evidence, hosts, "host", "host", dim_rows=n_hosts)
+    posterior = join_hot_keys_apart(posterior, declared, "declared", "declared", dim_rows=n_declared).withColumn("fused", F.array(*fused))
     best = F.array_max("fused")
     total = sum((F.exp(F.col("fused")[k] - best) for k in classes), F.lit(0.0))
     code = F.array(*(F.lit(x) for x in [*model.languages, "und"]))[(F.array_position("fused", best) - 1).cast("int")]
     worded = F.col("scores")[0] != 0
-    return posterior.select(*ids, F.when(worded, code).alias("language"), F.when(worded, 1 / total).otherwise(0.0).alias("probability")).withColumn(
+    return posterior.select("ids.*", F.when(worded, code).alias("language"), F.when(worded, 1 / total).otherwise(0.0).alias("probability")).withColumn(
         "kept", F.coalesce((F.col("language") != "und") & (F.col("probability") >= least_probability), F.lit(False)))
 
 
@@ -173,7 +177,7 @@ def document_records(documents: DataFrame) -> DataFrame:
 
 def page_records(pages: DataFrame) -> DataFrame:
     """Web pages as records: visible text, language of the html tag, host of the address."""
-    markup = r"(?s)<script\b.*?</script>|<style\b.*?</style>|<!--.*?-->|<[^>]*>"
+    markup = r"(?is)<script\b.*?</script>|<style\b.*?</style>|<!--.*?-->|<[^>]*>"
     return pages.select("page_id", F.regexp_extract("html", r"(?i)<html\b[^>]*\blang\s*=\s*[\"']?([a-z]+)", 1).alias("declared"),
                         F.regexp_extract("url", r"^[A-Za-z]+://([^/:?#]+)", 1).alias("host"),
                         F.regexp_replace("html", markup, " ").alias("text"))
@@ -188,6 +192,7 @@ def corpus_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents that are in a known language."""
-    found = identify_languages(document_records(docs), train_language_model(docs, "doc_id"))
-    return rows_with_ids(docs, found.where("NOT kept AND doc_id IS NOT NULL").select("doc_id"), keep=False)
+    """Keep the documents that are in a known language, with or without an id."""
+    keyed = with_row_keys(docs)
+    found = identify_languages(document_records(keyed.withColumn("doc_id", F.col(ROW_KEY))), train_language_model(docs, "doc_id"))
+    return rows_with_ids(keyed, found.where("NOT kept").select("doc_id"), keep=False, column=ROW_KEY).drop(ROW_KEY)

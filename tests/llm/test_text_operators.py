@@ -143,13 +143,13 @@ def test_languages_by_text_and_by_other_evidence(spark):
     rows += [(40, text("abcde"), None, None, 0), (41, None, "aa", "a.example.org", 0), (42, " ", "aa", None, 0), (43, text("0123456789"), None, None, 0),
              (44, "ev", "zz", "z.example.com", 0), (45, "ev", "aa", "a.example.org", 0)]
     records = spark.createDataFrame(rows, "doc_id long, text string, declared string, host string, scores int")
-    found = {r.doc_id: r for r in language_id.identify_languages(records.withColumnRenamed("scores", "number"), model).collect()}
+    found = {r.doc_id: r for r in language_id.identify_languages(records.withColumns({"share": F.lit(1), "ids": F.lit("x"), "language": F.lit("x")}), model).collect()}
     assert all(found[k].language == ("aa" if k < 20 else "zz") and found[k].kept for k in range(40))
     assert found[40].language == "aa"
     assert [(found[k].language, found[k].kept) for k in (41, 42)] == [(None, False)] * 2
     assert not found[43].kept
     assert (found[44].language, found[45].language) == ("zz", "aa")
-    assert language_id.identify_languages(records.limit(0).drop("scores"), model).count() == 0
+    assert language_id.identify_languages(records.limit(0), model).count() == 0
 
 
 def test_rare_languages_have_a_profile(spark):
@@ -268,6 +268,15 @@ def test_replies_to_repeated_wrapped_and_missing_messages(spark):
     assert found == {1: None, 2: None, 3: None, 4: 3, 5: None, 6: 5, 8: 2}
 
 
+def test_equal_ids_in_two_threads_stay_apart(spark):
+    # Made-up mail of two mailboxes that count from 1.
+    mail = [(box, k, "user", text) for box in ("a", "b") for k, text in ((1, f"Hello {box}"), (2, "> Hello a\nHi!"), (3, "> Hi!\nBye"))]
+    rows = quoted_replies.link_replies(spark.createDataFrame(mail, "thread string, message_id long, role string, text string")).collect()
+    assert {(r.thread, r.message_id): (r.conversation_id, r.reply_to) for r in rows} == {
+        ("a", 1): (1, None), ("a", 2): (1, 1), ("a", 3): (1, 2), ("b", 1): (1, None), ("b", 2): (2, None), ("b", 3): (2, 2)}
+    assert len(rows) == len(mail)
+
+
 def test_latest_writers_equal_all_pairs(spark):
     rng = np.random.default_rng(5)
     written, quotes = ({(int(rng.integers(2)), int(rng.integers(3)), int(rng.integers(400))) for _ in range(n)} for n in (60, 500))
