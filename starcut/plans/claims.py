@@ -16,6 +16,7 @@ from starcut.operators.lines import split_fields
 from starcut.operators.profiling import approx_cardinality, duplicate_keys, key_status, latest_per_key, top_keys
 from starcut.operators.sampling import sample_bernoulli as bernoulli
 from starcut.operators.sampling import sample_with_replacement
+from starcut.operators.screening import mix_deviation
 from starcut.operators.subset import RowCounts
 from starcut.operators.subset import remap_foreign_keys as remap
 from starcut.operators.subset import subset_dimension as semi_subset
@@ -89,6 +90,18 @@ def write_claim_errors(checked: DataFrame, path: str) -> dict[str, int]:
     return {r["status"]: r["count"] for r in checked.groupBy("status").count().collect()}
 
 
+def provider_screening(spark: SparkSession, folder: str) -> DataFrame:
+    """Every provider's claims, patients and how far their places of service are from the usual mix.
+
+    Auditors start with providers whose ``deviation`` is high for their number of claims.  Claims that break the
+    claim layout are left out, and a claim that was delivered again counts once.
+    """
+    layout = load_layout(read_table(spark, folder, "layout_lines"), CLAIM_LAYOUT)
+    checked = V.format_reasons(claims(spark, folder).select(*CLAIM_COLUMNS), layout)
+    valid = checked.where(F.size("reasons") == 0).select(*CLAIM_COLUMNS).distinct()
+    return mix_deviation(valid, "providerid", "pos", "memberid", count_name="claims", member_name="patients")
+
+
 def claims_sample(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED, fraction: float = 0.05) -> DataFrame:
     """Repeatable sample of claims with replacement (Poisson copies per row)."""
     return sample_with_replacement(claims(spark, folder).select(*CLAIM_COLUMNS), fraction, seed)

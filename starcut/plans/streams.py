@@ -5,14 +5,19 @@ sink, i.e. the state after every message has been consumed."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcut.operators.lines import MEMBER_FIELDS, MEMBER_RECORD_FIELDS
+from starcut.operators.masking import WordLists
+from starcut.plans import DEFAULT_SEED
 from starcut.session import scratch_path
 from starcut.sources.keyed import read_current, start_table
 from starcut.sources.tables import read_table
 from starcut.streaming import jobs as J
+from starcut.streaming.masked_feed import FEED_SCHEMA, mask_feed
 from starcut.streaming.parse import parse_member_messages
 
 
@@ -104,3 +109,11 @@ def member_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     table = start_member_table(spark, folder, "member_stream_ingest")
     J.ingest_members(_messages(spark, folder), table, f"{table}-progress", rejects_path=f"{table}-rejects", available_now=True)
     return read_member_table(spark, table)
+
+
+def masked_member_feed(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED, as_of: dt.date = dt.date(2026, 4, 1)) -> DataFrame:
+    """Every parsed message with its member masked, the same way in all of a member's messages."""
+    base = scratch_path(spark, "masked_member_feed")
+    words = WordLists(read_table(spark, folder, "word_lists"))
+    mask_feed(_messages(spark, folder), f"{base}/feed", f"{base}-keys/crosswalk", f"{base}/checkpoint", words, seed, as_of, available_now=True)
+    return spark.read.schema(FEED_SCHEMA).parquet(f"{base}/feed").drop("batch_id")

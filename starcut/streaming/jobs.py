@@ -60,7 +60,8 @@ def dedup_messages(messages: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> Dat
     return messages.dropDuplicates(list(MESSAGE_ID))
 
 
-def _run(writer, trigger: str | None, available_now: bool):
+def run_stream(writer, trigger: str | None, available_now: bool):
+    """Start a stream: over what is there now, waiting for its end, or in regular batches."""
     if available_now:
         q = writer.trigger(availableNow=True).start()
         q.awaitTermination()
@@ -73,7 +74,7 @@ def stream_to_parquet(stream: DataFrame, path: str, checkpoint: str, trigger: st
     """Append a stream to Parquet files; the file sink's log makes it exactly once."""
     writer = (stream.writeStream.format("parquet").option("path", path)
               .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _run(writer, trigger, available_now)
+    return run_stream(writer, trigger, available_now)
 
 
 def tap_messages(stream: DataFrame, path: str, checkpoint: str, show_rows: int = 20,
@@ -93,7 +94,7 @@ def tap_messages(stream: DataFrame, path: str, checkpoint: str, show_rows: int =
             batch.unpersist()
 
     writer = lines.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    return _run(writer, trigger, available_now)
+    return run_stream(writer, trigger, available_now)
 
 
 def append_parsed_members(stream: DataFrame, path: str, checkpoint: str, trigger: str | None = None,
@@ -116,7 +117,7 @@ def append_parsed_members(stream: DataFrame, path: str, checkpoint: str, trigger
             batch.unpersist()
 
     writer = records.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    return _run(writer, trigger, available_now)
+    return run_stream(writer, trigger, available_now)
 
 
 HOURLY_SCHEMA = "topic string, hour timestamp, messages bigint, null_values bigint, bad_field_counts bigint"
@@ -133,7 +134,7 @@ def count_hourly(stream: DataFrame, path: str, checkpoint: str, trigger: str | N
         F.count(F.lit(1)).alias("messages"), number(NULL_VALUE).alias("null_values"), number(FIELD_COUNT).alias("bad_field_counts"))
     writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(lambda batch, _: batch.write.mode("overwrite").parquet(path)))
-    return _run(writer, trigger, available_now)
+    return run_stream(writer, trigger, available_now)
 
 
 def read_appended(spark: SparkSession, path: str) -> DataFrame:
@@ -176,4 +177,4 @@ def ingest_members(stream: DataFrame, table: str, checkpoint: str, rejects_path:
             batch.unpersist()
 
     writer = parse_member_messages(stream).writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    return _run(writer, trigger, available_now)
+    return run_stream(writer, trigger, available_now)

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("member_lines", "provider_records", "claim_records", "member_store", "member_messages", "finance_records",
+TABLES = ("member_lines", "provider_records", "claim_records", "skewed_claim_records", "member_store", "member_messages", "finance_records",
           "layout_lines", "word_lists")
 
 

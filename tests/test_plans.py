@@ -6,9 +6,9 @@ import io
 
 import pytest
 
-from starcut.plans import claims, finance, generation, masked_cohort, masked_subset, member_files, member_store
+from starcut.plans import claims, finance, generation, masked_cohort, masked_subset, member_files, member_store, privacy
 
-MODULES = (member_files, claims, member_store, finance, generation, masked_cohort, masked_subset)
+MODULES = (member_files, claims, member_store, finance, generation, masked_cohort, masked_subset, privacy)
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF")
 
 
