@@ -13,17 +13,19 @@ from collections.abc import Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starcut.session import materialize, materialize_counted, scratch_path
+from starcut.session import materialize_counted, scratch_path
 
 #: Smaller payloads are stored again each time.
 LEAST_SHARED_BYTES = 1000
 #: More payloads than this that pages share are joined by shuffling the pages.
 MOST_SENT_PAYLOADS = 1_000_000
-#: Archives are read whole, so they are kept short.
-RECORDS_PER_FILE = 1000
+#: Archives are read whole, so they are kept to about 128 MB: records of at most so many payload bytes, and how many share a file.
+RECORDS_PER_FILE = ((1 << 17, 1000), (1 << 21, 64), (1 << 25, 4), (1 << 31, 1))
+#: Captures that a task of the merge holds.
+CAPTURES_PER_RANGE = 100_000
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CAPTURE = ("url_key string, captured_at string, page_id long, url string, record_type string, refers_to long, payload_bytes long, "
@@ -37,10 +39,14 @@ def write_archives(pages: DataFrame, path: str) -> None:
     The payload is the html in UTF-8, empty for null.  Of equal payloads of at least
     ``LEAST_SHARED_BYTES`` bytes the one with the largest ``page_id`` is a response, the others revisit
     it.  Null addresses and ids are left out of the record; an empty table gives no records.
+
+    Large payloads are written after the others, fewer to a file, so files stay small.
     """
     rows = pages.select("page_id", "url", "captured_at", F.coalesce("html", F.lit("")).alias("payload"))
     rows = rows.withColumns({"size": F.octet_length("payload"), "digest": F.sha1("payload")})
-    shared = (rows.where((F.col("size") >= LEAST_SHARED_BYTES) & F.col("page_id").isNotNull()).groupBy("digest")
+    limits = [limit for limit, _ in RECORDS_PER_FILE]
+    sizes, larger = Observation(), lambda limit: F.count_if(F.col("size") > limit).alias(str(limit))
+    shared = (rows.observe(sizes, F.count(F.lit(1)).alias("0"), *map(larger, limits)).where((F.col("size") >= LEAST_SHARED_BYTES) & F.col("page_id").isNotNull()).groupBy("digest")
               .agg(F.max("page_id").alias("kept_id"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
     shared, count = materialize_counted(shared, "shared_payloads")
     shared = F.broadcast(shared) if count <= MOST_SENT_PAYLOADS else shared
@@ -51,13 +57,24 @@ def write_archives(pages: DataFrame, path: str) -> None:
     head = _lines(
         "WARC/1.1", F.when(revisit, "WARC-Type: revisit").otherwise("WARC-Type: response"),
         F.concat(F.lit("WARC-Record-ID: <urn:page:"), F.col("page_id").cast("string"), F.lit(">")),
-        F.concat(F.lit("WARC-Date: "), F.date_format("captured_at", "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        F.concat(F.lit("WARC-Date: "), utc_text("captured_at")),
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"[\r\n]", " ")),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), "digest"),
         F.when(revisit, f"WARC-Profile: {PROFILE}"), F.concat(F.lit("WARC-Refers-To: <urn:page:"), F.col("refers_to").cast("string"), F.lit(">")),
         "Content-Type: application/http; msgtype=response", F.concat(F.lit("Content-Length: "), F.octet_length("block")))
-    (rows.withColumn("block", block).select(F.concat(head, F.lit("\r\n"), "block"))
-     .write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+    least, number = 0, sizes.get
+    for limit, records in RECORDS_PER_FILE:
+        if not least or number.get(str(least), 0) > number.get(str(limit), 0):
+            some = rows.where((F.col("size") <= limit) & ((F.col("size") > least) | F.lit(not least)))
+            (some.withColumn("block", block).select(F.concat(head, F.lit("\r\n"), "block"))
+             .write.mode("append").option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", records).text(path))
+        least = limit
+
+
+def utc_text(time: str) -> Column:
+    """A timestamp in UTC to the second, whatever the time zone of the session."""
+    since = F.make_dt_interval(secs=F.unix_seconds(time))
+    return F.concat(F.translate((F.lit("1970-01-01").cast("timestamp_ntz") + since).cast("string"), " ", "T"), F.lit("Z"))
 
 
 def _lines(*lines: Column | str) -> Column:
@@ -157,12 +174,13 @@ class LoserTree:
             self._play(run)
 
 
-def merge_index(runs: DataFrame) -> DataFrame:
+def merge_index(runs: DataFrame, count: int) -> DataFrame:
     """All captures in the order of URL key, time and id: sorted within partitions,
     which follow each other.
 
-    Each partition gets a range of keys from every run, and merges them.  A URL
-    with very many captures is spread over partitions by time.
+    Each partition gets a range of keys from every run, and merges them.  There are as many ranges as the
+    ``count`` of captures asks for, so a task's memory does not grow with the index.  A URL with
+    very many captures is spread over partitions by time.
     """
     def run(batches):
         own: list[list[tuple]] = []
@@ -182,13 +200,14 @@ def merge_index(runs: DataFrame) -> DataFrame:
                 merged = []
         yield _record_batch(merged)
 
-    return runs.select(FIELDS).repartitionByRange("url_key", "captured_at", "page_id", "archive", "offset").mapInArrow(run, CAPTURE)
+    ranges = max(count // CAPTURES_PER_RANGE + 1, int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return runs.select(FIELDS).repartitionByRange(ranges, "url_key", "captured_at", "page_id", "archive", "offset").mapInArrow(run, CAPTURE)
 
 
 def archive_pages(spark: SparkSession, pages: DataFrame, path: str) -> DataFrame:
     """Write pages to WARC files below ``path``, read them back and index them."""
     write_archives(pages, path)
-    return merge_index(materialize(read_archives(spark, path), "capture_runs"))
+    return merge_index(*materialize_counted(read_archives(spark, path), "capture_runs"))
 
 
 def page_captures(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ import itertools
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -141,6 +142,29 @@ def test_neighbours_with_copies_and_unusable_vectors(spark):
     assert neighbours.nearest_neighbours(few.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_archive_files_are_bounded_by_bytes(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(web_archive, "RECORDS_PER_FILE", ((100, 50), (10_000, 3), (1 << 31, 1)))
+    sizes = [0, 99, 100, 101] * 10 + [9000] * 7 + [10_001, 30_000]
+    table = spark.createDataFrame([(i, f"http://a.org/{i}", "x" * n) for i, n in enumerate(sizes)], "page_id long, url string, html string").coalesce(1)
+    rows = web_archive.archive_pages(spark, table.withColumn("captured_at", F.timestamp_seconds("page_id")), f"{scratch_dir}/archives").collect()
+    assert {r.page_id: r.payload_bytes for r in rows} == dict(enumerate(sizes)) and len(rows) == len(sizes)
+    assert web_archive.archive_pages(spark, table.limit(0).withColumn("captured_at", F.timestamp_seconds("page_id")), f"{scratch_dir}/none").count() == 0
+    files = Counter(r.archive for r in rows)
+    assert all(files[r.archive] <= (50 if r.payload_bytes <= 100 else 3 if r.payload_bytes <= 10_000 else 1) for r in rows)
+
+
+def test_capture_times_are_utc_in_every_time_zone(spark):
+    # The second time is in the hour that New York skips in spring, if read as local time.
+    times = spark.createDataFrame([(0,), (1_772_937_000,), (None,), (-1,)], "s long").withColumn("t", F.timestamp_seconds("s"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        found = [r[0] for r in times.select(web_archive.utc_text("t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found == ["1970-01-01T00:00:00Z", "2026-03-08T02:30:00Z", None, "1969-12-31T23:59:59Z"]
+
+
 def test_archives_round_trip(spark, scratch_dir):
     long = "<p>ä\r\n\r\nWARC/1.1\r\n\r\n</p>" * 60
     pages = [(1, "http://b.example.org/x", long), (2, "http://a.example.org/", long), (3, None, None), (4, "http://a.example.org/", "short"), (5, "http://a.example.org/?\n", "short"), (6, "x", "")]
