@@ -62,9 +62,9 @@ def write_archives(pages: DataFrame, path: str) -> None:
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), "digest"),
         F.when(revisit, f"WARC-Profile: {PROFILE}"), F.concat(F.lit("WARC-Refers-To: <urn:page:"), F.col("refers_to").cast("string"), F.lit(">")),
         "Content-Type: application/http; msgtype=response", F.concat(F.lit("Content-Length: "), F.octet_length("block")))
-    least, number = 0, sizes.get
+    least, number = 0, {} if pages.isEmpty() else sizes.get  # Spark observes nothing where it knows that no rows come
     for limit, records in RECORDS_PER_FILE:
-        if not least or number.get(str(least), 0) > number.get(str(limit), 0):
+        if not least or number and number[str(least)] > number[str(limit)]:
             some = rows.where((F.col("size") <= limit) & ((F.col("size") > least) | F.lit(not least)))
             (some.withColumn("block", block).select(F.concat(head, F.lit("\r\n"), "block"))
              .write.mode("append").option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", records).text(path))
