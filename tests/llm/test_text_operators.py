@@ -1,6 +1,7 @@
 """Quality rules, personal data, languages, licences and quoted replies on small, made-up texts."""
 
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -244,6 +245,45 @@ def test_each_licence_has_its_own_name(spark, text, licence):
     assert [r.licences for r in licences.recognise_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()] == [[licence]] * 2
 
 
+@pytest.mark.parametrize(("text", "found"), [
+    ("This software is released under the MIT License.", ["MIT"]), ("// SPDX-License-Identifier: MIT OR Apache-2.0", ["Apache-2.0", "MIT"]),
+    ("/* SPDX-License-Identifier: (GPL-2.0-only OR BSD-2-Clause) AND ISC */", ["BSD-2-Clause", "GPL-2.0", "ISC"]), ('  "license": "ISC",', ["ISC"]),
+    ("All of our code is made available under the terms of the Eclipse Public License 2.0", ["EPL-2.0"]), ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+    ("The photos are available under a Creative Commons Attribution 3.0 Unported licence.", ["CC-BY-3.0"]), ("Text: CC BY 3.0\nReleased under CC BY-NC-SA 2.5!", ["CC-BY-NC-SA-2.5"]),
+    ("He waived all copyright and related or neighboring rights to the book.", []), ("This software is not released under the MIT License.", []),
+    ("The licence: or and (", []), ("He was released under the terms of a deal.", []), ("license:" + " or" * 5000, [])])
+def test_short_notices_and_expressions(spark, text, found):
+    assert sorted(licences.recognise_licences(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().licences) == found
+
+
+def plain_licences(text):
+    """The rules over one text, sentence by sentence, without Spark."""
+    def words(s):
+        s = re.sub(r"[\W_]+", " ", s.lower()).strip()
+        return re.sub(licences.NOTICE_END, "", re.sub(licences.NOTICE_START.replace(r"\p{L}\p{N}", r"\w"), "under ", s))
+
+    table = {words(t): name for name, texts in licences.SENTENCES.items() for t in texts.split("|")}
+    expressions = [part for e in re.findall(licences.EXPRESSION, text) for part in re.split(licences.JOINT, e)]
+    blocks = (text.split("\n"), re.split(licences.SENTENCE_END, re.sub(r"(?m)^[^\w\n]+", "", text)), [f"SPDX-License-Identifier: {e}" for e in expressions])
+    found = set()
+    for block in blocks:
+        names = [table.get(w) or next((n for n, part in licences.PARTS.items() if re.search(part, w)), None) for w in map(words, block)]
+        chain = f" {' '.join(filter(None, names))} "
+        found |= {licence for names, licence, _ in licences.RULES if re.search(f" (?:{' '.join(names)}) ", chain)}
+    return found
+
+
+def test_licences_equal_a_plain_version(spark):
+    draw = random.Random(3)
+    pieces = [t for texts in licences.SENTENCES.values() for t in texts.split("|")] + ["Some other words", "MIT", "License: MIT and ISC", "This work is", ""]
+    texts = ["".join(draw.choice(pieces) + draw.choice([". ", "\n", ".\n\n", "; ", " "]) for _ in range(draw.randrange(9))) for _ in range(400)]
+    texts += ["\n".join(f" * {line}" for line in t.split("\n")) for t in texts[:100]]
+    rows = licences.recognise_licences(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert sum(len(r.licences) for r in rows) > 500
+    for r in rows:
+        assert set(r.licences) == plain_licences(texts[r.doc_id]), texts[r.doc_id]
+
+
 def test_replies_are_linked_and_quotes_removed(spark):
     # Made-up mail: 3 answers 2, which answers 1; 4 answers 1; 5 quotes nothing known.
     mail = [("t", 1, "ann", "Shall we meet?\nAt noon perhaps."), ("t", 2, "bob", "On Monday ann wrote:\n> Shall we meet?\n> At noon perhaps.\n\nYes."),
